@@ -199,16 +199,24 @@ def raw_since(raw: DataFrame, mark: _dt.datetime) -> DataFrame:
     return raw.where(F.col("ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz"))
 
 
-def merge_updates(target: DataFrame, updates: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def merge_updates(
+    target: DataFrame, updates: DataFrame, keys: list[str] | None = None, null_safe: bool = False
+) -> DataFrame:
     """Upsert: target rows whose key matches no update, plus every update whole.
 
-    Nothing is deleted.  A NULL key part matches nothing, so such target rows
-    stay and such updates are added.  Repeated keys in the target that no
-    update touches stay as they are.
+    Nothing is deleted.  By default a NULL key part matches nothing, so such
+    target rows stay and such updates are added; with ``null_safe`` NULL
+    matches NULL.  Repeated keys in the target that no update touches stay as
+    they are.
     """
     keys = keys or STAGING_KEYS
-    update_keys = updates.select(*keys).where(_all_not_null(keys)).distinct()
-    kept = target.join(update_keys, keys, "left_anti")
+    if null_safe:
+        update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+        cond = [target[k].eqNullSafe(update_keys[f"_u_{k}"]) for k in keys]
+        kept = target.join(update_keys, cond, "left_anti")
+    else:
+        update_keys = updates.select(*keys).where(_all_not_null(keys)).distinct()
+        kept = target.join(update_keys, keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 

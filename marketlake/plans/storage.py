@@ -177,10 +177,20 @@ def read_landing_tree(spark: SparkSession, path: str) -> DataFrame:
 NO_EVENT_MONTH_SQL = "date'1900-01-01'"
 
 
+def event_month_column():
+    """Partition value of a row: the month of its key's instant (a sentinel when NULL)."""
+    month = month_start(epoch_ms_to_timestamp("raw_time_stamp")).cast("date")
+    return F.coalesce(month, F.expr(NO_EVENT_MONTH_SQL))
+
+
 def _with_event_month(df: DataFrame) -> DataFrame:
     # Derived from the key, so a key never changes partition.
-    month = month_start(epoch_ms_to_timestamp("raw_time_stamp")).cast("date")
-    return df.withColumn(EVENT_MONTH, F.coalesce(month, F.expr(NO_EVENT_MONTH_SQL)))
+    return df.withColumn(EVENT_MONTH, event_month_column())
+
+
+def read_with_month(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+    """The table with its ``event_month`` partition column, for month-pruned joins."""
+    return _read_or_empty(spark, _data(table_root), _schema(ddl_of(schema) + f", {EVENT_MONTH} date"))
 
 
 def _data(root: str) -> str:
@@ -278,6 +288,7 @@ def upsert_staging(
     rebuild: Callable[[], DataFrame] | None = None,
     check_recovery: bool = True,
     same_schema: bool = False,
+    null_safe: bool = False,
 ) -> dict:
     """Upsert ``updates`` into the table, rewriting only the months they touch.
 
@@ -316,7 +327,7 @@ def upsert_staging(
     try:
         target = _read_or_empty(spark, _data(table_root), _schema(ddl_of(updates.schema) + f", {EVENT_MONTH} date"))
         touched = target.join(upd.select(EVENT_MONTH).distinct(), EVENT_MONTH, "left_semi")
-        merged = merge_updates(touched.select(*cols), upd.select(*cols), keys)
+        merged = merge_updates(touched.select(*cols), upd.select(*cols), keys, null_safe=null_safe)
         _mark(spark, table_root, run_id, "start")
         (
             _with_event_month(merged)

@@ -1,24 +1,198 @@
-def stream_raw_to_staging(spark, root):
-    raise NotImplementedError
+"""Structured Streaming jobs over the lake's tables.
 
+Each job reads a table (a folder of Parquet files) as a file stream, handles
+every micro-batch with ``foreachBatch`` and keeps its progress in a
+checkpoint, so a restart neither loses nor repeats a file.  ``availableNow``
+processes everything present and stops; the same code runs continuously with
+a processing-time trigger.  No watermark is used: late and back-dated points
+are merged like any other, because a watermark would drop revisions.
 
-def stream_latest_price(spark, root):
-    raise NotImplementedError
+The ``(spark, root)`` functions run a job into a fresh run folder under the
+shared ``spark.checkpoint.dir`` and return its final table.
+"""
 
+from __future__ import annotations
 
-def stream_daily_mart(spark, root):
-    raise NotImplementedError
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def stream_quarantine_files(spark, root):
-    raise NotImplementedError
+from marketlake.operators import ingest, staging
+from marketlake.plans import storage
+from marketlake.session import new_run_folder
+from marketlake.sources import tables
+from marketlake.streaming import micro_batches as mb
 
+QUARANTINE_DDL = "file_name string, problem string, modified_at timestamp_ntz, size_bytes bigint, content string"
 
-def stream_land_responses(spark, root):
-    raise NotImplementedError
 
+def read_table_stream(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A lake table read as a stream of its Parquet files, oldest files first."""
+    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
 
-def stream_landing_to_staging(spark, root):
-    raise NotImplementedError
 
+def read_folder_stream(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A folder of Parquet files with a table's schema, read as a stream."""
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now through ``handler``, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+# ---------------------------------------------------------------- RAW to staging
+
+
+def raw_to_staging(spark: SparkSession, raw_stream: DataFrame, lake: str, latest: bool = False, daily: bool = False) -> None:
+    """Maintain staging (and optionally latest prices and the daily table) from a RAW stream."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merged = mb.raw_batch_to_winners(spark, batch, lake)
+        try:
+            if latest:
+                mb.update_latest(spark, lake, merged, batch_id)
+            if daily:
+                mb.update_daily(spark, lake, merged)
+        finally:
+            merged.unpersist()
+
+    run_available(raw_stream, handle, f"{lake}/_checkpoints/raw_to_staging")
+
+
+def stream_raw_to_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging maintained from RAW read as a stream, from an empty table."""
+    lake = new_run_folder(spark, "stream_raw_to_staging")
+    raw_to_staging(spark, read_table_stream(spark, root, "raw_market_data"), lake)
+    return mb.read_winners(spark, lake).select(*tables.STAGING_COLUMNS)
+
+
+def stream_latest_price(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent priced point per coin, kept as RAW streams in."""
+    lake = new_run_folder(spark, "stream_latest_price")
+    raw_to_staging(spark, read_table_stream(spark, root, "raw_market_data"), lake, latest=True)
+    return mb.read_latest(spark, lake)
+
+
+def stream_daily_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table kept current as RAW streams in, recomputing only touched coins."""
+    lake = new_run_folder(spark, "stream_daily_mart")
+    raw_to_staging(spark, read_table_stream(spark, root, "raw_market_data"), lake, daily=True)
+    return mb.read_daily(spark, lake)
+
+
+# ---------------------------------------------------------------- landing files
+
+
+def quarantine_landing(spark: SparkSession, landing_stream: DataFrame, lake: str) -> None:
+    """Screen arriving landing files; quarantine bad ones, load good ones into RAW."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = ingest.validate_landing_files(batch).join(batch, "file_name")
+        checked = checked.persist()
+        try:
+            bad = checked.where(F.col("problem") != "ok").select(
+                "file_name", "problem", "modified_at", "size_bytes", "content"
+            )
+            mb.write_batch_partition(bad, f"{lake}/quarantine", batch_id)
+            good = checked.where(F.col("problem") == "ok").select("file_name", "content", "modified_at", "size_bytes")
+            mb.write_batch_partition(mb.landing_to_raw(good), storage.raw_path(lake), batch_id)
+        finally:
+            checked.unpersist()
+
+    run_available(landing_stream, handle, f"{lake}/_checkpoints/quarantine")
+
+
+def stream_quarantine_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files quarantined on arrival, with their problem."""
+    lake = new_run_folder(spark, "stream_quarantine_files")
+    quarantine_landing(spark, read_table_stream(spark, root, "landing_files"), lake)
+    q = mb.read_batch_table(spark, f"{lake}/quarantine", QUARANTINE_DDL)
+    return q.select("file_name", "problem", "modified_at", "size_bytes")
+
+
+def landing_to_staging(spark: SparkSession, landing_stream: DataFrame, history: DataFrame, lake: str) -> None:
+    """Stream landing files into the price history.
+
+    Unreadable files (or files holding non-numeric values) are quarantined
+    with a reason; accepted documents are appended to RAW stamped with the
+    file's modification time, staged, merged into the per-key winners among
+    files, and upserted into staging, which starts as a copy of ``history``.
+    """
+    staging_table = storage.staging_root(lake)
+    if not storage.staging_exists(spark, staging_table):
+        storage.replace_table(history.select(*tables.STAGING_COLUMNS), staging_table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        screened = mb.screen_landing(batch).persist()
+        try:
+            bad = screened.where(F.col("reason").isNotNull()).select(
+                "file_name", F.col("reason").alias("problem"), "modified_at", "size_bytes", "content"
+            )
+            mb.write_batch_partition(bad, f"{lake}/quarantine", batch_id)
+            good = screened.where(F.col("reason").isNull())
+            raw_rows = mb.landing_to_raw(good)
+            mb.write_batch_partition(raw_rows, storage.raw_path(lake), batch_id)
+            raw_batch = spark.read.parquet(storage.raw_path(lake)).where(F.col(mb.BATCH) == batch_id)
+            merged = mb.raw_batch_to_winners(spark, raw_batch, lake)
+            try:
+                storage.upsert_staging(
+                    spark,
+                    staging_table,
+                    merged.select(*tables.STAGING_COLUMNS),
+                    staging.STAGING_KEYS,
+                    check_recovery=False,
+                    same_schema=True,
+                    null_safe=True,
+                )
+            finally:
+                merged.unpersist()
+        finally:
+            screened.unpersist()
+
+    run_available(landing_stream, handle, f"{lake}/_checkpoints/landing_to_staging")
+
+
+def stream_landing_to_staging(spark: SparkSession, root: str) -> DataFrame:
+    """The price history after streaming every landing file into it."""
+    lake = new_run_folder(spark, "stream_landing_to_staging")
+    landing_to_staging(spark, read_table_stream(spark, root, "landing_files"), tables.price_history(spark, root), lake)
+    return storage.read_staging(spark, storage.staging_root(lake), tables.SCHEMAS["price_history"])
+
+
+# ---------------------------------------------------------------- API responses
+
+
+def land_response_stream(spark: SparkSession, responses_stream: DataFrame, lake: str) -> None:
+    """Land responses as they arrive; a later fetch of a key replaces its file."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        mb.update_landing(spark, lake, batch)
+
+    run_available(responses_stream, handle, f"{lake}/_checkpoints/land_responses")
+
+
+def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files after streaming every API response."""
+    lake = new_run_folder(spark, "stream_land_responses")
+    land_response_stream(spark, read_table_stream(spark, root, "api_responses"), lake)
+    return mb.read_landed(spark, lake).select("file_name", "response_id", "fetched_at", "content")
