@@ -1,2 +1,81 @@
-def daily_market_run(spark, root):
-    raise NotImplementedError
+"""One daily run of the whole lake as a single Spark application.
+
+fetch -> land -> load new files -> merge into staging -> rebuild the daily
+table -> check both.  Every step is safe to repeat: landing replaces a key's
+file, loading skips files already loaded unchanged, the staging merge only
+takes RAW rows newer than its mark, and the daily table is rebuilt in full.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators import ingest, marts, quality
+from marketlake.plans import storage
+from marketlake.plans.history_jobs import incremental_merge
+from marketlake.plans.ingest_jobs import load_files
+from marketlake.sources import tables
+from marketlake.sources.market_api import Transport, fetch_attempts
+
+
+def responses_from_attempts(attempts: DataFrame) -> DataFrame:
+    """Fetch attempts in the shape of the API response log."""
+    return attempts.select(
+        F.xxhash64("coin", "fetched_at").alias("response_id"),
+        F.col("request_id"),
+        F.col("coin").alias("symbol"),
+        "fetched_at",
+        "http_status",
+        "body",
+        "error",
+    )
+
+
+def daily_run(
+    spark: SparkSession,
+    lake: str,
+    requests: DataFrame,
+    transport: Transport,
+    run_time: _dt.datetime,
+    fail_on_check: bool = True,
+) -> DataFrame:
+    """Run every step for ``run_time`` against the lake at ``lake``; returns the check report.
+
+    Fetch attempts are written to the lake's fetch log before anything reads
+    them, so a recomputation never calls the API twice.  With
+    ``fail_on_check`` a failing check raises after the report is written.
+    """
+    stamp = f"{run_time:%Y%m%dT%H%M%S}"
+    fetch_log = f"{lake}/fetch_log/run={stamp}"
+    responses_from_attempts(fetch_attempts(requests, transport)).write.mode("overwrite").parquet(fetch_log)
+    responses = spark.read.schema(tables.SCHEMAS["api_responses"]).parquet(fetch_log)
+
+    storage.write_landing(ingest.landing_winners(responses), storage.landing_path(lake))
+    files = storage.read_landing(spark, storage.landing_path(lake))
+    load_files(spark, files, lake, run_time)
+
+    raw = storage.read_raw(spark, storage.raw_path(lake))
+    table = storage.staging_root(lake)
+    incremental_merge(spark, raw, table, rebuild_raw=raw)
+    staged = storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
+
+    marts.daily_market_mart(staged).write.mode("overwrite").parquet(storage.mart_path(lake))
+    mart = spark.read.schema(tables.SCHEMAS["daily_market"]).parquet(storage.mart_path(lake))
+
+    report_path = f"{lake}/check_reports/run={stamp}"
+    quality.check_suite(staged, mart).write.mode("overwrite").parquet(report_path)
+    report = spark.read.schema(quality.REPORT_SCHEMA).parquet(report_path)
+    if fail_on_check:
+        quality.raise_on_failures(report)
+    return report
+
+
+def seed_lake(spark: SparkSession, lake: str, landing: DataFrame, raw: DataFrame, load_log: DataFrame, history: DataFrame) -> None:
+    """Lay existing tables down in the lake's layout (landing folder, RAW, load log, staging)."""
+    storage.write_landing(landing, storage.landing_path(lake))
+    storage.append_raw(raw, storage.raw_path(lake))
+    storage.append_load_log(load_log, storage.load_log_path(lake))
+    storage.replace_table(history.select(*tables.STAGING_COLUMNS), storage.staging_root(lake))

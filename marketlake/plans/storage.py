@@ -142,7 +142,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     schema = _schema("value string, file_name string")
     if not path_exists(spark, path):
         return spark.createDataFrame([], _schema(SCHEMAS["landing_files"]))
-    df = spark.read.schema(schema).option("wholetext", "true").text(path)
+    df = spark.read.schema(schema).text(path, wholetext=True)
     content = F.regexp_replace(F.col("value"), r"\n$", "")
     return df.select(
         "file_name",
@@ -157,7 +157,7 @@ def read_landing_tree(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the path relative to the folder that holds ``raw_data``.
     """
-    df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"(raw_data/.*)$", 1)
     return df.select(
