@@ -125,6 +125,6 @@ def is_falsy_body(body: Column | str) -> Column:
         b.isNull()
         | (t == "")
         | t.isin(*FALSY_BODIES)
-        | t.rlike(r"^\{\s*\}$")
-        | t.rlike(r"^\[\s*\]$")
+        | t.rlike(r"^\{\s*\}\z")
+        | t.rlike(r"^\[\s*\]\z")
     )

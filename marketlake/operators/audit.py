@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import coin_from_file_name, day_start, hours_between
+from marketlake.functions.columns import coin_from_file_name, day_start, epoch_ms_to_timestamp, hours_between
 from marketlake.functions.json import parse_document, series, typed_series
 from marketlake.operators.staging import flatten_prices, latest_version
 
 # A landing path: raw_data/, a coin of lower-case ASCII letters, digits and '-', then /YYYY-MM-DD.json
-LANDING_PATH_PATTERN = r"^raw_data/[a-z0-9-]+/(\d{4})-(\d{2})-(\d{2})\.json$"
+LANDING_PATH_PATTERN = r"^raw_data/[a-z0-9-]+/(\d{4})-(\d{2})-(\d{2})\.json\z"
 LATE_AFTER_HOURS = 48
 
 
@@ -70,9 +70,7 @@ def _valid_landing_path(file_name):
     y = F.regexp_extract(file_name, LANDING_PATH_PATTERN, 1)
     m = F.regexp_extract(file_name, LANDING_PATH_PATTERN, 2)
     d = F.regexp_extract(file_name, LANDING_PATH_PATTERN, 3)
-    real_date = F.try_make_date(y.cast("int"), m.cast("int"), d.cast("int")) if hasattr(F, "try_make_date") else None
-    if real_date is None:
-        real_date = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
+    real_date = F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd"))
     return file_name.rlike(LANDING_PATH_PATTERN) & real_date.isNotNull()
 
 
@@ -163,8 +161,6 @@ def dedup_history_keys(staging: DataFrame) -> DataFrame:
 
 def repeated_price_instants(raw: DataFrame) -> DataFrame:
     """(coin_id, date_time) keys repeated among the flattened prices, before versions are reduced."""
-    from marketlake.functions.columns import epoch_ms_to_timestamp
-
     flat = flatten_prices(raw).select("coin_id", epoch_ms_to_timestamp("raw_time_stamp").alias("date_time"))
     return flat.groupBy("coin_id", "date_time").agg(F.count(F.lit(1)).alias("occurrences")).where(
         F.col("occurrences") > 1

@@ -217,7 +217,7 @@ def merge_updates(
     else:
         update_keys = updates.select(*keys).where(_all_not_null(keys)).distinct()
         kept = target.join(update_keys, keys, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    return kept.select(*target.columns).unionByName(updates.select(*target.columns))
 
 
 def _all_not_null(keys: list[str]) -> Column:

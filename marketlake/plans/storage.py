@@ -143,7 +143,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], _schema(SCHEMAS["landing_files"]))
     df = spark.read.schema(schema).text(path, wholetext=True)
-    content = F.regexp_replace(F.col("value"), r"\n$", "")
+    content = F.regexp_replace(F.col("value"), r"\n\z", "")
     return df.select(
         "file_name",
         content.alias("content"),
