@@ -77,21 +77,50 @@ def _times(arr: Column) -> Column:
     return F.transform(arr, lambda x: x["t"])
 
 
-def _lines_up(sorted_prices: Column, sorted_other: Column) -> Column:
+def _lines_up(price_times: Column, sorted_other: Column) -> Column:
     """True when both sorted series hold the same distinct, non-NULL instants."""
-    pt = _times(sorted_prices)
     return (
-        (_times(sorted_other) == pt)
-        & (F.size(F.array_distinct(pt)) == F.size(pt))
-        & ~F.array_contains(F.transform(pt, lambda t: t.isNull()), True)
+        (_times(sorted_other) == price_times)
+        & (F.size(F.array_distinct(price_times)) == F.size(price_times))
+        & ~F.exists(price_times, lambda t: t.isNull())
     )
 
 
-def _matches(position: Column, price_time: Column, sorted_other: Column, lines_up: Column) -> Column:
-    """Pairs of another series at the price's instant, as an array (may be empty)."""
-    by_position = F.array(F.element_at(sorted_other, position + 1))
-    by_time = F.filter(sorted_other, lambda x: x["t"] == price_time)
-    return F.when(lines_up, by_position).otherwise(F.coalesce(by_time, F.array()))
+def _distinct_times(arr: Column) -> Column:
+    times = _times(arr)
+    return (F.size(F.array_distinct(times)) == F.size(times)) & ~F.exists(times, lambda t: t.isNull())
+
+
+def _with_match_route(docs: DataFrame, other: str) -> DataFrame:
+    """Add how the prices find their ``other`` pairs: 0 by position, 1 by map, 2 by search.
+
+    Position works when the instants line up one-to-one, a map from instant
+    to pair when the other series has distinct instants; only a series that
+    repeats an instant is searched pair by pair.  The map is a column, built
+    once per document.
+    """
+    o = F.col(other)
+    route = (
+        F.when(F.coalesce(_lines_up(F.col("pt"), o), F.lit(False)), F.lit(0))
+        .when(F.coalesce(_distinct_times(o), F.lit(False)), F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    with_route = docs.withColumn(f"{other}_route", route)
+    lookup = F.when(
+        F.col(f"{other}_route") == 1, F.map_from_arrays(_times(o), F.transform(o, lambda x: F.array(x)))
+    )
+    return with_route.withColumn(f"{other}_map", lookup)
+
+
+def _matches_per_price(other: str) -> Column:
+    """For each price (in order), the array of the ``other`` series' pairs at its instant."""
+    o, route, lookup = F.col(other), F.col(f"{other}_route"), F.col(f"{other}_map")
+    prices = F.col("p")
+    return (
+        F.when(route == 0, F.transform(o, lambda x: F.array(x)))
+        .when(route == 1, F.transform(prices, lambda p: F.try_element_at(lookup, p["t"])))
+        .otherwise(F.transform(prices, lambda p: F.filter(o, lambda x: x["t"] == p["t"])))
+    )
 
 
 def align_series(raw: DataFrame) -> DataFrame:
@@ -100,7 +129,9 @@ def align_series(raw: DataFrame) -> DataFrame:
     One output row per combination of matching cap and volume pairs; NULL
     where none matches, so a missing cap keeps the volume and vice versa.
     Caps and volumes without a price are dropped.  Alignment is by instant,
-    never by position in the document.
+    never by position in the document.  The matching happens on the
+    document's arrays before anything is exploded, so an exploded price row
+    never carries the other series with it.
     """
     docs = with_documents(raw).select(
         "file_name",
@@ -109,33 +140,27 @@ def align_series(raw: DataFrame) -> DataFrame:
         F.sort_array(typed_series(F.col("doc"), "prices")).alias("p"),
         F.sort_array(typed_series(F.col("doc"), "market_caps")).alias("c"),
         F.sort_array(typed_series(F.col("doc"), "total_volumes")).alias("v"),
-    )
-    docs = docs.withColumn("c_up", F.coalesce(_lines_up(F.col("p"), F.col("c")), F.lit(False))).withColumn(
-        "v_up", F.coalesce(_lines_up(F.col("p"), F.col("v")), F.lit(False))
-    )
-    per_price = docs.select(
+    ).withColumn("pt", _times(F.col("p")))
+    docs = _with_match_route(_with_match_route(docs, "c"), "v")
+    zipped = docs.select(
         "file_name",
         "coin_id",
         "ingestion_timestamp",
-        "c",
-        "v",
-        "c_up",
-        "v_up",
-        F.posexplode("p").alias("pos", "pp"),
-    )
-    with_caps = per_price.select(
-        "*",
-        F.explode_outer(_matches(F.col("pos"), F.col("pp.t"), F.col("c"), F.col("c_up"))).alias("cc"),
-    )
-    with_vols = with_caps.select(
-        "*",
-        F.explode_outer(_matches(F.col("pos"), F.col("pp.t"), F.col("v"), F.col("v_up"))).alias("vv"),
+        F.explode(
+            F.arrays_zip(
+                F.col("p").alias("pp"),
+                _matches_per_price("c").alias("cs"),
+                _matches_per_price("v").alias("vs"),
+            )
+        ).alias("z"),
     )
+    with_caps = zipped.select("*", F.explode_outer("z.cs").alias("cc"))
+    with_vols = with_caps.select("*", F.explode_outer("z.vs").alias("vv"))
     return with_vols.select(
         "file_name",
         "coin_id",
-        F.col("pp.t").alias("raw_time_stamp"),
-        F.col("pp.v").alias("price"),
+        F.col("z.pp.t").alias("raw_time_stamp"),
+        F.col("z.pp.v").alias("price"),
         F.col("cc.v").alias("market_cap"),
         F.col("vv.v").alias("total_volume"),
         "ingestion_timestamp",

@@ -28,7 +28,7 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return tables.raw_market_data(spark, root)
+    return tables.spread_small_scan(tables.raw_market_data(spark, root))
 
 
 def _mart(spark: SparkSession, root: str) -> DataFrame:

@@ -42,14 +42,18 @@ def fetch_failures_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.fetch_failures_report(tables.api_responses(spark, root))
 
 
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    return tables.spread_small_scan(tables.landing_files(spark, root))
+
+
 def parse_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file: coin, validity, kind and document count."""
-    return ops.parse_landing_files(tables.landing_files(spark, root))
+    return ops.parse_landing_files(_landing(spark, root))
 
 
 def split_outer_arrays(spark: SparkSession, root: str) -> DataFrame:
     """One document per element of a top-level array; other values stay one document."""
-    return ops.split_outer_arrays(tables.landing_files(spark, root))
+    return ops.split_outer_arrays(_landing(spark, root))
 
 
 def files_to_load(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,7 @@ def files_to_load(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file with its first problem, or 'ok'."""
-    return ops.validate_landing_files(tables.landing_files(spark, root))
+    return ops.validate_landing_files(_landing(spark, root))
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, lake: str) -> DataFrame:
