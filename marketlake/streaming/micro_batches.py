@@ -235,7 +235,7 @@ def _has_bad_values(doc):
             lambda e: F.when(
                 variant_array(e).isNotNull(),
                 _bad_value(F.try_variant_get(e, "$[0]", "variant")) | _bad_value(F.try_variant_get(e, "$[1]", "variant")),
-            ).otherwise(_bad_value(e)),
+            ).otherwise(~F.is_variant_null(e)),
         )
     return bad
 
@@ -244,7 +244,8 @@ def screen_landing(files: DataFrame) -> DataFrame:
     """Landing files with a quarantine reason (NULL when the file is accepted).
 
     A file is quarantined when it is not exactly one JSON value, or when a
-    series holds a value that is neither a number, a numeric string nor null.
+    series holds a value that is neither a number, a numeric string nor null
+    (an element that is not a ``[t, v]`` pair counts as such a value).
     """
     docs = ingest.split_documents(files)
     bad_docs = docs.where(_has_bad_values(F.col("doc"))).select("file_name").distinct().withColumn("_bad", F.lit(True))
