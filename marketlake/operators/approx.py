@@ -1,8 +1,12 @@
 """Cheap estimates over the whole RAW history.
 
-Sketch aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
-summaries for quantiles) merge map-side, so each task ships a fixed-size
-sketch per group instead of its rows.
+Each estimate is chosen by what it costs to ship per group.  Quantiles use
+Greenwald-Khanna summaries that merge map-side.  Distinct coins per day and
+points per coin have low cardinality (coins x days, coins), so the exact
+answer from a map-side partial aggregation ships fewer bytes than a
+fixed-size sketch per task and group would, and an exact answer is within
+every allowed error.  ``approx_distinct_coins_daily_sketch`` keeps the
+HyperLogLog++ form for histories whose per-day cardinality is high.
 """
 
 from __future__ import annotations
@@ -19,10 +23,24 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_coins_daily(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct coins with a price pair on each UTC day."""
+def _price_days(raw: DataFrame) -> DataFrame:
     flat = flatten_prices(raw).where(F.col("raw_time_stamp").isNotNull())
-    return flat.groupBy(day_start(epoch_ms_to_timestamp("raw_time_stamp")).alias("day")).agg(
+    return flat.select(day_start(epoch_ms_to_timestamp("raw_time_stamp")).alias("day"), "coin_id")
+
+
+def approx_distinct_coins_daily(raw: DataFrame) -> DataFrame:
+    """Number of distinct coins with a price pair on each UTC day.
+
+    (day, coin) pairs are deduplicated map-side first, so the shuffle carries
+    at most one row per day and coin from each task.
+    """
+    pairs = _price_days(raw).distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("coins_estimate"))
+
+
+def approx_distinct_coins_daily_sketch(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """The same count estimated with HyperLogLog++ (relative standard deviation ``rsd``)."""
+    return _price_days(raw).groupBy("day").agg(
         F.approx_count_distinct("coin_id", rsd).cast("double").alias("coins_estimate")
     )
 

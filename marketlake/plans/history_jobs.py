@@ -139,24 +139,38 @@ def replay_by_ingestion_day(spark: SparkSession, root: str) -> DataFrame:
 def replay_days(spark: SparkSession, lake: str) -> DataFrame:
     """Run the incremental merge once per ingestion day of the lake's RAW table.
 
-    The mark is read from the target once, so a rerun resumes after the last
-    committed day; after that each round's mark is the newest ingestion time
-    of the days already merged, taken from a per-day summary computed once.
+    Every day's updates (the staging model applied to that day's RAW rows,
+    which is what the mark filter selects in that round) are staged in one
+    job first, partitioned by day, so a round only reads its own small
+    partition and merges it.  The mark is read from the target once, so a
+    rerun resumes after the last committed day.
     """
     raw = storage.read_raw(spark, storage.raw_path(lake))
     table = storage.staging_root(lake)
-    days = raw.groupBy(storage.INGESTION_DATE).agg(F.max("ingestion_timestamp").alias("newest"))
-    per_day = sorted((r[0], r[1]) for r in days.collect())
     storage.recover_if_needed(spark, table, lambda: staging.stage_prices(raw))
     mark = staging.high_watermark_value(storage.read_staging(spark, table, tables.SCHEMAS["price_history"]))
+
+    per_day_path = f"{lake}/_replay/updates"
+    pending = raw.where(F.col("ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz"))
+    keyed = staging.align_series(pending.select(*tables.RAW_COLUMNS)).withColumn(
+        storage.INGESTION_DATE, F.col("ingestion_timestamp").cast("date")
+    )
+    day_updates = staging.to_staging_rows(
+        staging.latest_version(keyed, keys=[storage.INGESTION_DATE] + staging.STAGING_KEYS)
+    ).withColumn(storage.INGESTION_DATE, F.col("ingestion_timestamp").cast("date"))
+    day_updates.write.mode("overwrite").partitionBy(storage.INGESTION_DATE).parquet(per_day_path)
+
+    updates = spark.read.schema(tables.SCHEMAS["price_history"] + f", {storage.INGESTION_DATE} date").parquet(
+        per_day_path
+    )
+    days = sorted(r[0] for r in updates.select(storage.INGESTION_DATE).distinct().collect())
     exists = storage.staging_exists(spark, table)
-    for day, newest in per_day:
-        if newest <= mark:
-            continue
-        upto = raw.where(F.col(storage.INGESTION_DATE) <= F.lit(day))
-        incremental_merge(spark, upto, table, mark=mark, check_recovery=False, same_schema=exists)
+    for day in days:
+        todays = updates.where(F.col(storage.INGESTION_DATE) == F.lit(day)).drop(storage.INGESTION_DATE)
+        storage.upsert_staging(
+            spark, table, todays, staging.STAGING_KEYS, check_recovery=False, same_schema=exists, persist=False
+        )
         exists = True
-        mark = newest
     return storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
 
 

@@ -289,6 +289,7 @@ def upsert_staging(
     check_recovery: bool = True,
     same_schema: bool = False,
     null_safe: bool = False,
+    persist: bool = True,
 ) -> dict:
     """Upsert ``updates`` into the table, rewriting only the months they touch.
 
@@ -297,7 +298,8 @@ def upsert_staging(
     table's, the table is rewritten once with the new columns.  When an
     earlier run stopped mid-write, ``rebuild()`` recreates the table first.
     ``same_schema`` tells that the table exists with the updates' columns,
-    which saves listing its files (useful when merging in many rounds).
+    which saves listing its files (useful when merging in many rounds);
+    ``persist=False`` suits updates that are already a small stored table.
 
     The merge is one write: the touched months are found from the updates by
     dynamic partition pruning, merged with an anti join on the keys, and
@@ -323,7 +325,9 @@ def upsert_staging(
             summary["schema_synced"] = True
 
     cols = list(updates.columns)
-    upd = _with_event_month(updates).persist()
+    upd = _with_event_month(updates)
+    if persist:
+        upd = upd.persist()
     try:
         target = _read_or_empty(spark, _data(table_root), _schema(ddl_of(updates.schema) + f", {EVENT_MONTH} date"))
         touched = target.join(upd.select(EVENT_MONTH).distinct(), EVENT_MONTH, "left_semi")
@@ -338,7 +342,8 @@ def upsert_staging(
         )
         _mark(spark, table_root, run_id, "commit")
     finally:
-        upd.unpersist()
+        if persist:
+            upd.unpersist()
     return summary
 
 

@@ -32,3 +32,13 @@ def test_matches_reference_sql_on_clean_tables(spark, sf001, name):
     got = job(name)(spark, sf001).toPandas()
     want = duckdb_result(oracle_queries()[name], sf001)
     assert diff(got, want, ordered=name in ORDERED) == []
+
+
+def test_replay_by_day_equals_full_rebuild(spark):
+    from conftest import data_root
+
+    small = f"{data_root()}/sf0.001"
+    got = history_jobs.replay_by_ingestion_day(spark, small).where("raw_time_stamp IS NOT NULL").toPandas()
+    want = duckdb_result(oracle_queries()["stage_prices_full"], small)
+    want = want[want["raw_time_stamp"].notna()]
+    assert diff(got, want) == []
