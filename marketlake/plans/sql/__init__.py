@@ -506,7 +506,7 @@ HAVING NOT coalesce(regexp_full_match(file_name, 'raw_data/[a-z0-9-]+/[0-9]{4}-[
                     false)"""
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql_by_job() -> dict[str, str]:
     """Job name to reference SQL, for every constant in this module named ``<JOB>_SQL``."""
     out = {}
     for name, value in globals().items():

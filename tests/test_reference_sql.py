@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duckdb_result
 
 from marketlake.plans import history_jobs, ingest_jobs
-from marketlake.plans.sql import oracle_queries
+from marketlake.plans.sql import reference_sql_by_job
 
 ORDERED = {"history_ascending", "coin_history_desc", "series_price_ma", "series_market_cap", "series_volume"}
 # Jobs that rebuild a table through the writers; they take longer, so they run on one data set.
@@ -20,17 +20,17 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(reference_sql_by_job()))
 def test_matches_reference_sql_on_dirty_tables(spark, odd, name):
     got = job(name)(spark, odd).toPandas()
-    want = duckdb_result(oracle_queries()[name], odd)
+    want = duckdb_result(reference_sql_by_job()[name], odd)
     assert diff(got, want, ordered=name in ORDERED) == []
 
 
-@pytest.mark.parametrize("name", sorted(n for n in oracle_queries() if n not in WRITING))
+@pytest.mark.parametrize("name", sorted(n for n in reference_sql_by_job() if n not in WRITING))
 def test_matches_reference_sql_on_clean_tables(spark, sf001, name):
     got = job(name)(spark, sf001).toPandas()
-    want = duckdb_result(oracle_queries()[name], sf001)
+    want = duckdb_result(reference_sql_by_job()[name], sf001)
     assert diff(got, want, ordered=name in ORDERED) == []
 
 
@@ -39,6 +39,6 @@ def test_replay_by_day_equals_full_rebuild(spark):
 
     small = f"{data_root()}/sf0.001"
     got = history_jobs.replay_by_ingestion_day(spark, small).where("raw_time_stamp IS NOT NULL").toPandas()
-    want = duckdb_result(oracle_queries()["stage_prices_full"], small)
+    want = duckdb_result(reference_sql_by_job()["stage_prices_full"], small)
     want = want[want["raw_time_stamp"].notna()]
     assert diff(got, want) == []
