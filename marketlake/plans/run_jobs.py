@@ -1,7 +1,7 @@
 """One daily run of the whole lake as a single Spark application.
 
-fetch -> land -> load new files -> merge into staging -> rebuild the daily
-table -> check both.  Every step is safe to repeat: landing replaces a key's
+fetch -> land -> load the files this run landed (new or changed) -> merge
+into staging -> rebuild the daily table -> check both.  Every step is safe to repeat: landing replaces a key's
 file, loading skips files already loaded unchanged, the staging merge only
 takes RAW rows newer than its mark, and the daily table is rebuilt in full.
 """
@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import landing_key
 from marketlake.operators import ingest, marts, quality
 from marketlake.plans import storage
 from marketlake.plans.history_jobs import incremental_merge
@@ -53,8 +54,14 @@ def daily_run(
     responses_from_attempts(fetch_attempts(requests, transport)).write.mode("overwrite").parquet(fetch_log)
     responses = spark.read.schema(tables.SCHEMAS["api_responses"]).parquet(fetch_log)
 
-    storage.write_landing(ingest.landing_winners(responses), storage.landing_path(lake))
-    files = storage.read_landing(spark, storage.landing_path(lake))
+    winners = ingest.landing_winners(responses)
+    storage.write_landing(winners, storage.landing_path(lake))
+    # Load only this run's manifest: the semi join on the partition column lets
+    # dynamic partition pruning skip every other landed file.
+    manifest = responses.where(ingest.is_usable_response()).select(
+        landing_key("symbol", "fetched_at").alias("file_name")
+    ).distinct()
+    files = storage.read_landing(spark, storage.landing_path(lake)).join(manifest, "file_name", "left_semi")
     load_files(spark, files, lake, run_time)
 
     raw = storage.read_raw(spark, storage.raw_path(lake))

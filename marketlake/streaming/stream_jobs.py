@@ -30,11 +30,18 @@ QUARANTINE_DDL = "file_name string, problem string, modified_at timestamp_ntz, s
 def read_table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A lake table read as a stream of its Parquet files, oldest files first."""
-    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A lake table read as a stream of its Parquet files, oldest files first.
+
+    A table stored as a folder streams its part files; a table stored as a
+    single file streams that file from its folder.
+    """
+    path = tables.table_path(root, name)
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if storage.is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def read_folder_stream(

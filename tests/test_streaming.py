@@ -112,3 +112,14 @@ def test_response_stream_keeps_latest_fetch_whatever_the_order(spark, tmp_path):
     assert [(r["file_name"], r["response_id"], r["content"]) for r in landed] == [
         ("raw_data/coin/2024-01-05.json", 2, '{"prices": [[1, 2]]}')
     ]
+
+
+def test_table_stored_as_folder_streams_its_parts(spark, tmp_path):
+    newer, older, middle, other = _docs()
+    root = str(tmp_path / "tables")
+    spark.createDataFrame([newer, older], RAW_DDL).repartition(2).write.parquet(f"{root}/raw_market_data.parquet")
+    lake = str(tmp_path / "lake")
+    stream_jobs.raw_to_staging(spark, stream_jobs.read_table_stream(spark, root, "raw_market_data", 1), lake)
+    cols = tables.STAGING_COLUMNS
+    expected = staging.stage_prices(spark.createDataFrame([newer, older], RAW_DDL))
+    assert _sorted(mb.read_winners(spark, lake).select(*cols), cols) == _sorted(expected, cols)
