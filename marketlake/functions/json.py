@@ -111,23 +111,11 @@ def pair_value(pair: Column) -> Column:
 def typed_series(doc: Column, name: str) -> Column:
     """A series as ``array<struct<t: bigint, v: double>>``; NULL when missing or not an array.
 
-    The whole series is cast to ``array<array<double>>`` in one native step
-    (numeric strings become numbers, JSON null stays NULL).  Only when that
-    cast fails is the series cast again strictly, so a non-numeric value
-    fails the job as a plain cast would; a missing or non-array series gives
-    NULL.  Times are rounded to whole milliseconds.
+    Each pair is read exactly as ``pair_time`` and ``pair_value`` read it, so
+    a non-numeric value fails the job here too.  (A lenient cast of the whole
+    series would turn such a value into NULL item by item.)
     """
-    path = f"$.{name}"
-    fast = F.try_variant_get(doc, path, "array<array<double>>")
-    strict = F.when(series(doc, name).isNotNull(), F.variant_get(doc, path, "array<array<double>>"))
-    pairs = F.coalesce(fast, strict)
-    return F.transform(
-        pairs,
-        lambda e: F.struct(
-            F.round(F.try_element_at(e, F.lit(1))).cast("long").alias("t"),
-            F.try_element_at(e, F.lit(2)).alias("v"),
-        ),
-    )
+    return F.transform(series(doc, name), lambda e: F.struct(pair_time(e).alias("t"), pair_value(e).alias("v")))
 
 
 def is_falsy_body(body: Column | str) -> Column:

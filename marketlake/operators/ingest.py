@@ -226,9 +226,10 @@ PROBLEMS = ("empty", "not_json", "no_document", "bad_shape", "bad_pair", "ok")
 
 
 def _is_numeric_like(item) -> "F.Column":
-    # A JSON number, or a string holding one.
+    # A JSON number, or a string holding one.  Booleans cast to 1.0 and 0.0, so
+    # they are ruled out by their variant type.
     as_double = F.try_variant_get(item, "$", "double")
-    return as_double.isNotNull()
+    return as_double.isNotNull() & (F.schema_of_variant(item) != "BOOLEAN")
 
 
 def _bad_pair(pair) -> "F.Column":

@@ -68,6 +68,12 @@ def test_split_outer_arrays_keeps_equal_elements(spark):
         ('{"prices": [[1, "x"]]}', "bad_pair"),
         ('{"prices": [[1], [2, null], [3, "2.5"]]}', "ok"),
         ('[{"prices": []}, 5]', "bad_shape"),
+        ('{"prices": [[1, true]]}', "bad_pair"),
+        ('{"prices": [[1, {}]]}', "bad_pair"),
+        ('{"prices": [[null, 1]]}', "bad_pair"),
+        ('{"prices": [[]]}', "bad_pair"),
+        ('{"prices": [5]}', "bad_pair"),
+        ('{"prices": [[1, 2]], "market_caps": [[1, "x"]]}', "bad_pair"),
     ],
 )
 def test_validate_landing_files(spark, content, problem):
@@ -87,6 +93,13 @@ def test_non_numeric_value_fails_the_job(spark):
         staging.flatten_prices(_raw(spark, [(doc, "raw_data/a/2024-01-05.json", T)])).collect()
 
 
+@pytest.mark.parametrize("series", ["prices", "market_caps", "total_volumes"])
+def test_non_numeric_value_fails_the_staging_model(spark, series):
+    doc = '{"prices": [[1000, 1]], "%s": [[1000, "x"]]}' % series if series != "prices" else '{"prices": [[1000, "x"]]}'
+    with pytest.raises(PySparkException):
+        staging.stage_prices(_raw(spark, [(doc, "raw_data/a/2024-01-05.json", T)])).collect()
+
+
 def test_repeated_instant_in_one_file_keeps_greatest_price(spark):
     doc = '{"prices": [[1000, 1], [1000, 2]]}'
     rows = staging.stage_prices(_raw(spark, [(doc, "raw_data/a/2024-01-05.json", T)])).collect()
