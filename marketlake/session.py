@@ -3,8 +3,8 @@
 Jobs that write (landing files, RAW appends, staging upserts, streaming
 checkpoints) put their output under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder is shared by all executors, so a lost
-executor never takes committed output with it.  The library only reads the
-setting; whoever builds the session sets it.
+executor never takes committed output with it.  The library reads the
+setting; only a single-machine session without it gets a scratch folder.
 """
 
 from __future__ import annotations
