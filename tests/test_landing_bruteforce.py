@@ -150,3 +150,26 @@ def test_raw_rows_of_a_load(spark, landing):
         unmatched.remove(item)
     hashes = {r["file_name"]: r["content_sha256"] for r in ingest.load_report(df, no_log).collect()}
     assert hashes == {r["file_name"]: hashlib.sha256(r["content"].encode("utf-8")).hexdigest() for r in rows}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_duplicate_raw_documents(spark, name):
+    from conftest import data_root
+
+    from marketlake.operators import audit
+
+    raw = tables.raw_market_data(spark, f"{data_root()}/{name}")
+    groups = {}
+    for r in raw.collect():
+        if r["raw_data"] is None:
+            continue
+        key = (r["file_name"], json.dumps(json.loads(r["raw_data"]), sort_keys=True))
+        groups.setdefault(key, []).append(r["ingestion_timestamp"])
+    want = sorted(
+        (f, len(ts), len(set(ts)), min(ts), max(ts)) for (f, _), ts in groups.items() if len(ts) > 1
+    )
+    got = sorted(
+        (r["file_name"], r["copies"], r["loads"], r["first_ingested"], r["last_ingested"])
+        for r in audit.duplicate_raw_documents(raw).collect()
+    )
+    assert got == want
