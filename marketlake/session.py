@@ -41,21 +41,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Scratch folder per single-machine application that names no checkpoint folder.
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting is required: a machine-local folder would lose
     output when an executor goes away.  A single-machine session (``local``
-    master) that names none gets a fresh scratch folder, recorded in the
-    setting so later jobs of the session share it.
+    master) that names none gets one scratch folder, shared by the later
+    jobs of the same application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="marketlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        key = spark.sparkContext.applicationId
+        if key not in _LOCAL_SCRATCH:
+            _LOCAL_SCRATCH[key] = tempfile.mkdtemp(prefix="marketlake-")
+        return _LOCAL_SCRATCH[key]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder shared by all executors before running jobs that write"
     )
