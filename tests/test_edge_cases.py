@@ -187,3 +187,18 @@ def test_schema_sync_adds_drops_and_retypes(spark, tmp_path):
     out = storage.read_staging(spark, table)
     assert out.columns == new.columns
     assert sorted((r["raw_time_stamp"], r["note"]) for r in out.collect()) == [(1704067200000, None), (1704153600000, "x")]
+
+
+def test_local_session_without_checkpoint_folder_gets_one_scratch_folder():
+    from types import SimpleNamespace
+
+    from marketlake.session import checkpoint_root
+
+    # A stand-in for a single-machine session that names no checkpoint folder.
+    context = SimpleNamespace(master="local[2]", applicationId="app-1", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default), sparkContext=context)
+    first = checkpoint_root(session)
+    assert first == checkpoint_root(session)
+    cluster = SimpleNamespace(conf=session.conf, sparkContext=SimpleNamespace(master="yarn", applicationId="app-2", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError):
+        checkpoint_root(cluster)
