@@ -244,7 +244,8 @@ def _bad_pair(pair) -> "F.Column":
 
 def _doc_problem(doc) -> "F.Column":
     """'bad_shape', 'bad_pair' or NULL for one document."""
-    is_object = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+    # An object casts to a one-field struct; anything else gives NULL.
+    is_object = F.try_variant_get(doc, "$", "struct<prices: variant>").isNotNull()
     prices = variant_array(doc, "$.prices")
     bad_shape = ~is_object | prices.isNull()
     bad_pairs = F.lit(False)
@@ -260,7 +261,7 @@ def validate_landing_files(files: DataFrame) -> DataFrame:
     kind = json_kind("content")
     v = parse_single_json("content")
     docs = F.when(kind == "array", variant_array(v)).otherwise(F.array(v))
-    objects = F.filter(docs, lambda d: F.try_variant_get(d, "$", "map<string,variant>").isNotNull())
+    objects = F.filter(docs, lambda d: F.try_variant_get(d, "$", "struct<prices: variant>").isNotNull())
     problems = F.filter(F.transform(docs, _doc_problem), lambda p: p.isNotNull())
     first_bad = F.when(F.array_contains(problems, "bad_shape"), "bad_shape").when(
         F.size(problems) > 0, "bad_pair"
