@@ -261,7 +261,7 @@ def top_movers(kpis: DataFrame, n: int = 10) -> DataFrame:
 def correlation_with(returns: DataFrame, reference_coin: str = HOT_COIN, min_pairs: int = 10) -> DataFrame:
     """Pearson correlation of each coin's daily returns with a reference coin's.
 
-    The compared coin's side is one row per day, so the join is
+    The reference coin contributes one row per day, so the join is
     an equi-join on the day that the optimizer may broadcast once its size is
     known at run time.
     """
