@@ -122,3 +122,27 @@ def test_table_stored_as_folder_streams_its_parts(spark, tmp_path):
     cols = tables.STAGING_COLUMNS
     expected = staging.stage_prices(spark.createDataFrame([newer, older], RAW_DDL))
     assert _sorted(mb.read_winners(spark, lake).select(*cols), cols) == _sorted(expected, cols)
+
+
+def test_landing_stream_equals_batch_on_dirty_tables(spark, odd):
+    from pyspark.sql import functions as F
+
+    from marketlake.functions.columns import epoch_ms_to_timestamp
+
+    files = tables.landing_files(spark, odd)
+    history = tables.price_history(spark, odd)
+    accepted = mb.screen_landing(files).where(F.col("reason").isNull())
+    candidates = staging.align_series(mb.landing_to_raw(accepted)).withColumn(
+        "date_time", epoch_ms_to_timestamp("raw_time_stamp")
+    )
+    best = staging.latest_version(candidates).select(*tables.STAGING_COLUMNS)
+    keys = best.select(F.col("coin_id").alias("k_coin"), F.col("raw_time_stamp").alias("k_ts"))
+    untouched = history.join(
+        keys,
+        history["coin_id"].eqNullSafe(keys["k_coin"]) & history["raw_time_stamp"].eqNullSafe(keys["k_ts"]),
+        "left_anti",
+    )
+    expected = untouched.select(*tables.STAGING_COLUMNS).unionByName(best)
+    got = stream_jobs.stream_landing_to_staging(spark, odd)
+    cols = tables.STAGING_COLUMNS
+    assert _sorted(got, cols) == _sorted(expected, cols)
