@@ -42,3 +42,15 @@ def test_replay_by_day_equals_full_rebuild(spark):
     want = duckdb_result(reference_sql_by_job()["stage_prices_full"], small)
     want = want[want["raw_time_stamp"].notna()]
     assert diff(got, want) == []
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_name",
+    [("stream_raw_to_staging", "stage_prices_full"), ("stream_land_responses", "land_api_responses")],
+)
+def test_streams_match_the_batch_sql(spark, odd, stream_job, batch_name):
+    from marketlake.streaming import stream_jobs
+
+    got = getattr(stream_jobs, stream_job)(spark, odd).toPandas()
+    want = duckdb_result(reference_sql_by_job()[batch_name], odd)
+    assert diff(got, want) == []
