@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import WHITE_SPACE, portions, referenced, texts
 from marketlake.session import new_run_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, in files that take no more room than they need.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,8 +51,9 @@ def _register(arrivals: DataFrame, folder: str) -> DataFrame:
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/registry/batch={batch}")
 
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = (
             entries.writeStream.outputMode("update")
@@ -60,7 +64,11 @@ def _register(arrivals: DataFrame, folder: str) -> DataFrame:
         )
         stream.awaitTermination()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     changes = spark.read.schema(entries.schema).parquet(f"{folder}/registry")
     # An entry only grows, so its last version has the largest values.
     return changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keeper").alias("keeper"))
