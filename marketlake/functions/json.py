@@ -77,8 +77,8 @@ def json_kind(text: Column | str) -> Column:
 
 
 def parse_document(text: Column | str) -> Column:
-    """Parse a stored document; NULL text or unparseable text gives NULL."""
-    return F.try_parse_json(_col(text))
+    """Parse a stored document; NULL text gives NULL, unparseable text fails the job."""
+    return F.parse_json(_col(text))
 
 
 def variant_array(v: Column, path: str = "$") -> Column:
@@ -91,6 +91,24 @@ def series(doc: Column, name: str) -> Column:
     return variant_array(doc, f"$.{name}")
 
 
+def is_numeric_text(text: Column) -> Column:
+    """White space aside, an optional sign, digits with an optional fraction, and an optional exponent.
+
+    Casts alone also take "NaN", "Infinity" and "1.5d".
+    """
+    return text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z")
+
+
+def is_number(item: Column) -> Column:
+    """True for a JSON number or a string that holds one; NULL for NULL."""
+    kind = F.schema_of_variant(item)
+    return (
+        F.when(kind == "STRING", is_numeric_text(F.try_variant_get(item, "$", "string")))
+        .when(kind == "BOOLEAN", False)
+        .otherwise(F.try_variant_get(item, "$", "double").isNotNull())
+    )
+
+
 def pair_time(pair: Column) -> Column:
     """First item of a ``[t, v]`` pair as epoch ms, rounded to a whole number.
 
@@ -105,7 +123,11 @@ def pair_value(pair: Column) -> Column:
     Missing or null gives NULL, a numeric string counts as its number, and a
     non-numeric string raises, which fails the job as a plain cast would.
     """
-    return F.variant_get(pair, "$[1]", "double")
+    item = F.try_variant_get(pair, "$[1]", "variant")
+    text = F.try_variant_get(item, "$", "string")
+    wrong = (F.schema_of_variant(item) == "STRING") & ~is_numeric_text(text)
+    failure = F.raise_error(F.concat(F.lit("not a number in a series: "), text)).cast("double")
+    return F.when(wrong, failure).otherwise(F.variant_get(item, "$", "double"))
 
 
 def typed_series(doc: Column, name: str) -> Column:

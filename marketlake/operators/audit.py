@@ -6,11 +6,11 @@ break the landing layout, revised prices, late rows and freshness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import coin_from_file_name, day_start, epoch_ms_to_timestamp, hours_between
-from marketlake.functions.json import parse_document, series, typed_series
+from marketlake.functions.json import SERIES, is_number, pair_value, parse_document, series, typed_series, variant_array
 from marketlake.operators.staging import flatten_prices, latest_version
 
 # A landing path: raw_data/, a coin of lower-case ASCII letters, digits and '-', then /YYYY-MM-DD.json
@@ -20,30 +20,90 @@ LATE_AFTER_HOURS = 48
 
 def series_coverage(raw: DataFrame) -> DataFrame:
     """Per RAW row: pair counts of each series and prices lacking a cap or volume."""
-    doc = parse_document("raw_data")
-    prices = typed_series(doc, "prices")
-    cap_times = F.transform(typed_series(doc, "market_caps"), lambda x: x["t"])
-    vol_times = F.transform(typed_series(doc, "total_volumes"), lambda x: x["t"])
+    # Each step's columns are used several times by the next, so every document is parsed once.
+    parsed = raw.select("file_name", "ingestion_timestamp", parse_document("raw_data").alias("doc"))
+    typed = parsed.select(
+        "file_name",
+        "ingestion_timestamp",
+        *(F.coalesce(typed_series(F.col("doc"), name), F.array().cast("array<struct<t: bigint, v: double>>")).alias(name) for name in SERIES),
+    )
+
+    def without(name: str) -> Column:
+        times = F.transform(name, lambda x: x["t"])
+        return F.size(F.filter("prices", lambda p: ~F.coalesce(F.array_contains(times, p["t"]), F.lit(False)))).cast("int")
+
+    return typed.select(
+        "file_name",
+        "ingestion_timestamp",
+        F.size("prices").alias("n_prices"),
+        F.size("market_caps").alias("n_caps"),
+        F.size("total_volumes").alias("n_volumes"),
+        without("market_caps").alias("prices_without_cap"),
+        without("total_volumes").alias("prices_without_volume"),
+        F.size(F.filter("prices", lambda p: p["v"].isNull())).cast("int").alias("null_prices"),
+    )
+
 
-    def size0(name: str):
-        return F.coalesce(F.array_size(series(doc, name)), F.lit(0)).cast("int")
+def first_points(raw: DataFrame) -> DataFrame:
+    """The first time, price, cap and volume of each RAW row's document; NULL where there is none.
 
-    def without(times):
-        unmatched = F.filter(
-            F.coalesce(prices, F.array()), lambda p: ~F.coalesce(F.array_contains(F.coalesce(times, F.array()), p["t"]), F.lit(False))
-        )
-        return F.size(unmatched).cast("int")
+    A value that isn't a number fails the job.
+    """
+    parsed = raw.select("file_name", "ingestion_timestamp", parse_document("raw_data").alias("doc"))
+
+    def first(name: str) -> Column:
+        return F.try_variant_get("doc", f"$.{name}[0]", "variant")
 
-    return raw.select(
+    return parsed.select(
         "file_name",
         "ingestion_timestamp",
-        size0("prices").alias("n_prices"),
-        size0("market_caps").alias("n_caps"),
-        size0("total_volumes").alias("n_volumes"),
-        without(cap_times).alias("prices_without_cap"),
-        without(vol_times).alias("prices_without_volume"),
-        F.size(F.filter(F.coalesce(prices, F.array()), lambda p: p["v"].isNull())).cast("int").alias("null_prices"),
+        F.variant_get(first("prices"), "$[0]", "decimal(38,0)").cast("long").alias("first_time"),
+        pair_value(first("prices")).alias("first_price"),
+        pair_value(first("market_caps")).alias("first_cap"),
+        pair_value(first("total_volumes")).alias("first_volume"),
+    )
+
+
+def number_kinds(raw: DataFrame) -> DataFrame:
+    """How often the items of RAW's pairs are missing, numbers, numeric strings or neither, with their extremes."""
+    doc = F.try_parse_json("raw_data")
+    named = [F.struct(F.lit(name).alias("series"), series(doc, name).alias("pairs")) for name in SERIES]
+    pairs = raw.select(F.explode(F.array(*named)).alias("s")).select("s.series", F.explode("s.pairs").alias("pair"))
+    pairs = pairs.where(variant_array(F.col("pair")).isNotNull())
+    items = [F.struct(F.lit(name).alias("item"), F.try_variant_get("pair", f"$[{n}]", "variant").alias("read")) for n, name in enumerate(("time", "value"))]
+    read = pairs.select("series", F.explode(F.array(*items)).alias("i")).select("series", "i.item", "i.read")
+    value = F.col("read")
+    kind = (
+        F.when(value.isNull() | F.is_variant_null(value), "missing")
+        .when(~is_number(value), "not_numeric")
+        .when(F.schema_of_variant(value) == "STRING", "numeric_string")
+        .otherwise("number")
+    )
+    number = F.when(F.col("item") == "time", F.try_variant_get(value, "$", "decimal(38,0)").cast("double")).otherwise(F.try_variant_get(value, "$", "double"))
+    known = read.select("series", "item", kind.alias("kind"), number.alias("number"))
+    extreme = F.when(F.col("kind").isin("number", "numeric_string"), F.col("number"))
+    return known.groupBy("series", "item", "kind").agg(F.count("*").alias("items"), F.min(extreme).alias("least"), F.max(extreme).alias("greatest"))
+
+
+def stored_times(history: DataFrame) -> DataFrame:
+    """Per instant of the history: its UTC time, its rows, and those that store no or another time."""
+    time = epoch_ms_to_timestamp("raw_time_stamp")
+    counted = (
+        history.where(F.col("raw_time_stamp").isNotNull())
+        .groupBy("raw_time_stamp")
+        .agg(F.count("*").alias("row_count"), F.count_if(~F.col("date_time").eqNullSafe(time)).alias("disagreeing"))
+    )
+    return counted.select("raw_time_stamp", time.alias("date_time"), "row_count", "disagreeing")
+
+
+def intraday_coverage(history: DataFrame) -> DataFrame:
+    """Distinct points per coin and day, and the hours from the last one to the next midnight."""
+    points = history.where(F.col("date_time").isNotNull()).groupBy("coin_id", "date_time").agg(F.max("ingestion_timestamp").alias("ingested"))
+    days = points.groupBy("coin_id", day_start("date_time").alias("day")).agg(
+        F.count("*").alias("points"), F.min("date_time").alias("first_at"), F.max("date_time").alias("last_at"), F.max("ingested").alias("last_ingested")
     )
+    stale = 24 - hours_between("last_at", "day")
+    return days.select("coin_id", "day", "points", "first_at", "last_at", (F.col("points") == 1).alias("single_point"), stale.alias("stale_hours"), "last_ingested")
 
 
 def duplicate_raw_documents(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import coin_from_file_name, landing_key, trim_whitespace
-from marketlake.functions.json import is_falsy_body, is_single_json, json_kind, parse_single_json, variant_array
+from marketlake.functions.json import is_number, is_falsy_body, is_single_json, json_kind, parse_single_json, variant_array
 
 DEFAULT_CURRENCY = "usd"
 DEFAULT_INTERVAL = "daily"
@@ -225,20 +225,13 @@ def log_entries(report: DataFrame, run_time: _dt.datetime) -> DataFrame:
 PROBLEMS = ("empty", "not_json", "no_document", "bad_shape", "bad_pair", "ok")
 
 
-def _is_numeric_like(item) -> "F.Column":
-    # A JSON number, or a string holding one.  Booleans cast to 1.0 and 0.0, so
-    # they are ruled out by their variant type.
-    as_double = F.try_variant_get(item, "$", "double")
-    return as_double.isNotNull() & (F.schema_of_variant(item) != "BOOLEAN")
-
-
 def _bad_pair(pair) -> "F.Column":
     """True when a series element is not ``[number, number|numeric string|null]``-like."""
     first = F.try_variant_get(pair, "$[0]", "variant")
     second = F.try_variant_get(pair, "$[1]", "variant")
     is_array = F.try_variant_get(pair, "$", "array<variant>").isNotNull()
-    first_ok = first.isNotNull() & _is_numeric_like(first)
-    second_ok = second.isNull() | F.is_variant_null(second) | _is_numeric_like(second)
+    first_ok = first.isNotNull() & is_number(first)
+    second_ok = second.isNull() | F.is_variant_null(second) | is_number(second)
     return ~(is_array & first_ok & second_ok)
 
 

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import day_start
 from marketlake.operators import analytics, approx, audit, marts, quality, serving, staging
 from marketlake.plans import storage
 from marketlake.session import new_run_folder
@@ -28,7 +29,7 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return tables.spread_small_scan(tables.raw_market_data(spark, root))
+    return tables.raw_market_data(spark, root)
 
 
 def _mart(spark: SparkSession, root: str) -> DataFrame:
@@ -381,3 +382,29 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_busiest_coins(spark: SparkSession, root: str) -> DataFrame:
     return approx.busiest_coins(_raw(spark, root), 20)
+
+
+def json_path_index(spark: SparkSession, root: str) -> DataFrame:
+    """The first time, price, market cap and volume of every RAW document."""
+    return audit.first_points(_raw(spark, root))
+
+
+def cast_variant_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """How the numbers in RAW's series are written, by series, item and kind."""
+    return audit.number_kinds(_raw(spark, root))
+
+
+def date_from_epoch_ms(spark: SparkSession, root: str) -> DataFrame:
+    """Every instant of the history as a UTC time, and how many rows store another."""
+    return audit.stored_times(_history(spark, root))
+
+
+def date_trunc_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every event time of the history with the midnight of its day."""
+    times = _history(spark, root).where(F.col("date_time").isNotNull()).select("date_time").distinct()
+    return times.select("date_time", day_start("date_time").alias("day"))
+
+
+def intraday_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Points per coin and day of the history, and how stale the day's last one is."""
+    return audit.intraday_coverage(_history(spark, root))

@@ -43,7 +43,7 @@ def fetch_failures_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
-    return tables.spread_small_scan(tables.landing_files(spark, root))
+    return tables.landing_files(spark, root)
 
 
 def parse_landing_files(spark: SparkSession, root: str) -> DataFrame:

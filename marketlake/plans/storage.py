@@ -64,10 +64,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 # ---------------------------------------------------------------- RAW and load log
@@ -222,7 +219,13 @@ def read_staging(spark: SparkSession, table_root: str, schema_ddl: str | None =
     if schema_ddl is None:
         if not staging_exists(spark, table_root):
             return spark.createDataFrame([], _schema(SCHEMAS["price_history"]))
-        return spark.read.parquet(_data(table_root)).drop(EVENT_MONTH)
+        try:
+            return spark.read.parquet(_data(table_root)).drop(EVENT_MONTH)
+        except AnalysisException as error:
+            # A table that was written without rows has no files to take columns from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return spark.createDataFrame([], _schema(SCHEMAS["price_history"]))
     df = _read_or_empty(spark, _data(table_root), _schema(schema_ddl + f", {EVENT_MONTH} date"))
     return df.drop(EVENT_MONTH)
 

@@ -62,19 +62,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that came back as fewer partitions than the cluster has cores.
-
-    A large table is read as many splits and is left alone; a small one
-    stored as a single row group would otherwise be parsed by one task.  The
-    round-robin spread of a small table is a cheap shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def coin_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "coin_requests")
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import epoch_ms_to_timestamp
-from marketlake.functions.json import is_single_json, variant_array
+from marketlake.functions.json import is_number, is_single_json, variant_array
 from marketlake.operators import ingest, marts, staging
 from marketlake.plans import storage
-from marketlake.sources.tables import RAW_COLUMNS, STAGING_COLUMNS, spread_small_scan
+from marketlake.sources.tables import RAW_COLUMNS, STAGING_COLUMNS
 
 KEYS = staging.STAGING_KEYS
 WINNER_COLUMNS = STAGING_COLUMNS + ["file_name"]
@@ -76,7 +76,7 @@ def max_merge(spark: SparkSession, table_root: str, candidates: DataFrame) -> Da
 
 def raw_batch_to_winners(spark: SparkSession, raw_batch: DataFrame, lake: str) -> DataFrame:
     """Stage a micro-batch of RAW rows and merge it into the lake's staging winners."""
-    cands = staging.align_series(spread_small_scan(raw_batch.select(*RAW_COLUMNS))).withColumn(
+    cands = staging.align_series(raw_batch.select(*RAW_COLUMNS)).withColumn(
         "date_time", epoch_ms_to_timestamp("raw_time_stamp")
     )
     return max_merge(spark, winners_root(lake), cands.select(*WINNER_COLUMNS))
@@ -221,9 +221,7 @@ def read_daily(spark: SparkSession, lake: str) -> DataFrame:
 
 def _bad_value(item):
     """A pair item that is neither a number, a numeric string nor null."""
-    as_double = F.try_variant_get(item, "$", "double")
-    kind = F.schema_of_variant(item)
-    return item.isNotNull() & ~F.is_variant_null(item) & (as_double.isNull() | (kind == "BOOLEAN"))
+    return item.isNotNull() & ~F.is_variant_null(item) & ~is_number(item)
 
 
 def _has_bad_values(doc):
