@@ -12,7 +12,9 @@ pairs and not millions.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from marketlake.session import new_run_folder
 
 SHINGLE = 8
 BANDS, ROWS = 12, 4
-_SPREAD = np.random.default_rng(5).integers(1, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+_SPREAD = np.random.default_rng(5).integers(1, 2**32, (BANDS * ROWS, 2), dtype=np.uint32) | np.array([0, 1], np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,9 +42,13 @@ def _name(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line)
 
 
-def shingles(line: str) -> set[str]:
-    """All runs of SHINGLE characters; a shorter line is one shingle."""
-    return {line[n : n + SHINGLE] for n in range(max(1, len(line) - SHINGLE + 1))}
+@lru_cache(maxsize=256)
+def shingles(line: str) -> frozenset[str]:
+    """All runs of SHINGLE characters; a shorter line is one shingle.
+
+    Candidate pairs come sorted by one of their lines, so sets made last are soon asked for again.
+    """
+    return frozenset({line[n : n + SHINGLE] for n in range(max(1, len(line) - SHINGLE + 1))})
 
 
 def _band_keys(lines: list[bytes]) -> np.ndarray:
@@ -59,20 +65,28 @@ def _band_keys(lines: list[bytes]) -> np.ndarray:
     own = np.maximum(lengths - 2 * (SHINGLE - 1), 1)
     bounds = np.stack([starts, starts + own], axis=1).ravel()
     keys = np.zeros((len(lines), BANDS), np.uint64)
-    for n, spread in enumerate(_SPREAD):
-        mixed = hashes * spread
-        mixed ^= mixed >> np.uint32(15)
-        least = np.minimum.reduceat(mixed * np.uint32(0x85EBCA6B), bounds)[::2]
+    mixed = np.empty_like(hashes)
+    for n, (flip, spread) in enumerate(_SPREAD):
+        np.bitwise_xor(hashes, flip, out=mixed)
+        np.multiply(mixed, spread, out=mixed)
+        least = np.minimum.reduceat(mixed, bounds)[::2]
         keys[:, n // ROWS] = (keys[:, n // ROWS] ^ least) * _MIX
     return keys ^ (keys >> np.uint64(32)) ^ np.arange(BANDS, dtype=np.uint64)
 
 
+def _small_parts(lines: list[bytes], size: int = 1 << 17) -> Iterator[list[bytes]]:
+    """Lines in parts of about ``size`` bytes, whose hashes stay in a processor's cache."""
+    part = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines))) // size
+    for start, end in itertools.pairwise([*run_starts(part).tolist(), len(lines)]):
+        yield lines[start:end]
+
+
 def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         lines = {_name(line): line for text in texts(batch) for _, line in lines_of(text)}
         if lines:
             names = np.fromiter(lines, np.uint64, len(lines)).view(np.int64)
-            keys = _band_keys(list(lines.values())).view(np.int64)
+            keys = np.concatenate([_band_keys(part) for part in _small_parts(list(lines.values()))]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(names, BANDS))], ["band", "line"])
 
 
