@@ -105,32 +105,38 @@ def content_sha256(content: str = "content"):
     return F.sha2(F.encode(F.col(content), "UTF-8"), 256)
 
 
+def file_documents():
+    """The documents of a valid file: the elements of a top-level array, else the value itself."""
+    v = parse_single_json("content")
+    return F.when(json_kind("content") == "array", variant_array(v)).otherwise(F.array(v))
+
+
+def document_count():
+    """Documents in a file; 0 when it is not one JSON value."""
+    return F.when(is_single_json("content"), F.size(file_documents())).otherwise(F.lit(0)).cast("int")
+
+
 def parse_landing_files(files: DataFrame) -> DataFrame:
     """Every landing file with its coin, whether it is one JSON value, its kind and document count."""
     ok = is_single_json("content")
-    v = parse_single_json("content")
-    kind = F.when(ok, json_kind("content"))
-    n_docs = F.when(~ok, F.lit(0)).when(kind == "array", F.array_size(variant_array(v))).otherwise(F.lit(1))
     return files.select(
         "file_name",
         coin_from_file_name("file_name").alias("coin_id"),
         ok.alias("is_json"),
-        kind.alias("top_level"),
-        n_docs.cast("int").alias("documents"),
+        F.when(ok, json_kind("content")).alias("top_level"),
+        document_count().alias("documents"),
     )
 
 
-def split_documents(files: DataFrame) -> DataFrame:
+def split_documents(files: DataFrame, *carried: str) -> DataFrame:
     """One row per document of every valid file: array elements in order, else the value itself.
 
-    Columns ``file_name``, ``doc_index`` and ``doc`` (a variant); an empty
-    array gives no rows and two equal elements give two rows.
+    Columns ``file_name``, those of ``carried``, ``doc_index`` and ``doc`` (a
+    variant); an empty array gives no rows and two equal elements give two rows.
     """
-    v = parse_single_json("content")
-    elements = F.when(json_kind("content") == "array", variant_array(v)).otherwise(F.array(v))
     valid = files.where(is_single_json("content"))
     return valid.select(
-        "file_name", F.posexplode(elements).alias("doc_index", "doc")
+        "file_name", *carried, F.posexplode(file_documents()).alias("doc_index", "doc")
     ).withColumn("doc_index", F.col("doc_index").cast("int"))
 
 
@@ -151,51 +157,44 @@ def split_outer_arrays(files: DataFrame) -> DataFrame:
     )
 
 
-def files_to_load(files: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Landing files a load must read: new ones and those changed since their last good load.
+def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Landing files a load must read, whole rows, with ``content_sha256`` and ``reason``.
 
-    The load log is reduced to distinct (file_name, hash) pairs of LOADED
-    entries before it is joined, so reload history does not multiply rows.
+    Those are new files and files changed since their last good load.  The
+    load log is reduced to the hashes per file before it is joined, so reload
+    history does not multiply rows and no file is joined to itself.
     """
-    hashed = files.select("file_name", content_sha256().alias("content_sha256"))
     loaded = (
         load_log.where(F.col("status") == LOADED)
-        .select("file_name", F.col("content_sha256").alias("loaded_sha256"))
-        .distinct()
-    )
-    per_file = loaded.groupBy("file_name").agg(F.collect_set("loaded_sha256").alias("loaded_hashes"))
-    joined = hashed.join(per_file, "file_name", "left")
-    todo = joined.where(
-        F.col("loaded_hashes").isNull() | ~F.array_contains(F.col("loaded_hashes"), F.col("content_sha256"))
-    )
-    return todo.select(
-        "file_name",
-        "content_sha256",
-        F.when(F.col("loaded_hashes").isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("reason"),
+        .groupBy("file_name")
+        .agg(F.collect_set("content_sha256").alias("loaded_hashes"))
     )
+    joined = files.withColumn("content_sha256", content_sha256()).join(loaded, "file_name", "left")
+    is_new = F.col("loaded_hashes").isNull()
+    todo = joined.where(is_new | ~F.array_contains(F.col("loaded_hashes"), F.col("content_sha256")))
+    return todo.withColumn("reason", F.when(is_new, F.lit("new")).otherwise(F.lit("changed"))).drop("loaded_hashes")
+
+
+def files_to_load(files: DataFrame, load_log: DataFrame) -> DataFrame:
+    """New and changed landing files by name and hash, with the reason to load them."""
+    return pending_files(files, load_log).select("file_name", "content_sha256", "reason")
 
 
-def load_report(files: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Per file a load attempts: status, documents parsed and loaded."""
-    todo = files_to_load(files, load_log).select("file_name", "content_sha256")
-    parsed = parse_landing_files(files.join(todo.select("file_name"), "file_name", "left_semi"))
-    joined = todo.join(parsed, "file_name")
-    status = F.when(F.col("is_json"), F.lit(LOADED)).otherwise(F.lit(LOAD_FAILED))
-    parsed_rows = F.col("documents").cast("bigint")
-    return joined.select(
+def load_report(todo: DataFrame) -> DataFrame:
+    """Status, documents parsed and documents loaded of every file that a load attempts."""
+    documents = document_count().cast("bigint")
+    return todo.select(
         "file_name",
-        "content_sha256",
-        status.alias("status"),
-        parsed_rows.alias("rows_parsed"),
-        F.when(F.col("is_json"), parsed_rows).otherwise(F.lit(0).cast("bigint")).alias("rows_loaded"),
+        content_sha256().alias("content_sha256"),
+        F.when(is_single_json("content"), F.lit(LOADED)).otherwise(F.lit(LOAD_FAILED)).alias("status"),
+        documents.alias("rows_parsed"),
+        documents.alias("rows_loaded"),
     )
 
 
-def raw_rows_for_load(files: DataFrame, load_log: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """RAW rows of one load: a row per document of every new or changed valid file."""
-    todo = files.join(files_to_load(files, load_log).select("file_name"), "file_name", "left_semi")
-    docs = split_documents(todo)
-    return docs.select(
+def raw_rows_for_load(todo: DataFrame, run_time: _dt.datetime) -> DataFrame:
+    """RAW rows of one load: a row per document of every valid file that it attempts."""
+    return split_documents(todo).select(
         document_text(F.col("doc")).alias("raw_data"),
         "file_name",
         F.lit(run_time).cast("timestamp_ntz").alias("ingestion_timestamp"),
@@ -248,12 +247,11 @@ def _doc_problem(doc) -> "F.Column":
     return F.when(bad_shape, "bad_shape").when(bad_pairs, "bad_pair")
 
 
-def validate_landing_files(files: DataFrame) -> DataFrame:
-    """Each landing file with its first problem (or 'ok') and its document count."""
+def with_problem(files: DataFrame) -> DataFrame:
+    """Each landing file, whole row, with its first problem (or 'ok') and its document count."""
     ok = is_single_json("content")
     kind = json_kind("content")
-    v = parse_single_json("content")
-    docs = F.when(kind == "array", variant_array(v)).otherwise(F.array(v))
+    docs = file_documents()
     objects = F.filter(docs, lambda d: F.try_variant_get(d, "$", "struct<prices: variant>").isNotNull())
     problems = F.filter(F.transform(docs, _doc_problem), lambda p: p.isNotNull())
     first_bad = F.when(F.array_contains(problems, "bad_shape"), "bad_shape").when(
@@ -266,5 +264,9 @@ def validate_landing_files(files: DataFrame) -> DataFrame:
         .when(first_bad.isNotNull(), first_bad)
         .otherwise("ok")
     )
-    n_docs = F.when(~ok, F.lit(0)).when(kind == "array", F.array_size(variant_array(v))).otherwise(F.lit(1))
-    return files.select("file_name", problem.alias("problem"), n_docs.cast("int").alias("documents"))
+    return files.select("*", problem.alias("problem"), document_count().alias("documents"))
+
+
+def validate_landing_files(files: DataFrame) -> DataFrame:
+    """Each landing file's name with its first problem (or 'ok') and its document count."""
+    return with_problem(files).select("file_name", "problem", "documents")

@@ -9,14 +9,12 @@ replays, schema changes) write into a fresh run folder under the shared
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import day_start
 from marketlake.operators import analytics, approx, audit, marts, quality, serving, staging
-from marketlake.plans import storage
+from marketlake.plans import storage, stored_tables
 from marketlake.session import new_run_folder
 from marketlake.sources import tables
 
@@ -69,7 +67,7 @@ def stage_prices_full(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "stage_prices_full")
     table = storage.staging_root(lake)
     storage.replace_table(staging.stage_prices(_raw(spark, root)), table)
-    written = storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
+    written = storage.read_staging(spark, table)
     # The staging checks run after the write; their report is kept beside the table.
     quality.null_counts(written, quality.STAGING_NOT_NULL).write.mode("overwrite").parquet(f"{lake}/staging_checks")
     return written
@@ -86,31 +84,12 @@ def raw_since_watermark(spark: SparkSession, root: str) -> DataFrame:
     return staging.raw_since(_raw(spark, root), mark)
 
 
-def incremental_merge(
-    spark: SparkSession,
-    raw: DataFrame,
-    table_root: str,
-    rebuild_raw: DataFrame | None = None,
-    mark: _dt.datetime | None = None,
-    check_recovery: bool = True,
-    same_schema: bool = False,
-) -> dict:
-    """Merge RAW rows newer than the table's mark into the staging table at ``table_root``.
-
-    The mark is read from the target itself unless the caller already knows
-    it.  ``rebuild_raw`` (all of RAW) recreates the table if an earlier merge
-    stopped half-way.
-    """
-    rebuild = (lambda: staging.stage_prices(rebuild_raw)) if rebuild_raw is not None else None
-    if check_recovery:
-        storage.recover_if_needed(spark, table_root, rebuild)
-    if mark is None:
-        target = storage.read_staging(spark, table_root, tables.SCHEMAS["price_history"])
-        mark = staging.high_watermark_value(target)
+def incremental_merge(spark: SparkSession, raw: DataFrame, table_root: str) -> dict:
+    """Merge RAW rows newer than the table's mark into the staging table at ``table_root``."""
+    stored_tables.finish_open_swaps(spark, table_root)
+    mark = staging.high_watermark_value(storage.read_staging(spark, table_root))
     updates = staging.stage_prices(storage.raw_after(raw, mark))
-    return storage.upsert_staging(
-        spark, table_root, updates, staging.STAGING_KEYS, check_recovery=False, same_schema=same_schema
-    )
+    return storage.upsert_staging(spark, table_root, updates, staging.STAGING_KEYS)
 
 
 def stage_prices_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +97,8 @@ def stage_prices_incremental(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "stage_prices_incremental")
     table = storage.staging_root(lake)
     storage.replace_table(_history(spark, root), table)
-    raw = _raw(spark, root)
-    incremental_merge(spark, raw, table, rebuild_raw=raw)
-    return storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
+    incremental_merge(spark, _raw(spark, root), table)
+    return storage.read_staging(spark, table)
 
 
 def replay_by_ingestion_day(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +126,8 @@ def replay_days(spark: SparkSession, lake: str) -> DataFrame:
     """
     raw = storage.read_raw(spark, storage.raw_path(lake))
     table = storage.staging_root(lake)
-    storage.recover_if_needed(spark, table, lambda: staging.stage_prices(raw))
-    mark = staging.high_watermark_value(storage.read_staging(spark, table, tables.SCHEMAS["price_history"]))
+    stored_tables.finish_open_swaps(spark, table)
+    mark = staging.high_watermark_value(storage.read_staging(spark, table))
 
     per_day_path = f"{lake}/_replay/updates"
     pending = raw.where(F.col("ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz"))
@@ -159,20 +137,18 @@ def replay_days(spark: SparkSession, lake: str) -> DataFrame:
     day_updates = staging.to_staging_rows(
         staging.latest_version(keyed, keys=[storage.INGESTION_DATE] + staging.STAGING_KEYS)
     ).withColumn(storage.INGESTION_DATE, F.col("ingestion_timestamp").cast("date"))
-    day_updates.write.mode("overwrite").partitionBy(storage.INGESTION_DATE).parquet(per_day_path)
+    day_updates.hint("rebalance", storage.INGESTION_DATE).write.mode("overwrite").partitionBy(
+        storage.INGESTION_DATE
+    ).parquet(per_day_path)
 
     updates = spark.read.schema(tables.SCHEMAS["price_history"] + f", {storage.INGESTION_DATE} date").parquet(
         per_day_path
     )
     days = sorted(r[0] for r in updates.select(storage.INGESTION_DATE).distinct().collect())
-    exists = storage.staging_exists(spark, table)
     for day in days:
         todays = updates.where(F.col(storage.INGESTION_DATE) == F.lit(day)).drop(storage.INGESTION_DATE)
-        storage.upsert_staging(
-            spark, table, todays, staging.STAGING_KEYS, check_recovery=False, same_schema=exists, persist=False
-        )
-        exists = True
-    return storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
+        storage.upsert_staging(spark, table, todays, staging.STAGING_KEYS, persist=False)
+    return storage.read_staging(spark, table)
 
 
 def dedup_history_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -184,8 +160,11 @@ def dedup_history_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_market_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table: first point per coin and day with a seven-row moving average."""
-    return _mart(spark, root)
+    """The daily table: first point per coin and day with a seven-row moving average.
+
+    The stored table is replaced in full and read back.
+    """
+    return storage.replace_mart(_mart(spark, root), new_run_folder(spark, "daily_market_mart"))
 
 
 def daily_first_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -249,9 +228,13 @@ def kpi_display(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The eight declared checks on the history and the daily table built from it."""
+    """The eight declared checks on the stored history and the stored daily table built from it.
+
+    The report is returned whether or not checks fail; pass it to
+    ``quality.raise_on_failures`` to stop a run, as the daily run does.
+    """
     history = _history(spark, root)
-    return quality.check_suite(history, marts.daily_market_mart(history))
+    return quality.check_suite(history, daily_market_mart(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

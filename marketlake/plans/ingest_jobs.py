@@ -62,8 +62,24 @@ def files_to_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every landing file with its first problem, or 'ok'."""
-    return ops.validate_landing_files(_landing(spark, root))
+    """Every landing file with its first problem, or 'ok'; bad files are quarantined."""
+    checked = screen_files(spark, _landing(spark, root), new_run_folder(spark, "validate_landing_files"))
+    return checked.select("file_name", "problem", "documents")
+
+
+def screen_files(spark: SparkSession, files: DataFrame, lake: str) -> DataFrame:
+    """Write every file's verdict below ``lake`` and read it back.
+
+    ``<lake>/screened/quarantined=true`` holds the bad files with their
+    problem and content; the verdicts of good files lie beside it without
+    content, so one pass over the files writes both.
+    """
+    bad = F.col("problem") != "ok"
+    verdicts = ops.with_problem(files).select(
+        "file_name", "problem", "documents", F.when(bad, F.col("content")).alias("content"), bad.alias("quarantined")
+    )
+    verdicts.write.partitionBy("quarantined").parquet(f"{lake}/screened")
+    return spark.read.schema(verdicts.schema).parquet(f"{lake}/screened")
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, lake: str) -> DataFrame:
@@ -105,14 +121,11 @@ def load_files(
     if prior_log is not None:
         log = prior_log.unionByName(log)
     # Freeze the work list so RAW and the log are written from the same set of files.
-    todo_path = f"{lake}/_loads/{run_time:%Y%m%dT%H%M%S}"
-    ops.files_to_load(files, log).join(files, "file_name").select(
-        "file_name", "content", "modified_at", "size_bytes"
-    ).write.mode("overwrite").parquet(todo_path)
-    todo = spark.read.parquet(todo_path)
-    no_log = spark.createDataFrame([], tables.SCHEMAS["load_log"])
-    storage.append_raw(ops.raw_rows_for_load(todo, no_log, run_time), raw_path)
-    report = ops.load_report(todo, no_log)
+    todo_path = f"{lake}/_loads/{run_time:%Y%m%dT%H%M%S%f}"
+    ops.pending_files(files, log).select("file_name", "content").write.mode("overwrite").parquet(todo_path)
+    todo = spark.read.schema("file_name string, content string").parquet(todo_path)
+    storage.append_raw(ops.raw_rows_for_load(todo, run_time), raw_path)
+    report = ops.load_report(todo)
     storage.append_load_log(ops.log_entries(report, run_time), log_path)
     return report
 

@@ -1,9 +1,11 @@
 """One daily run of the whole lake as a single Spark application.
 
 fetch -> land -> load the files this run landed (new or changed) -> merge
-into staging -> rebuild the daily table -> check both.  Every step is safe to repeat: landing replaces a key's
-file, loading skips files already loaded unchanged, the staging merge only
-takes RAW rows newer than its mark, and the daily table is rebuilt in full.
+into staging -> rebuild the daily table -> check both.  Every step is safe to
+repeat: landing replaces a key's file, loading skips files already loaded
+unchanged and stamps changed ones later than everything before, the staging
+merge only takes RAW rows newer than its mark, and the daily table is rebuilt
+in full.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import landing_key
-from marketlake.operators import ingest, marts, quality
-from marketlake.plans import storage
+from marketlake.operators import ingest, marts, quality, staging
+from marketlake.plans import storage, stored_tables
 from marketlake.plans.history_jobs import incremental_merge
 from marketlake.plans.ingest_jobs import load_files
 from marketlake.sources import tables
@@ -35,6 +37,20 @@ def responses_from_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def load_time(spark: SparkSession, lake: str, run_time: _dt.datetime) -> _dt.datetime:
+    """Ingestion time of a load: the run time, or just after the newest one in RAW and staging.
+
+    The staging merge takes RAW rows strictly newer than its mark, so a rerun
+    with the same run time must not stamp its rows at the mark.
+    """
+    raw = storage.read_raw(spark, storage.raw_path(lake))
+    newest = max(
+        staging.high_watermark_value(raw),
+        staging.high_watermark_value(storage.read_staging(spark, storage.staging_root(lake))),
+    )
+    return max(run_time, newest + _dt.timedelta(microseconds=1))
+
+
 def daily_run(
     spark: SparkSession,
     lake: str,
@@ -56,21 +72,20 @@ def daily_run(
 
     winners = ingest.landing_winners(responses)
     storage.write_landing(winners, storage.landing_path(lake))
-    # Load only this run's manifest: the semi join on the partition column lets
-    # dynamic partition pruning skip every other landed file.
+    # Load only the files that this run landed: list the folders of its fetch
+    # dates (a few calendar days), then keep its own keys.
     manifest = responses.where(ingest.is_usable_response()).select(
         landing_key("symbol", "fetched_at").alias("file_name")
     ).distinct()
-    files = storage.read_landing(spark, storage.landing_path(lake)).join(manifest, "file_name", "left_semi")
-    load_files(spark, files, lake, run_time)
-
-    raw = storage.read_raw(spark, storage.raw_path(lake))
+    dates = [r[0] for r in manifest.select(storage.landing_date_of().alias("d")).distinct().collect()]
+    files = storage.read_landing(spark, storage.landing_path(lake), dates).join(manifest, "file_name", "left_semi")
     table = storage.staging_root(lake)
-    incremental_merge(spark, raw, table, rebuild_raw=raw)
-    staged = storage.read_staging(spark, table, tables.SCHEMAS["price_history"])
+    stored_tables.finish_open_swaps(spark, table)
+    load_files(spark, files, lake, load_time(spark, lake, run_time))
 
-    marts.daily_market_mart(staged).write.mode("overwrite").parquet(storage.mart_path(lake))
-    mart = spark.read.schema(tables.SCHEMAS["daily_market"]).parquet(storage.mart_path(lake))
+    incremental_merge(spark, storage.read_raw(spark, storage.raw_path(lake)), table)
+    staged = storage.read_staging(spark, table)
+    mart = storage.replace_mart(marts.daily_market_mart(staged), lake)
 
     report_path = f"{lake}/check_reports/run={stamp}"
     quality.check_suite(staged, mart).write.mode("overwrite").parquet(report_path)

@@ -1,63 +1,50 @@
-"""Table storage on plain Parquet: append, replace and keyed upsert.
+"""The lake's tables on plain Parquet: append, replace and keyed upsert.
 
 Layout under a lake root (a shared folder, e.g. the one named by
 ``spark.checkpoint.dir``)::
 
-    <root>/landing/file_name=<key>/part-*.txt       one JSON payload per key
-    <root>/raw_market_data/ingestion_date=<d>/...   RAW, append-only
-    <root>/load_log/...                             load log, append-only
-    <root>/price_history/data/event_month=<m>/...   STAGING
-    <root>/price_history/_log/                      STAGING commit log
-    <root>/daily_market/...                         MART, replaced per run
-
-RAW is partitioned by ingestion day, so the high-water-mark filter of an
-incremental run prunes whole folders.  STAGING is partitioned by event month;
-a key ``(coin_id, raw_time_stamp)`` always falls in the same month, so an
-upsert rewrites only the months its updates touch (dynamic partition
-overwrite) and leaves every other file alone.
-
-An upsert first writes its merged months to a pending folder (which also
-cuts the lineage back to RAW), records ``start`` in the commit log, swaps the
-months in, and records ``commit``.  A run that finds a ``start`` without a
-``commit`` rebuilds the table from RAW before merging.  This assumes one
-writer per table.
+    <root>/landing/landing_date=<d>/file_name=<key>/part-*.txt   one JSON payload per key
+    <root>/raw_market_data/ingestion_date=<d>/...                RAW, append-only
+    <root>/load_log/...                                          load log, append-only
+    <root>/price_history/data/event_month=<m>/...                STAGING
+    <root>/daily_market/data/...                                 MART, replaced per run
+
+Landing files are partitioned by fetch date, so a daily run lists only its
+own; RAW by ingestion day, so the high-water-mark filter of an incremental
+run prunes whole folders.  STAGING is partitioned by event month; a key
+``(coin_id, raw_time_stamp)`` always falls in the same month, so an upsert
+rewrites only the months its updates touch.  STAGING and MART survive a
+writer that stops half-way (see ``stored_tables``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
-from collections.abc import Callable
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from marketlake.functions.columns import epoch_ms_to_timestamp, month_start
-from marketlake.sources.tables import RAW_COLUMNS, SCHEMAS, STAGING_COLUMNS
+from marketlake.operators.staging import merge_updates
+from marketlake.plans import stored_tables
+from marketlake.plans.stored_tables import file_system, path_exists
+from marketlake.sources.tables import RAW_COLUMNS, SCHEMAS
 
 EVENT_MONTH = "event_month"
 INGESTION_DATE = "ingestion_date"
+LANDING_DATE = "landing_date"
 
 
 def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when the path is a folder (a table of part files) rather than one file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
@@ -122,6 +109,11 @@ def read_load_log(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- landing folder
 
 
+def landing_date_of(file_name: str = "file_name"):
+    """The date a landing key ends in (NULL for other names)."""
+    return F.try_to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})\.json$", 1), "yyyy-MM-dd")
+
+
 def write_landing(files: DataFrame, path: str) -> None:
     """Write one file per ``file_name`` key, replacing only the keys written.
 
@@ -129,27 +121,29 @@ def write_landing(files: DataFrame, path: str) -> None:
     dynamic partition overwrite replaces a key's file and leaves the others.
     """
     (
-        files.select("content", "file_name")
+        files.select("content", landing_date_of().alias(LANDING_DATE), "file_name")
         .repartition("file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .partitionBy(LANDING_DATE, "file_name")
         .text(path)
     )
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:
     """The landing folder as ``(file_name, content, modified_at, size_bytes)``.
 
+    With ``dates`` only the folders of those fetch dates are listed and read.
     The text writer ends every file with one line break; it is removed so
     the content (and its hash) equals the payload that was landed.
     """
-    schema = _schema("value string, file_name string")
-    if not path_exists(spark, path):
+    folders = [path] if dates is None else [f"{path}/{LANDING_DATE}={d.isoformat()}" for d in sorted(dates)]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
         return spark.createDataFrame([], _schema(SCHEMAS["landing_files"]))
-    df = spark.read.schema(schema).text(path, wholetext=True)
+    reader = spark.read.schema(f"value string, {LANDING_DATE} date, file_name string").option("basePath", path)
     content = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return df.select(
+    return reader.text(folders, wholetext=True).select(
         "file_name",
         content.alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
@@ -160,16 +154,22 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 def read_landing_tree(spark: SparkSession, path: str) -> DataFrame:
     """A folder in the ``raw_data/<coin>/<date>.json`` layout, one row per file.
 
-    ``file_name`` is the path relative to the folder that holds ``raw_data``.
+    ``file_name`` is the path below ``path`` exactly as it is on disk.  Spark
+    skips folders whose name begins with ``_`` or ``.`` unless they are asked
+    for, so the coin folders (one per coin) are listed and passed by name.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"(raw_data/.*)$", 1)
-    return df.select(
-        F.when(rel != "", rel).otherwise(full).alias("file_name"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("_metadata.file_size").cast("bigint").alias("size_bytes"),
+    fs, p = file_system(spark, f"{path}/raw_data")
+    coins = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    if not coins:
+        return spark.createDataFrame([], _schema(SCHEMAS["landing_files"]))
+    # A path given to the reader is a pattern, so its special characters are escaped.
+    folders = [re.sub(r"([\\*?\[\]{}])", r"\\\1", coin.toString()) for coin in coins]
+    root = coins[0].getParent().getParent().toString().rstrip("/")
+    return spark.read.format("binaryFile").load(folders).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
+        F.decode("content", F.lit("UTF-8")).alias("content"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
     )
 
 
@@ -193,75 +193,25 @@ def _with_event_month(df: DataFrame) -> DataFrame:
     return df.withColumn(EVENT_MONTH, event_month_column())
 
 
-def read_with_month(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+def read_with_month(spark: SparkSession, table_root: str) -> DataFrame:
     """The table with its ``event_month`` partition column, for month-pruned joins."""
-    return _read_or_empty(spark, _data(table_root), _schema(ddl_of(schema) + f", {EVENT_MONTH} date"))
-
-
-def _data(root: str) -> str:
-    return f"{root}/data"
-
-
-def _log(root: str) -> str:
-    return f"{root}/_log"
-
-
-def ddl_of(schema: StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    return stored_tables.read_table(spark, table_root)
 
 
-def read_staging(spark: SparkSession, table_root: str, schema_ddl: str | None = None) -> DataFrame:
-    """The staging table without its partition column.
-
-    With ``schema_ddl`` the table is read with those columns (empty when it
-    does not exist yet); without, its columns are taken from its files.
-    """
-    if schema_ddl is None:
-        if not staging_exists(spark, table_root):
-            return spark.createDataFrame([], _schema(SCHEMAS["price_history"]))
-        try:
-            return spark.read.parquet(_data(table_root)).drop(EVENT_MONTH)
-        except AnalysisException as error:
-            # A table that was written without rows has no files to take columns from.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return spark.createDataFrame([], _schema(SCHEMAS["price_history"]))
-    df = _read_or_empty(spark, _data(table_root), _schema(schema_ddl + f", {EVENT_MONTH} date"))
-    return df.drop(EVENT_MONTH)
+def read_staging(spark: SparkSession, table_root: str, schema_ddl: str = SCHEMAS["price_history"]) -> DataFrame:
+    """The staging table without its partition column; no rows of ``schema_ddl`` if there is none yet."""
+    if not staging_exists(spark, table_root):
+        return spark.createDataFrame([], _schema(schema_ddl))
+    return read_with_month(spark, table_root).drop(EVENT_MONTH)
 
 
 def staging_exists(spark: SparkSession, table_root: str) -> bool:
-    return path_exists(spark, _data(table_root))
+    return stored_tables.table_exists(spark, table_root)
 
 
 def replace_table(df: DataFrame, table_root: str) -> None:
     """Rewrite the staging table in full."""
-    _with_event_month(df).write.mode("overwrite").partitionBy(EVENT_MONTH).parquet(_data(table_root))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _mark(spark: SparkSession, table_root: str, run_id: str, event: str) -> None:
-    """Record an event of a run as an empty marker file in the commit log."""
-    fs, p = _fs(spark, f"{_log(table_root)}/{run_id}.{event}")
-    fs.create(p, True).close()
-
-
-def unfinished_runs(spark: SparkSession, table_root: str) -> list[str]:
-    """Runs that recorded ``start`` but neither ``commit`` nor ``recovered``."""
-    fs, p = _fs(spark, _log(table_root))
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    events: dict[str, set[str]] = {}
-    for name in names:
-        run_id, _, event = name.rpartition(".")
-        events.setdefault(run_id, set()).add(event)
-    return sorted(r for r, ev in events.items() if "start" in ev and not ev & {"commit", "recovered"})
+    stored_tables.replace_rows(_with_event_month(df), table_root, EVENT_MONTH)
 
 
 def _same_columns(a: StructType, b: StructType) -> bool:
@@ -278,27 +228,11 @@ def sync_schema(existing: DataFrame, target: StructType) -> DataFrame:
     return existing.select(*cols)
 
 
-def recover_if_needed(spark: SparkSession, table_root: str, rebuild: Callable[[], DataFrame] | None) -> list[str]:
-    """Rebuild the table when an earlier write stopped between ``start`` and ``commit``."""
-    pending = unfinished_runs(spark, table_root)
-    if not pending:
-        return []
-    if rebuild is None:
-        raise RuntimeError(f"table at {table_root} was left half-written by {pending}; a rebuild is needed")
-    replace_staged(spark, table_root, rebuild())
-    for run_id in pending:
-        _mark(spark, table_root, run_id, "recovered")
-    return pending
-
-
 def upsert_staging(
     spark: SparkSession,
     table_root: str,
     updates: DataFrame,
     keys: list[str],
-    rebuild: Callable[[], DataFrame] | None = None,
-    check_recovery: bool = True,
-    same_schema: bool = False,
     null_safe: bool = False,
     persist: bool = True,
 ) -> dict:
@@ -306,71 +240,48 @@ def upsert_staging(
 
     Matched keys are replaced whole, new keys inserted, nothing deleted.  The
     first run creates the table.  When the updates' columns differ from the
-    table's, the table is rewritten once with the new columns.  When an
-    earlier run stopped mid-write, ``rebuild()`` recreates the table first.
-    ``same_schema`` tells that the table exists with the updates' columns,
-    which saves listing its files (useful when merging in many rounds);
-    ``persist=False`` suits updates that are already a small stored table.
-
-    The merge is one write: the touched months are found from the updates by
-    dynamic partition pruning, merged with an anti join on the keys, and
-    swapped in by dynamic partition overwrite.  Returns a small summary.
+    table's, the table is rewritten once with the new columns.  A replacement
+    that an earlier run left open is completed first.  ``persist=False``
+    suits updates that are already a small stored table.
+
+    The touched months are found from the updates by dynamic partition
+    pruning and merged with an anti join on the keys.  Returns a small summary.
     """
-    from marketlake.operators.staging import merge_updates
-
-    summary = {"recovered": [], "schema_synced": False, "created": False}
-    if check_recovery:
-        summary["recovered"] = recover_if_needed(spark, table_root, rebuild)
-
-    run_id = uuid.uuid4().hex
-    if not same_schema:
-        if not staging_exists(spark, table_root):
-            _mark(spark, table_root, run_id, "start")
-            replace_table(updates, table_root)
-            _mark(spark, table_root, run_id, "commit")
-            summary["created"] = True
-            return summary
-        current = read_staging(spark, table_root)
-        if not _same_columns(current.schema, updates.schema):
-            replace_staged(spark, table_root, sync_schema(current, updates.schema))
-            summary["schema_synced"] = True
+    summary = {"recovered": stored_tables.finish_open_swaps(spark, table_root), "schema_synced": False, "created": False}
+    if not staging_exists(spark, table_root):
+        replace_table(updates, table_root)
+        return summary | {"created": True}
+    current = read_staging(spark, table_root)
+    if not _same_columns(current.schema, updates.schema):
+        replace_table(sync_schema(current, updates.schema), table_root)
+        summary["schema_synced"] = True
 
     cols = list(updates.columns)
     upd = _with_event_month(updates)
     if persist:
         upd = upd.persist()
     try:
-        target = _read_or_empty(spark, _data(table_root), _schema(ddl_of(updates.schema) + f", {EVENT_MONTH} date"))
-        touched = target.join(upd.select(EVENT_MONTH).distinct(), EVENT_MONTH, "left_semi")
+        months = upd.select(EVENT_MONTH).distinct()
+        touched = read_with_month(spark, table_root).join(months, EVENT_MONTH, "left_semi")
         merged = merge_updates(touched.select(*cols), upd.select(*cols), keys, null_safe=null_safe)
-        _mark(spark, table_root, run_id, "start")
-        (
-            _with_event_month(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EVENT_MONTH)
-            .parquet(_data(table_root))
-        )
-        _mark(spark, table_root, run_id, "commit")
+        stored_tables.replace_rows(_with_event_month(merged), table_root, EVENT_MONTH, whole=False)
     finally:
         if persist:
             upd.unpersist()
     return summary
 
 
-def replace_staged(spark: SparkSession, table_root: str, df: DataFrame) -> None:
-    """Replace the whole table from ``df``, written to a pending folder first.
+# ---------------------------------------------------------------- MART
 
-    The pending copy cuts the lineage, so the table can be rebuilt from
-    itself (a schema change) and a failed swap can be retried from it.
-    """
-    run_id = uuid.uuid4().hex
-    staged = f"{table_root}/_pending/{run_id}"
-    _with_event_month(df).write.mode("overwrite").partitionBy(EVENT_MONTH).parquet(staged)
-    _mark(spark, table_root, run_id, "start")
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy(EVENT_MONTH).parquet(_data(table_root))
-    _mark(spark, table_root, run_id, "commit")
+
+def replace_mart(mart: DataFrame, root: str) -> DataFrame:
+    """Replace the daily table of the lake in full and read it back."""
+    spark = mart.sparkSession
+    stored_tables.finish_open_swaps(spark, mart_path(root))
+    stored_tables.replace_rows(mart, mart_path(root))
+    return read_mart(spark, root)
 
 
-def staging_columns() -> list[str]:
-    return list(STAGING_COLUMNS)
+def read_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily table."""
+    return stored_tables.read_table(spark, mart_path(root))

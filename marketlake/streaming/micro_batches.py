@@ -4,12 +4,14 @@ Every handler is idempotent: re-running a micro-batch after a failure (as
 Structured Streaming does on restart) leaves the tables as one run would.
 Merges keep the best version by a total order, so arrival order and batch
 sizes do not change the final tables, and RAW appends write a partition per
-micro-batch id, so a replayed batch overwrites its own rows.
+micro-batch id, so a replayed batch overwrites its own rows.  A table whose
+replacement was cut off is completed before the batch reads it.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +19,18 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import epoch_ms_to_timestamp
 from marketlake.functions.json import is_number, is_single_json, variant_array
 from marketlake.operators import ingest, marts, staging
-from marketlake.plans import storage
-from marketlake.sources.tables import RAW_COLUMNS, STAGING_COLUMNS
+from marketlake.plans import storage, stored_tables
+from marketlake.sources.tables import MART_COLUMNS, RAW_COLUMNS, SCHEMAS, STAGING_COLUMNS
 
 KEYS = staging.STAGING_KEYS
 WINNER_COLUMNS = STAGING_COLUMNS + ["file_name"]
-BUCKETS = 64
 BATCH = "batch_id"
+COIN_FOLDER = "coin_folder"
 
 
-def bucket_of(col: str, buckets: int = BUCKETS):
-    """Stable hash bucket of a key column, used to rewrite only touched groups."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def coin_folder(coin_id: str = "coin_id"):
+    """Partition value of a coin: safe in a path whatever the coin is called."""
+    return F.hex(F.xxhash64(coin_id))
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -52,34 +54,39 @@ def read_batch_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 # ---------------------------------------------------------------- staging winners
 
 
-def max_merge(spark: SparkSession, table_root: str, candidates: DataFrame) -> DataFrame:
-    """Merge candidate rows into a keyed table, keeping the best version per key.
+def touched_rows(winners: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored rows whose key is among the candidates, read from the candidates' months only."""
+    keys = candidates.select(storage.EVENT_MONTH, *KEYS).distinct().alias("k")
+    stored = winners.alias("s")
+    same_key = F.col(f"s.{storage.EVENT_MONTH}") == F.col(f"k.{storage.EVENT_MONTH}")
+    for key in KEYS:
+        same_key = same_key & F.col(f"s.{key}").eqNullSafe(F.col(f"k.{key}"))
+    return stored.join(keys, same_key, "left_semi").select(*WINNER_COLUMNS)
 
-    The best version is the newest ingestion, then the greatest file name,
-    price, cap and volume (NULL lowest); a NULL instant is one key value.
-    Returns the merged rows of the touched keys (persisted).
+
+@contextmanager
+def merged_winners(spark: SparkSession, raw_batch: DataFrame, lake: str) -> Iterator[DataFrame]:
+    """Stage a micro-batch of RAW rows, merge it into the lake's winners and give the merged rows.
+
+    The best version of a key is the newest ingestion, then the greatest file
+    name, price, cap and volume (NULL lowest); a NULL instant is one key
+    value.  The merged rows are stored while the block runs, so the steps
+    after the merge neither parse the batch again nor read the changed table.
     """
-    cands = staging.latest_version(candidates.select(*WINNER_COLUMNS))
-    exists = storage.staging_exists(spark, table_root)
-    if exists:
-        current = storage.read_staging(spark, table_root, storage.ddl_of(cands.select(*WINNER_COLUMNS).schema))
-        keys = cands.select(*[F.col(k).alias(f"_c_{k}") for k in KEYS]).distinct()
-        cond = [current[k].eqNullSafe(keys[f"_c_{k}"]) for k in KEYS]
-        touched = current.join(keys, cond, "left_semi").select(*WINNER_COLUMNS)
-        best = staging.latest_version(touched.unionByName(cands.select(*WINNER_COLUMNS)))
-    else:
-        best = cands
-    best = best.select(*WINNER_COLUMNS).persist()
-    storage.upsert_staging(spark, table_root, best, KEYS, check_recovery=False, same_schema=exists, null_safe=True)
-    return best
-
-
-def raw_batch_to_winners(spark: SparkSession, raw_batch: DataFrame, lake: str) -> DataFrame:
-    """Stage a micro-batch of RAW rows and merge it into the lake's staging winners."""
-    cands = staging.align_series(raw_batch.select(*RAW_COLUMNS)).withColumn(
+    table = winners_root(lake)
+    stored_tables.finish_open_swaps(spark, table)
+    candidates = staging.align_series(raw_batch.select(*RAW_COLUMNS)).withColumn(
         "date_time", epoch_ms_to_timestamp("raw_time_stamp")
     )
-    return max_merge(spark, winners_root(lake), cands.select(*WINNER_COLUMNS))
+    best = staging.latest_version(candidates.select(*WINNER_COLUMNS)).select(*WINNER_COLUMNS)
+    with stored_tables.written(best.withColumn(storage.EVENT_MONTH, storage.event_month_column()), f"{lake}/_batches") as new:
+        merged = new.select(*WINNER_COLUMNS)
+        if storage.staging_exists(spark, table):
+            known = touched_rows(storage.read_with_month(spark, table), new)
+            merged = staging.latest_version(known.unionByName(merged)).select(*WINNER_COLUMNS)
+        with stored_tables.written(merged, f"{lake}/_batches") as rows:
+            storage.upsert_staging(spark, table, rows, KEYS, null_safe=True, persist=False)
+            yield rows
 
 
 def winners_root(lake: str) -> str:
@@ -87,12 +94,7 @@ def winners_root(lake: str) -> str:
 
 
 def read_winners(spark: SparkSession, lake: str) -> DataFrame:
-    ddl = storage.ddl_of(
-        spark.createDataFrame([], "coin_id string, date_time timestamp_ntz, price double, market_cap double, "
-                                  "total_volume double, ingestion_timestamp timestamp_ntz, raw_time_stamp bigint, "
-                                  "file_name string").schema
-    )
-    return storage.read_staging(spark, winners_root(lake), ddl)
+    return storage.read_staging(spark, winners_root(lake), f"{SCHEMAS['price_history']}, file_name string")
 
 
 # ---------------------------------------------------------------- latest price per coin
@@ -110,7 +112,7 @@ def _latest_per_coin(rows: DataFrame) -> DataFrame:
     return best.select("coin_id", *[F.col(f"w.{c}").alias(c) for c in LATEST_COLUMNS[1:]])
 
 
-def update_latest(spark: SparkSession, lake: str, merged: DataFrame, batch_id: int) -> None:
+def update_latest(spark: SparkSession, lake: str, merged: DataFrame) -> None:
     """Advance the per-coin latest priced point with a batch's merged rows.
 
     The state is one row per coin.  A new instant later than the kept one
@@ -118,6 +120,7 @@ def update_latest(spark: SparkSession, lake: str, merged: DataFrame, batch_id: i
     price does the coin fall back to a scan of its staged rows.
     """
     path = f"{lake}/latest_price"
+    stored_tables.finish_open_swaps(spark, path)
     state = read_latest(spark, lake)
     priced = merged.where(F.col("price").isNotNull() & F.col("raw_time_stamp").isNotNull())
     lost = (
@@ -137,83 +140,59 @@ def update_latest(spark: SparkSession, lake: str, merged: DataFrame, batch_id: i
     rows = kept.select(*LATEST_COLUMNS).unionByName(priced.select(*LATEST_COLUMNS)).unionByName(
         fallback.select(*LATEST_COLUMNS)
     )
-    write_batch_partition(_latest_per_coin(rows), path, batch_id)
+    stored_tables.replace_rows(_latest_per_coin(rows), path)
 
 
 def read_latest(spark: SparkSession, lake: str) -> DataFrame:
-    """The newest snapshot of the per-coin latest prices."""
+    """The latest priced point of every coin so far."""
     path = f"{lake}/latest_price"
-    if not storage.path_exists(spark, path):
+    if not stored_tables.table_exists(spark, path):
         return spark.createDataFrame([], LATEST_DDL)
-    snaps = spark.read.schema(f"{LATEST_DDL}, {BATCH} long").parquet(path)
-    newest = snaps.agg(F.max(BATCH)).scalar()
-    return snaps.where(F.col(BATCH) == newest).drop(BATCH)
+    return stored_tables.read_table(spark, path)
 
 
 # ---------------------------------------------------------------- daily table
 
 
-MART_DDL = (
-    "coin_id string, date_time timestamp_ntz, price double, market_cap double, total_volume double, "
-    "moving_avg_price_7d double, ingestion_timestamp timestamp_ntz"
-)
+DAILY_COLUMNS = ["coin_id", "date_time", "price", "market_cap", "total_volume", "ingestion_timestamp"]
 
 
 def update_daily(spark: SparkSession, lake: str, merged: DataFrame) -> None:
     """Recompute the daily rows touched by a batch and the moving averages of their coins.
 
     Only the (coin, day) pairs the batch touched are re-picked from the
-    staged rows of their months, and only the hash buckets of touched coins
-    are rewritten.
+    staged rows of their months, and only the folders of touched coins are
+    rewritten.
     """
     path = f"{lake}/daily_market"
+    stored_tables.finish_open_swaps(spark, path)
     day = F.col("date_time").cast("date")
     touched = merged.select(
         storage.event_month_column().alias(storage.EVENT_MONTH), "coin_id", day.alias("_day")
     ).distinct()
-    winners = storage.read_with_month(spark, winners_root(lake), read_winners(spark, lake).schema)
+    winners = storage.read_with_month(spark, winners_root(lake))
     cond = [
         winners[storage.EVENT_MONTH] == touched[storage.EVENT_MONTH],
         winners["coin_id"].eqNullSafe(touched["coin_id"]),
         winners["date_time"].cast("date").eqNullSafe(touched["_day"]),
     ]
     points = winners.join(touched, cond, "left_semi")
-    new_days = marts.daily_first_snapshot(points).withColumnRenamed("daily_date", "date_time")
-    buckets = touched.select(bucket_of("coin_id").alias("bucket")).distinct()
-    if storage.path_exists(spark, path):
-        current = spark.read.schema(f"{MART_DDL}, bucket int").parquet(path)
-        current = current.join(buckets, "bucket", "left_semi").drop("bucket")
-        replaced = new_days.select("coin_id", "date_time")
-        cond2 = [current["coin_id"].eqNullSafe(replaced["coin_id"]), current["date_time"].eqNullSafe(replaced["date_time"])]
-        kept = current.join(replaced, cond2, "left_anti")
-        daily = kept.select("coin_id", "date_time", "price", "market_cap", "total_volume", "ingestion_timestamp").unionByName(
-            new_days.select("coin_id", "date_time", "price", "market_cap", "total_volume", "ingestion_timestamp")
-        )
-    else:
-        daily = new_days.select("coin_id", "date_time", "price", "market_cap", "total_volume", "ingestion_timestamp")
-    out = marts.with_moving_average(daily).withColumn("bucket", bucket_of("coin_id"))
-    staged = f"{lake}/_pending/daily/{uuid_hex()}"
-    out.write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def uuid_hex() -> str:
-    return uuid.uuid4().hex
+    daily = marts.daily_first_snapshot(points).withColumnRenamed("daily_date", "date_time").select(*DAILY_COLUMNS)
+    if stored_tables.table_exists(spark, path):
+        coins = touched.select(coin_folder().alias(COIN_FOLDER)).distinct()
+        current = stored_tables.read_table(spark, path).join(coins, COIN_FOLDER, "left_semi")
+        replaced = daily.select("coin_id", "date_time")
+        same_day = [current[c].eqNullSafe(replaced[c]) for c in ("coin_id", "date_time")]
+        daily = current.join(replaced, same_day, "left_anti").select(*DAILY_COLUMNS).unionByName(daily)
+    rows = marts.with_moving_average(daily).withColumn(COIN_FOLDER, coin_folder())
+    stored_tables.replace_rows(rows, path, COIN_FOLDER, whole=False)
 
 
 def read_daily(spark: SparkSession, lake: str) -> DataFrame:
     path = f"{lake}/daily_market"
-    if not storage.path_exists(spark, path):
-        return spark.createDataFrame([], MART_DDL).drop("ingestion_timestamp")
-    return spark.read.schema(f"{MART_DDL}, bucket int").parquet(path).select(
-        "coin_id", "date_time", "price", "market_cap", "total_volume", "moving_avg_price_7d"
-    )
+    if not stored_tables.table_exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS["daily_market"])
+    return stored_tables.read_table(spark, path).select(*MART_COLUMNS)
 
 
 # ---------------------------------------------------------------- landing files
@@ -245,20 +224,18 @@ def screen_landing(files: DataFrame) -> DataFrame:
     series holds a value that is neither a number, a numeric string nor null
     (an element that is not a ``[t, v]`` pair counts as such a value).
     """
-    docs = ingest.split_documents(files)
-    bad_docs = docs.where(_has_bad_values(F.col("doc"))).select("file_name").distinct().withColumn("_bad", F.lit(True))
-    valid = is_single_json("content")
-    marked = files.join(bad_docs, "file_name", "left")
-    reason = F.when(~valid, F.lit("not_json")).when(F.col("_bad"), F.lit("bad_value"))
-    return marked.withColumn("reason", reason).drop("_bad")
+    reason = F.when(~is_single_json("content"), F.lit("not_json")).when(
+        F.exists(ingest.file_documents(), _has_bad_values), F.lit("bad_value")
+    )
+    return files.withColumn("reason", reason)
 
 
-def landing_to_raw(files: DataFrame, stamp_col: str = "modified_at") -> DataFrame:
+def landing_to_raw(files: DataFrame) -> DataFrame:
     """RAW rows of accepted files, stamped with the file's modification time."""
-    docs = ingest.split_documents(files)
-    stamps = files.select("file_name", F.col(stamp_col).alias("ingestion_timestamp"))
-    return docs.join(stamps, "file_name").select(
-        ingest.document_text(F.col("doc")).alias("raw_data"), "file_name", "ingestion_timestamp"
+    return ingest.split_documents(files, "modified_at").select(
+        ingest.document_text(F.col("doc")).alias("raw_data"),
+        "file_name",
+        F.col("modified_at").alias("ingestion_timestamp"),
     )
 
 
@@ -266,56 +243,33 @@ def landing_to_raw(files: DataFrame, stamp_col: str = "modified_at") -> DataFram
 
 
 WINNER_DDL = "file_name string, response_id bigint, fetched_at timestamp_ntz"
+FETCH_DATE = "fetch_date"
 
 
 def update_landing(spark: SparkSession, lake: str, responses: DataFrame) -> None:
     """Land a batch of responses: a key's file is replaced only by a later fetch.
 
-    The per-key winners (fetch time, then response id) are kept in a table
-    bucketed by key; only touched buckets and touched keys' files are written.
+    The winner of each key (fetch time, then response id) is kept in a table
+    partitioned by fetch date.  A key names its date, so only the batch's
+    dates are read and rewritten, and only the files of changed keys.
     """
     path = f"{lake}/landing_winners"
-    batch = ingest.landing_winners(responses)
-    buckets = batch.select(bucket_of("file_name").alias("bucket")).distinct()
-    if storage.path_exists(spark, path):
-        current = spark.read.schema(f"{WINNER_DDL}, bucket int").parquet(path).join(buckets, "bucket", "left_semi")
-        cur = current.select("file_name", "response_id", "fetched_at", F.lit(None).cast("string").alias("content"))
-    else:
-        cur = spark.createDataFrame([], f"{WINNER_DDL}, content string")
-    both = cur.unionByName(batch.select("file_name", "response_id", "fetched_at", "content"))
-    best = both.groupBy("file_name").agg(F.max(F.struct("fetched_at", "response_id", "content")).alias("w")).select(
-        "file_name",
-        F.col("w.response_id").alias("response_id"),
-        F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.content").alias("content"),
-    ).persist()
-    try:
-        changed = best.where(F.col("content").isNotNull())
-        storage.write_landing(changed, storage.landing_path(lake))
-        staged = f"{lake}/_pending/landing/{uuid_hex()}"
-        kept = (
-            best.select("file_name", "response_id", "fetched_at")
-            .withColumn("bucket", bucket_of("file_name"))
-        )
-        if storage.path_exists(spark, path):
-            rest = spark.read.schema(f"{WINNER_DDL}, bucket int").parquet(path).join(buckets, "bucket", "left_semi")
-            kept = rest.join(best.select("file_name"), "file_name", "left_anti").unionByName(kept)
-        kept.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-    finally:
-        best.unpersist()
+    stored_tables.finish_open_swaps(spark, path)
+    fetch_date = F.col("fetched_at").cast("date")
+    rows = ingest.landing_winners(responses).withColumn(FETCH_DATE, fetch_date)
+    if stored_tables.table_exists(spark, path):
+        known = stored_tables.read_table(spark, path).join(rows.select(FETCH_DATE).distinct(), FETCH_DATE, "left_semi")
+        rows = rows.unionByName(known.withColumn("content", F.lit(None).cast("string")))
+    winner = F.max(F.struct("fetched_at", "response_id", "content")).alias("w")
+    best = rows.groupBy(FETCH_DATE, "file_name").agg(winner).select(FETCH_DATE, "file_name", "w.*")
+    with stored_tables.written(best, f"{lake}/_batches") as winners:
+        storage.write_landing(winners.where(F.col("content").isNotNull()), storage.landing_path(lake))
+        stored_tables.replace_rows(winners.drop("content"), path, FETCH_DATE, whole=False)
 
 
 def read_landed(spark: SparkSession, lake: str) -> DataFrame:
     path = f"{lake}/landing_winners"
-    if not storage.path_exists(spark, path):
+    if not stored_tables.table_exists(spark, path):
         return spark.createDataFrame([], f"{WINNER_DDL}, content string")
-    winners = spark.read.schema(f"{WINNER_DDL}, bucket int").parquet(path).drop("bucket")
     files = storage.read_landing(spark, storage.landing_path(lake)).select("file_name", "content")
-    return winners.join(files, "file_name")
+    return stored_tables.read_table(spark, path).drop(FETCH_DATE).join(files, "file_name")

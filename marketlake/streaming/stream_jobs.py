@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import ingest, staging
-from marketlake.plans import storage
+from marketlake.plans import storage, stored_tables
 from marketlake.session import new_run_folder
 from marketlake.sources import tables
 from marketlake.streaming import micro_batches as mb
@@ -27,6 +27,18 @@ from marketlake.streaming import micro_batches as mb
 QUARANTINE_DDL = "file_name string, problem string, modified_at timestamp_ntz, size_bytes bigint, content string"
 
 
+# Input of one micro-batch (64 GiB) when no number of files is given, so that a
+# backlog arrives in portions.  A portion holds at least one file.
+MAX_BYTES_PER_TRIGGER = 64 * 2**30
+
+
+def _file_stream(spark: SparkSession, name: str, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
+
+
 def read_table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -36,9 +48,7 @@ def read_table_stream(
     single file streams that file from its folder.
     """
     path = tables.table_path(root, name)
-    reader = spark.readStream.schema(tables.SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _file_stream(spark, name, max_files_per_trigger)
     if storage.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -48,10 +58,7 @@ def read_folder_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A folder of Parquet files with a table's schema, read as a stream."""
-    reader = spark.readStream.schema(tables.SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return _file_stream(spark, name, max_files_per_trigger).parquet(folder)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -74,14 +81,11 @@ def raw_to_staging(spark: SparkSession, raw_stream: DataFrame, lake: str, latest
     """Maintain staging (and optionally latest prices and the daily table) from a RAW stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = mb.raw_batch_to_winners(spark, batch, lake)
-        try:
+        with mb.merged_winners(spark, batch, lake) as merged:
             if latest:
-                mb.update_latest(spark, lake, merged, batch_id)
+                mb.update_latest(spark, lake, merged)
             if daily:
                 mb.update_daily(spark, lake, merged)
-        finally:
-            merged.unpersist()
 
     run_available(raw_stream, handle, f"{lake}/_checkpoints/raw_to_staging")
 
@@ -114,17 +118,13 @@ def quarantine_landing(spark: SparkSession, landing_stream: DataFrame, lake: str
     """Screen arriving landing files; quarantine bad ones, load good ones into RAW."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = ingest.validate_landing_files(batch).join(batch, "file_name")
-        checked = checked.persist()
-        try:
+        with stored_tables.written(ingest.with_problem(batch), f"{lake}/_batches") as checked:
             bad = checked.where(F.col("problem") != "ok").select(
                 "file_name", "problem", "modified_at", "size_bytes", "content"
             )
             mb.write_batch_partition(bad, f"{lake}/quarantine", batch_id)
-            good = checked.where(F.col("problem") == "ok").select("file_name", "content", "modified_at", "size_bytes")
+            good = checked.where(F.col("problem") == "ok")
             mb.write_batch_partition(mb.landing_to_raw(good), storage.raw_path(lake), batch_id)
-        finally:
-            checked.unpersist()
 
     run_available(landing_stream, handle, f"{lake}/_checkpoints/quarantine")
 
@@ -150,31 +150,18 @@ def landing_to_staging(spark: SparkSession, landing_stream: DataFrame, history:
         storage.replace_table(history.select(*tables.STAGING_COLUMNS), staging_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        screened = mb.screen_landing(batch).persist()
-        try:
+        with stored_tables.written(mb.screen_landing(batch), f"{lake}/_batches") as screened:
             bad = screened.where(F.col("reason").isNotNull()).select(
                 "file_name", F.col("reason").alias("problem"), "modified_at", "size_bytes", "content"
             )
             mb.write_batch_partition(bad, f"{lake}/quarantine", batch_id)
-            good = screened.where(F.col("reason").isNull())
-            raw_rows = mb.landing_to_raw(good)
+            raw_rows = mb.landing_to_raw(screened.where(F.col("reason").isNull()))
             mb.write_batch_partition(raw_rows, storage.raw_path(lake), batch_id)
-            raw_batch = spark.read.parquet(storage.raw_path(lake)).where(F.col(mb.BATCH) == batch_id)
-            merged = mb.raw_batch_to_winners(spark, raw_batch, lake)
-            try:
+            with mb.merged_winners(spark, raw_rows, lake) as merged:
+                updates = merged.select(*tables.STAGING_COLUMNS)
                 storage.upsert_staging(
-                    spark,
-                    staging_table,
-                    merged.select(*tables.STAGING_COLUMNS),
-                    staging.STAGING_KEYS,
-                    check_recovery=False,
-                    same_schema=True,
-                    null_safe=True,
+                    spark, staging_table, updates, staging.STAGING_KEYS, null_safe=True, persist=False
                 )
-            finally:
-                merged.unpersist()
-        finally:
-            screened.unpersist()
 
     run_available(landing_stream, handle, f"{lake}/_checkpoints/landing_to_staging")
 

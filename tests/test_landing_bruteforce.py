@@ -135,8 +135,7 @@ def test_split_outer_arrays(landing):
 def test_raw_rows_of_a_load(spark, landing):
     df, rows = landing
     run = dt.datetime(2026, 7, 1, 1)
-    no_log = spark.createDataFrame([], tables.SCHEMAS["load_log"])
-    got_rows = [(r["file_name"], None if r["raw_data"] is None else json.loads(r["raw_data"])) for r in ingest.raw_rows_for_load(df, no_log, run).collect()]
+    got_rows = [(r["file_name"], None if r["raw_data"] is None else json.loads(r["raw_data"])) for r in ingest.raw_rows_for_load(df, run).collect()]
     want_rows = []
     for r in rows:
         ok, v = parse(r["content"])
@@ -148,7 +147,7 @@ def test_raw_rows_of_a_load(spark, landing):
     for item in got_rows:
         assert item in unmatched
         unmatched.remove(item)
-    hashes = {r["file_name"]: r["content_sha256"] for r in ingest.load_report(df, no_log).collect()}
+    hashes = {r["file_name"]: r["content_sha256"] for r in ingest.load_report(df).collect()}
     assert hashes == {r["file_name"]: hashlib.sha256(r["content"].encode("utf-8")).hexdigest() for r in rows}
 
 

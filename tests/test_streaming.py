@@ -60,10 +60,9 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     newer, older, middle, other = _docs()
     lake = str(tmp_path / "lake")
     batch = spark.createDataFrame([newer, older], RAW_DDL)
-    first = mb.raw_batch_to_winners(spark, batch, lake)
-    first.unpersist()
-    again = mb.raw_batch_to_winners(spark, batch, lake)
-    again.unpersist()
+    for _ in range(2):
+        with mb.merged_winners(spark, batch, lake):
+            pass
     cols = tables.STAGING_COLUMNS
     assert _sorted(mb.read_winners(spark, lake).select(*cols), cols) == _sorted(staging.stage_prices(batch), cols)
 
@@ -146,3 +145,71 @@ def test_landing_stream_equals_batch_on_dirty_tables(spark, odd):
     got = stream_jobs.stream_landing_to_staging(spark, odd)
     cols = tables.STAGING_COLUMNS
     assert _sorted(got, cols) == _sorted(expected, cols)
+
+
+def test_stop_in_the_middle_of_a_swap_loses_no_month(spark, tmp_path):
+    import json
+    import shutil
+
+    from marketlake.plans import stored_tables
+
+    newer, older, middle, other = _docs()
+    lake = str(tmp_path / "lake")
+    batch = spark.createDataFrame([newer, older], RAW_DDL)
+    with mb.merged_winners(spark, batch, lake):
+        pass
+    table = mb.winners_root(lake)
+    # Made up for the test: a replacement whose rows are complete while the old month is already gone.
+    rows = stored_tables.read_table(spark, table)
+    rows.write.partitionBy(storage.EVENT_MONTH).parquet(f"{table}/_pending/stopped")
+    plan = {"schema": rows.schema.jsonValue(), "partition": storage.EVENT_MONTH, "whole": False}
+    (tmp_path / "lake/staging_winners/_log/stopped.start").write_text(json.dumps(plan))
+    shutil.rmtree(f"{table}/data/event_month=2024-01-01")
+
+    with mb.merged_winners(spark, spark.createDataFrame([middle, other], RAW_DDL), lake):
+        pass
+    everything = staging.stage_prices(spark.createDataFrame([newer, older, middle, other], RAW_DDL))
+    cols = tables.STAGING_COLUMNS
+    assert _sorted(mb.read_winners(spark, lake).select(*cols), cols) == _sorted(everything, cols)
+
+
+def test_first_batch_of_only_bad_files_and_an_interrupted_first_copy(spark, tmp_path):
+    bad = [("raw_data/a/2024-01-11.json", "{", dt.datetime(2024, 1, 11, 1), 1)]
+    good = [("raw_data/a/2024-01-12.json", '{"prices": [[1704153600000, 5]]}', dt.datetime(2024, 1, 12, 1), 10)]
+    src, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
+    spark.createDataFrame(bad, tables.SCHEMAS["landing_files"]).coalesce(1).write.parquet(f"{src}/p1")
+    history = spark.createDataFrame(
+        [("c", dt.datetime(2024, 1, 1), 7.0, None, None, dt.datetime(2024, 2, 1), 1704067200000)],
+        tables.SCHEMAS["price_history"],
+    )
+    # An earlier copy of the history stopped before any file was complete.
+    (tmp_path / "lake/price_history/data").mkdir(parents=True)
+    stream = lambda: stream_jobs.read_folder_stream(spark, f"{src}/*", "landing_files")
+    stream_jobs.landing_to_staging(spark, stream(), history, lake)
+    spark.createDataFrame(good, tables.SCHEMAS["landing_files"]).coalesce(1).write.parquet(f"{src}/p2")
+    stream_jobs.landing_to_staging(spark, stream(), history, lake)
+    out = storage.read_staging(spark, storage.staging_root(lake))
+    assert sorted((r["coin_id"], r["price"]) for r in out.collect()) == [("a", 5.0), ("c", 7.0)]
+
+
+def test_quarantined_files_by_value(spark, tmp_path):
+    files = [
+        ("raw_data/a/2024-01-10.json", '{"prices": [[1704067200000, 5]]}', dt.datetime(2024, 1, 10, 1), 10),
+        ("raw_data/a/2024-01-11.json", '{"prices": [[1704067200000, "NaN"]]}', dt.datetime(2024, 1, 11, 1), 10),
+        ("raw_data/b/2024-01-11.json", "null", dt.datetime(2024, 1, 11, 1), 4),
+    ]
+    root = str(tmp_path / "tables")
+    spark.createDataFrame(files, tables.SCHEMAS["landing_files"]).write.parquet(f"{root}/landing_files.parquet")
+    got = sorted((r["file_name"], r["problem"]) for r in stream_jobs.stream_quarantine_files(spark, root).collect())
+    assert got == [("raw_data/a/2024-01-11.json", "bad_pair"), ("raw_data/b/2024-01-11.json", "no_document")]
+
+
+def test_touched_rows_are_read_from_their_months_only(spark, tmp_path):
+    newer, older, middle, other = _docs()
+    lake = str(tmp_path / "lake")
+    with mb.merged_winners(spark, spark.createDataFrame([newer, older], RAW_DDL), lake):
+        pass
+    winners = storage.read_with_month(spark, mb.winners_root(lake))
+    new = spark.read.parquet(f"{mb.winners_root(lake)}/data").where("price > 20")
+    plan = mb.touched_rows(winners, new)._jdf.queryExecution().toString()
+    assert "dynamicpruning" in plan.lower()
