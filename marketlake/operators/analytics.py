@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import day_start, days_between, month_start, safe_ratio, time_before_epoch, week_start
+from marketlake.operators.marts import MOVING_AVERAGE_ROWS
 
 HOT_COIN = "quellarion"
 
@@ -152,13 +153,9 @@ EMA_SCHEMA = "coin_id string, date_time timestamp_ntz, ema_12 double"
 def _ema_of_sorted(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date_time", na_position="first", kind="stable")
-        out = []
-        ema = None
-        for price in pdf["price"].tolist():
-            if price is not None and not pd.isna(price):
-                ema = price if ema is None else alpha * price + (1.0 - alpha) * ema
-            out.append(ema)
-        return pd.DataFrame({"coin_id": pdf["coin_id"], "date_time": pdf["date_time"], "ema_12": out})
+        # A missing price repeats the last average; before the first price there is none (NULL).
+        average = pdf["price"].astype("float64").ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
+        return pdf[["coin_id", "date_time"]].assign(ema_12=average)
 
     return run
 
@@ -303,3 +300,54 @@ def price_jumps(returns: DataFrame, up: float = 1.0, down: float = -0.5) -> Data
     return returns.where((F.col("daily_return") > up) | (F.col("daily_return") < down)).select(
         "coin_id", "date_time", "prev_price", "price", "daily_return"
     )
+
+
+def market_index(mart: DataFrame, base: float = 100.0) -> DataFrame:
+    """A cap-weighted market index per day, ``base`` on the first day.
+
+    A coin's return since its previous daily row counts with the market cap
+    of that row, if the cap is above 0.  A day without such returns keeps the
+    level.  The running product goes over one row per calendar day.
+    """
+    w = _time_order()
+    moves = mart.select(
+        "date_time",
+        (safe_ratio(F.col("price"), F.lag("price").over(w)) - F.lit(1.0)).alias("r"),
+        F.lag("market_cap").over(w).alias("cap"),
+    ).where(F.col("date_time").isNotNull())
+    counts = F.col("r").isNotNull() & (F.col("cap") > 0)
+    days = moves.groupBy("date_time").agg(
+        F.count_if(counts).alias("used"),
+        F.sum(F.when(counts, F.col("r") * F.col("cap"))).alias("weighted"),
+        F.sum(F.when(counts, F.col("cap"))).alias("caps"),
+    )
+    in_time = Window.orderBy("date_time")
+    later = F.row_number().over(in_time) > 1
+    index = days.select(
+        "date_time",
+        F.when(later, F.col("used")).otherwise(F.lit(0)).cast("bigint").alias("coins_used"),
+        F.when(later, F.col("weighted") / F.col("caps")).alias("index_return"),
+    )
+    growth = F.product(F.lit(1.0) + F.coalesce("index_return", F.lit(0.0)))
+    running = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return index.withColumn("index_level", F.lit(base) * growth.over(running))
+
+
+def price_outliers(mart: DataFrame, k: float = 2.0, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+    """Daily prices more than ``k`` rolling standard deviations from their moving average.
+
+    Deviation and average span the same rows.  Windows with fewer than two
+    different prices have no spread and list nothing.
+    """
+    frame = _time_order().rowsBetween(-(rows - 1), Window.currentRow)
+    spread = mart.select(
+        "coin_id",
+        "date_time",
+        "price",
+        "moving_avg_price_7d",
+        F.stddev_samp("price").over(frame).alias("rolling_std"),
+        (F.min("price").over(frame) < F.max("price").over(frame)).alias("varies"),
+    )
+    distance = F.col("price") - F.col("moving_avg_price_7d")
+    far = spread.where(F.col("varies") & (F.abs(distance) > F.lit(k) * F.col("rolling_std")))
+    return far.withColumn("deviations", distance / F.col("rolling_std")).drop("varies")

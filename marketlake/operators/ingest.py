@@ -33,17 +33,48 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     The coin is the symbol trimmed and lower-cased; the newest request wins
     (latest ``added_at``, then greatest ``request_id``).
     """
-    coin = F.lower(trim_whitespace("symbol"))
     winner = F.max(
         F.struct("added_at", "request_id", "vs_currency", "interval", "days")
     ).alias("w")
-    picked = requests.groupBy(coin.alias("coin")).agg(winner)
-    return picked.select(
+    return with_defaults(requests).groupBy("coin").agg(winner).select(
+        "coin", "w.request_id", "w.vs_currency", "w.interval", "w.days"
+    )
+
+
+def with_defaults(requests: DataFrame) -> DataFrame:
+    """Requests with the coin their symbol stands for and their settings after defaults."""
+    return requests.select(
+        F.lower(trim_whitespace("symbol")).alias("coin"),
+        "request_id",
+        "symbol",
+        "added_at",
+        F.coalesce(F.lower("vs_currency"), F.lit(DEFAULT_CURRENCY)).alias("vs_currency"),
+        F.coalesce("interval", F.lit(DEFAULT_INTERVAL)).alias("interval"),
+        F.coalesce("days", F.lit(DEFAULT_DAYS)).cast("int").alias("days"),
+    )
+
+
+def symbol_conflicts(requests: DataFrame) -> DataFrame:
+    """Requests of every coin that is asked for more than once, and which of them is kept."""
+    settled = with_defaults(requests)
+    settings = F.struct("vs_currency", "interval", "days")
+    coins = settled.groupBy("coin").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("symbol").alias("spellings"),
+        (F.min(settings) != F.max(settings)).alias("settings_differ"),
+        F.max(F.struct("added_at", "request_id"))["request_id"].alias("kept_id"),
+    )
+    repeated = coins.where(F.col("requests") > 1)
+    return settled.join(repeated, "coin").select(
         "coin",
-        F.col("w.request_id").alias("request_id"),
-        F.coalesce(F.lower(F.col("w.vs_currency")), F.lit(DEFAULT_CURRENCY)).alias("vs_currency"),
-        F.coalesce(F.col("w.interval"), F.lit(DEFAULT_INTERVAL)).alias("interval"),
-        F.coalesce(F.col("w.days"), F.lit(DEFAULT_DAYS)).cast("int").alias("days"),
+        "request_id",
+        "symbol",
+        "vs_currency",
+        "interval",
+        "days",
+        "spellings",
+        "settings_differ",
+        (F.col("request_id") == F.col("kept_id")).alias("kept"),
     )
 
 

@@ -26,18 +26,57 @@ def _in_time_order() -> Window:
 
 
 def distinct_coins(mart: DataFrame) -> DataFrame:
-    """Coins in order of first appearance; the first is the default selection."""
-    first = mart.groupBy("coin_id").agg(F.min("date_time").alias("first_seen"))
-    rank_order = Window.orderBy(F.col("first_seen").asc_nulls_last(), F.col("coin_id").asc_nulls_last())
-    # The coin list has one row per coin, small enough for a single ordered partition.
-    return first.select(
+    """Coins in order of first appearance; the first is the default selection.
+
+    Coins are numbered inside small groups (first day and the first letters
+    of the name), and each group starts after the coins of the groups before
+    it, so only one row per group is ordered as a whole.
+    """
+    first = mart.groupBy("coin_id").agg(F.min("date_time").alias("first_seen")).withColumn(
+        "initials", F.substring("coin_id", 1, 2)
+    )
+    group = ["first_seen", "initials"]
+    in_order = [F.col(c).asc_nulls_last() for c in group]
+    earlier = Window.orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = first.groupBy(*group).agg(F.count(F.lit(1)).alias("size"))
+    starts = sizes.select(*[F.col(c).alias(f"g_{c}") for c in group], F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    numbered = first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(F.col("coin_id").asc_nulls_last())))
+    same_group = F.col("first_seen").eqNullSafe(F.col("g_first_seen")) & F.col("initials").eqNullSafe(F.col("g_initials"))
+    return numbered.join(starts, same_group).select(
         "coin_id",
         "first_seen",
-        F.row_number().over(rank_order).cast("int").alias("position"),
+        (F.col("start") + F.col("rank")).cast("int").alias("position"),
         coin_label("coin_id").alias("label"),
     )
 
 
+def dashboard_coins(mart: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:
+    """Every coin with its place in the coin list and, if it is shown, its latest figures."""
+    rows = mart.groupBy("coin_id").agg(F.count(F.lit(1)).alias("daily_rows"))
+    coins = distinct_coins(mart).join(rows, "coin_id").join(kpi_snapshot(mart, min_rows), "coin_id", "left")
+    return coins.select(
+        "coin_id",
+        "position",
+        "label",
+        "daily_rows",
+        (F.col("daily_rows") >= min_rows).alias("shown"),
+        "date_time",
+        "price",
+        "price_delta",
+        "moving_avg_price_7d",
+        "market_cap",
+        "cap_delta",
+        "total_volume",
+    )
+
+
+def shown_rows(mart: DataFrame, newest_first: bool, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:
+    """Daily rows of all shown coins, each coin's together and in time order."""
+    shown = mart.withColumn("_rows", F.count(F.lit(1)).over(_by_coin())).where(F.col("_rows") >= min_rows)
+    time = F.col("date_time").desc_nulls_last() if newest_first else F.col("date_time").asc_nulls_first()
+    return shown.select(*MART_COLUMNS).sortWithinPartitions("coin_id", time)
+
+
 def coins_min_history(mart: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:
     """Coins with at least ``min_rows`` daily rows, the only ones served."""
     return mart.groupBy("coin_id").agg(F.count(F.lit(1)).alias("daily_rows")).where(

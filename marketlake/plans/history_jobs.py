@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import day_start
-from marketlake.operators import analytics, approx, audit, marts, quality, serving, staging
+from marketlake.operators import analytics, approx, audit, changes, marts, quality, serving, staging
 from marketlake.plans import storage, stored_tables
 from marketlake.session import new_run_folder
 from marketlake.sources import tables
@@ -391,3 +391,59 @@ def date_trunc_day(spark: SparkSession, root: str) -> DataFrame:
 def intraday_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Points per coin and day of the history, and how stale the day's last one is."""
     return audit.intraday_coverage(_history(spark, root))
+
+
+# ---------------------------------------------------------------- the stored dashboard and other reads
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily table and everything the dashboard shows of it; returns the coin list.
+
+    Beside the table lie ``chart_series`` (each shown coin oldest first) and
+    ``explorer_rows`` (newest first), both read from the stored table.
+    """
+    lake = new_run_folder(spark, "refresh_dashboard")
+    mart = storage.replace_mart(_mart(spark, root), lake)
+    serving.shown_rows(mart, newest_first=False).write.parquet(f"{lake}/chart_series")
+    serving.shown_rows(mart, newest_first=True).write.parquet(f"{lake}/explorer_rows")
+    return serving.dashboard_coins(mart)
+
+
+def scan_layer_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store RAW, staging and the daily table under their layers and count what is read back by name."""
+    lake = new_run_folder(spark, "scan_layer_table")
+    storage.write_layer_table(_raw(spark, root), lake, "raw_market_data", "RAW")
+    storage.write_layer_table(_history(spark, root), lake, "price_history", "STAGING")
+    storage.write_layer_table(_mart(spark, root), lake, "daily_market", "marts")
+
+    def rows_of(name: str, layer: str | None = None) -> DataFrame:
+        layer_read = F.lit(storage.layer_name(layer)).alias("layer")
+        count = F.count(F.lit(1)).alias("row_count")
+        return storage.read_layer_table(spark, lake, name, layer).agg(count).select(
+            layer_read, F.lit(name).alias("table_name"), "row_count"
+        )
+
+    return rows_of("raw_market_data", "RAW").union(rows_of("price_history")).union(rows_of("daily_market", " marts "))
+
+
+def market_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.market_index(_mart(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_outliers(_mart(spark, root))
+
+
+def price_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every price point with the period in which it was current."""
+    return changes.price_versions(_raw(spark, root))
+
+
+def reconcile_raw_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin, whether the history holds what RAW gives."""
+    return changes.reconcile(_raw(spark, root), _history(spark, root))
+
+
+def mart_changes_after_load(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows that the next incremental load would add or change; writes nothing."""
+    return changes.mart_changes(_raw(spark, root), _history(spark, root))

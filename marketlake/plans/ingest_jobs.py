@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import coin_from_file_name
 from marketlake.operators import ingest as ops
 from marketlake.plans import storage
 from marketlake.session import new_run_folder
@@ -146,3 +147,23 @@ def load_report(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT
     load_files(spark, tables.landing_files(spark, root), lake, run_time, prior_log=tables.load_log(spark, root))
     log = storage.read_load_log(spark, storage.load_log_path(lake))
     return log.select("file_name", "content_sha256", "status", "rows_parsed", "rows_loaded")
+
+
+def coin_symbol_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose coin is asked for more than once, with their settings."""
+    return ops.symbol_conflicts(tables.coin_requests(spark, root))
+
+
+def load_landing_folder(
+    spark: SparkSession, folder: str, lake: str, run_time: _dt.datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Load a folder ``<folder>/raw_data/<coin>/<date>.json`` into the lake's RAW table.
+
+    Returns the documents of this load; the lake's load log holds the status
+    and document counts of every file.
+    """
+    load_files(spark, storage.read_landing_tree(spark, folder), lake, run_time)
+    rows = storage.read_raw(spark, storage.raw_path(lake)).where(
+        F.col("ingestion_timestamp") == F.lit(run_time).cast("timestamp_ntz")
+    )
+    return rows.select("raw_data", "file_name", coin_from_file_name("file_name").alias("coin_id"), "ingestion_timestamp")

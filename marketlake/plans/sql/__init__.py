@@ -506,6 +506,105 @@ HAVING NOT coalesce(regexp_full_match(file_name, 'raw_data/[a-z0-9-]+/[0-9]{4}-[
                     false)"""
 
 
+MARKET_INDEX_DAILY_SQL = f"""WITH {_MART},
+moves AS (
+  SELECT date_time, CASE WHEN lag(price) OVER w <> 0 THEN price / lag(price) OVER w - 1 END AS r, lag(market_cap) OVER w AS cap
+  FROM mart WINDOW w AS (PARTITION BY coin_id ORDER BY date_time ASC NULLS FIRST)
+),
+days AS (
+  SELECT date_time, count(*) FILTER (r IS NOT NULL AND cap > 0) AS used,
+         sum(r * cap) FILTER (cap > 0) / sum(cap) FILTER (r IS NOT NULL AND cap > 0) AS ret,
+         date_time > min(date_time) OVER () AS later
+  FROM moves WHERE date_time IS NOT NULL GROUP BY date_time
+)
+SELECT date_time, CASE WHEN later THEN used ELSE 0 END AS coins_used, CASE WHEN later THEN ret END AS index_return,
+       100 * product(CASE WHEN later AND ret IS NOT NULL THEN 1 + ret ELSE 1 END) OVER (ORDER BY date_time) AS index_level
+FROM days"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {_MART},
+spread AS (
+  SELECT coin_id, date_time, price, moving_avg_price_7d, list(price) OVER w AS prices
+  FROM mart WINDOW w AS (PARTITION BY coin_id ORDER BY date_time ASC NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+measured AS (
+  SELECT * EXCLUDE (prices), list_stddev_samp(prices) AS rolling_std, list_min(prices) < list_max(prices) AS varies FROM spread
+)
+SELECT coin_id, date_time, price, moving_avg_price_7d, rolling_std, (price - moving_avg_price_7d) / rolling_std AS deviations
+FROM measured WHERE varies AND abs(price - moving_avg_price_7d) > 2 * rolling_std"""
+
+COIN_SYMBOL_CONFLICTS_SQL = f"""WITH kept AS ({NORMALIZE_REQUESTS_SQL}),
+settled AS (
+  SELECT lower(trim(symbol, E' \\t\\n\\r')) AS coin, request_id, symbol, coalesce(lower(vs_currency), 'usd') AS vs_currency,
+         coalesce(interval, 'daily') AS interval, coalesce(days, 100) AS days
+  FROM coin_requests
+),
+coins AS (
+  SELECT coin, count(DISTINCT symbol) AS spellings, count(DISTINCT (vs_currency, interval, days)) > 1 AS settings_differ
+  FROM settled GROUP BY coin HAVING count(*) > 1
+)
+SELECT s.*, spellings, settings_differ, s.request_id IN (SELECT request_id FROM kept) AS kept
+FROM settled s JOIN coins USING (coin)"""
+
+PRICE_VERSION_HISTORY_SQL = f"""WITH {_ALIGNED},
+versions AS (
+  SELECT *, (coalesce(price::VARCHAR, '-'), coalesce(market_cap::VARCHAR, '-'), coalesce(total_volume::VARCHAR, '-')) AS now
+  FROM (SELECT *, row_number() OVER (PARTITION BY coin_id, raw_time_stamp, ingestion_timestamp
+                                     ORDER BY file_name DESC NULLS LAST, price DESC NULLS LAST, market_cap DESC NULLS LAST,
+                                              total_volume DESC NULLS LAST) AS rn FROM aligned)
+  WHERE rn = 1
+),
+marked AS (
+  SELECT *, lag(now) OVER (PARTITION BY coin_id, raw_time_stamp ORDER BY ingestion_timestamp) AS before FROM versions
+)
+SELECT coin_id, raw_time_stamp, price, market_cap, total_volume, ingestion_timestamp AS valid_from,
+       lead(ingestion_timestamp) OVER (PARTITION BY coin_id, raw_time_stamp ORDER BY ingestion_timestamp) AS valid_to
+FROM marked WHERE before IS NULL OR now <> before"""
+
+_RAW_SELECT = "SELECT row_number() OVER () AS rid, raw_data, file_name, ingestion_timestamp FROM raw_market_data"
+
+RECONCILE_RAW_STAGING_SQL = (
+    "WITH "
+    + _ALIGNED.replace(
+        _RAW_SELECT, f"{_RAW_SELECT} WHERE ingestion_timestamp <= (SELECT max(ingestion_timestamp) FROM price_history)"
+    )
+    + f""",{_DEDUP}
+SELECT coin_id, count(r.price_row) AS raw_points, count(s.price_row) AS staged_points,
+       count(*) FILTER (s.price_row IS NULL) AS missing_in_staging, count(*) FILTER (r.price_row IS NULL) AS only_in_staging,
+       count(*) FILTER (r.price_row IS NOT NULL AND s.price_row IS NOT NULL AND r.price IS DISTINCT FROM s.price) AS price_differs
+FROM (SELECT coin_id, raw_time_stamp, price, 1 AS price_row FROM staged WHERE raw_time_stamp IS NOT NULL) r
+FULL JOIN (SELECT coin_id, raw_time_stamp, price, 1 AS price_row FROM dedup WHERE raw_time_stamp IS NOT NULL) s
+  USING (coin_id, raw_time_stamp)
+GROUP BY coin_id"""
+)
+
+MART_CHANGES_AFTER_LOAD_SQL = f"""WITH before AS ({DAILY_MARKET_MART_SQL}),
+loaded AS ({STAGE_PRICES_INCREMENTAL_SQL}),
+after AS ({DAILY_MARKET_MART_SQL.replace("FROM price_history", "FROM loaded")}),
+both_sides AS (
+  SELECT coalesce(b.coin_id, a.coin_id) AS coin_id, coalesce(b.date_time, a.date_time) AS date_time,
+         CASE WHEN b.coin_id IS NULL THEN 'added' WHEN a.coin_id IS NULL THEN 'removed'
+              WHEN (a.price, a.market_cap, a.total_volume) IS DISTINCT FROM (b.price, b.market_cap, b.total_volume) THEN 'values'
+              WHEN (a.moving_avg_price_7d IS NULL) <> (b.moving_avg_price_7d IS NULL)
+                OR abs(a.moving_avg_price_7d - b.moving_avg_price_7d) > 1e-9 * abs(b.moving_avg_price_7d) THEN 'average'
+         END AS change,
+         b.price AS old_price, a.price AS new_price, b.moving_avg_price_7d AS old_moving_avg,
+         a.moving_avg_price_7d AS new_moving_avg
+  FROM before b FULL JOIN after a ON a.coin_id = b.coin_id AND a.date_time IS NOT DISTINCT FROM b.date_time
+)
+SELECT * FROM both_sides WHERE change IS NOT NULL"""
+
+SCAN_LAYER_TABLE_SQL = f"""
+SELECT 'RAW' AS layer, 'raw_market_data' AS table_name, count(*) AS row_count FROM raw_market_data
+UNION ALL SELECT 'STAGING', 'price_history', count(*) FROM price_history
+UNION ALL SELECT 'marts', 'daily_market', count(*) FROM ({DAILY_MARKET_MART_SQL})"""
+
+REFRESH_DASHBOARD_SQL = f"""WITH {_KPI},
+coins AS (SELECT coin_id, min(date_time) AS first_seen, count(*) AS daily_rows FROM mart GROUP BY coin_id)
+SELECT c.coin_id, CAST(row_number() OVER (ORDER BY first_seen ASC NULLS LAST, c.coin_id) AS INTEGER) AS position,
+       upper(c.coin_id) AS label, daily_rows, daily_rows >= 2 AS shown, k.* EXCLUDE (coin_id)
+FROM coins c LEFT JOIN kpi k ON k.coin_id = c.coin_id"""
+
+
 def reference_sql_by_job() -> dict[str, str]:
     """Job name to reference SQL, for every constant in this module named ``<JOB>_SQL``."""
     out = {}

@@ -167,7 +167,7 @@ def read_landing_tree(spark: SparkSession, path: str) -> DataFrame:
     root = coins[0].getParent().getParent().toString().rstrip("/")
     return spark.read.format("binaryFile").load(folders).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
-        F.decode("content", F.lit("UTF-8")).alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
     )
@@ -285,3 +285,29 @@ def replace_mart(mart: DataFrame, root: str) -> DataFrame:
 def read_mart(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily table."""
     return stored_tables.read_table(spark, mart_path(root))
+
+
+# ---------------------------------------------------------------- tables by layer and name
+
+DEFAULT_LAYER = "STAGING"
+
+
+def layer_name(layer: str | None) -> str:
+    """The layer a request means: its name without surrounding white space, or the default layer."""
+    return DEFAULT_LAYER if layer is None else layer.strip()
+
+
+def _layer_path(root: str, name: str, layer: str | None) -> str:
+    return f"{root}/layers/{layer_name(layer)}/{name}"
+
+
+def write_layer_table(rows: DataFrame, root: str, name: str, layer: str | None = None) -> None:
+    """Store a table under its layer, replacing it in full."""
+    path = _layer_path(root, name, layer)
+    stored_tables.finish_open_swaps(rows.sparkSession, path)
+    stored_tables.replace_rows(rows, path)
+
+
+def read_layer_table(spark: SparkSession, root: str, name: str, layer: str | None = None) -> DataFrame:
+    """Read a table by layer and name."""
+    return stored_tables.read_table(spark, _layer_path(root, name, layer))
