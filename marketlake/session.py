@@ -69,11 +69,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, under the shared root."""
     return f"{checkpoint_root(spark)}/marketlake/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point Spark's RDD checkpointing at the shared folder and return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/marketlake/rdd-checkpoints")
-    return root
