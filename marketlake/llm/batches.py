@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,26 @@ from pyspark.sql import functions as F
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
+class Remembered(dict):
+    """Word -> what ``make`` makes of it, worked out once for most words of a task.
+
+    Memory is bounded: everything is forgotten when ``most_words`` are held, and
+    words of over 64 characters, as in scripts without spaces, are never held.
+    """
+
+    def __init__(self, make: Callable[[str], Any], most_words: int = 500_000):
+        super().__init__()
+        self.make, self.most_words = make, most_words
+
+    def __missing__(self, word: str) -> Any:
+        made = self.make(word)
+        if len(word) <= 64:
+            if len(self) >= self.most_words:
+                self.clear()
+            self[word] = made
+        return made
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of a string column; NULL reads as empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

@@ -8,10 +8,12 @@ from array import array
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
+
+from marketlake.llm.batches import Remembered
 
 # The split pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_WORDS = 600_000
 # No token crosses a space that a visible character follows, so texts are cut there.
 _GAP = re.compile(r" (?=\S)")
 _WIDE_GAP = re.compile(r" (?!\S)")
@@ -24,20 +26,6 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class _Words(dict):
-    """Word -> its ids as little-endian 32-bit numbers; forgets everything when full."""
-
-    def __init__(self, encoding: tiktoken.Encoding, prefix: str):
-        super().__init__()
-        self.encoding, self.prefix = encoding, prefix
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _MOST_WORDS:
-            self.clear()
-        ids = self[word] = array("I", self.encoding.encode(self.prefix + word, allowed_special="all", disallowed_special=())).tobytes()
-        return ids
-
-
 class ByteTokens:
     """Encodes texts as the ``tokenizers`` library does with the same file, special tokens in the text included."""
 
@@ -47,7 +35,16 @@ class ByteTokens:
         special = {t["content"]: t["id"] for t in described["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, token)): n for token, n in described["model"]["vocab"].items() if token not in special}
         encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.first, self.later = _Words(encoding, ""), _Words(encoding, " ")
+
+        def ids(text: str) -> bytes:
+            """Little-endian 32-bit numbers."""
+            try:
+                found = encoding.encode(text, allowed_special="all", disallowed_special=())
+            except ValueError:  # a run of white space too long for this library's pattern search
+                found = Tokenizer.from_buffer(vocabulary).encode(text, add_special_tokens=False).ids
+            return array("I", found).tobytes()
+
+        self.first, self.later = Remembered(ids), Remembered(lambda word: ids(" " + word))
 
     def encode(self, text: str) -> bytes:
         words = _GAP.split(text) if _WIDE_GAP.search(text) else text.split(" ")

@@ -29,6 +29,8 @@ from marketlake.session import new_run_folder
 
 SHINGLE = 8
 BANDS, ROWS = 12, 4
+# Characters of the longest lines whose shingles are remembered.
+_MOST_REMEMBERED = 4096
 _SPREAD = np.random.default_rng(5).integers(1, 2**32, (BANDS * ROWS, 2), dtype=np.uint32) | np.array([0, 1], np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,15 +44,21 @@ def _name(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line)
 
 
-@lru_cache(maxsize=256)
 def shingles(line: str) -> frozenset[str]:
-    """All runs of SHINGLE characters; a shorter line is one shingle.
+    """All runs of SHINGLE characters; a shorter line is one shingle."""
+    return _recent_shingles(line) if len(line) <= _MOST_REMEMBERED else _shingles(line)
 
-    Candidate pairs come sorted by one of their lines, so sets made last are soon asked for again.
-    """
+
+def _shingles(line: str) -> frozenset[str]:
     return frozenset({line[n : n + SHINGLE] for n in range(max(1, len(line) - SHINGLE + 1))})
 
 
+@lru_cache(maxsize=256)
+def _recent_shingles(line: str) -> frozenset[str]:
+    """Candidate pairs come sorted by one of their lines, so sets made last are soon asked for again."""
+    return _shingles(line)
+
+
 def _band_keys(lines: list[bytes]) -> np.ndarray:
     """One key for each line and band: equal where all of a band's least hashes are."""
     # Lines stand in one array with SHINGLE - 1 marks after each, so that each

@@ -32,7 +32,7 @@ _CLASS = bytes(
     _SPACE if chr(b) in " \t\n\v\f\r" else b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else _OTHER if b >= 128 else _NO_LETTER for b in range(256)
 )
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*]){3,}\w(?!\S)")
-_DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_]+[\d@$!|+.\-_*~]+[^\W\d_]|(?<!\S)[\d@$!|+]+[^\W\d_]")
+_DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][\d@$!|+.\-_*~]+[^\W\d_]|(?<!\S)[\d@$!|+]+[^\W\d_]")
 
 
 def character_model(rows: DataFrame) -> np.ndarray:
@@ -72,20 +72,26 @@ def _readings(character: str, times: int) -> list[tuple[str, float]]:
 
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest plain word behind a disguised one in lower case."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(_NO_LETTER, _SPACE): (0.0, "")}
+    # The last two letters -> the best score so far and its letters, the last first: (letters, those before).
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(_NO_LETTER, _SPACE): (0.0, ())}
     for character, run in itertools.groupby(word):
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
+        ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
         for letters, cost in _readings(character, len(list(run))):
-            for (a, b), (score, text) in paths.items():
+            for (a, b), (score, before) in paths.items():
                 score += cost
                 for letter in letters:
                     c = _class(letter)
                     score += float(model[a, b, c])
                     a, b = b, c
                 if (a, b) not in ahead or ahead[a, b][0] < score:
-                    ahead[a, b] = score, text + letters
+                    ahead[a, b] = score, (letters, before)
         paths = ahead
-    return max((score + float(model[a, b, _SPACE]), text) for (a, b), (score, text) in paths.items())[1]
+    last = max(paths, key=lambda ab: paths[ab][0] + float(model[ab][_SPACE]))
+    found, path = [], paths[last][1]
+    while path:
+        letters, path = path
+        found.append(letters)
+    return "".join(reversed(found))
 
 
 def is_disguised(word: str) -> bool:

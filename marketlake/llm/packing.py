@@ -63,51 +63,65 @@ class Example:
 
 @dataclass
 class Packer:
-    """Fills sequences from a pool of waiting examples."""
+    """Fills sequences from a pool of waiting examples.
+
+    Examples of equal sizes wait together, so a choice looks at each size once,
+    however many short or empty texts there are.
+    """
 
     limits: Limits
-    examples: list[Example] = field(default_factory=list)
+    examples: dict[tuple[int, int, int], list[Example]] = field(default_factory=dict)
     waiting: int = 0
     sequences: int = 0
 
     def add(self, example: Example) -> Iterator[tuple]:
-        self.examples.append(example)
+        self._wait(example)
         self.waiting += example.sizes()[0]
         if self.waiting >= 2 * _WAITING_SEQUENCES * self.limits.tokens:
             yield from self.pack(_WAITING_SEQUENCES * self.limits.tokens)
 
+    def _wait(self, example: Example) -> None:
+        self.examples.setdefault(example.sizes(), []).append(example)
+
     def pack(self, leave: int = 0) -> Iterator[tuple]:
         """Pieces (key, start, ids, total, sequence, offset) until ``leave`` tokens or fewer wait.
 
         The last tokens go to sequences whose lengths are powers of two, which need no padding.
         """
-        sizes = np.array([e.sizes() for e in self.examples], float).reshape(-1, 3)
         while self.waiting > leave:
             most = self.limits.tokens if self.waiting >= self.limits.tokens else 1 << (self.waiting.bit_length() - 1)
-            whole = np.array([most, self.limits.segments, self.limits.loss_tokens], float)
-            room, offset = whole.copy(), 0
-            while room[0] > 0 and room[1] > 0:
-                open_ = sizes[:, 0] > 0
-                fits = open_ & (sizes <= room).all(axis=1)
-                if fits.any():
-                    chosen = int(np.where(fits, sizes @ (room / whole**2), -1).argmax())
-                    length = int(sizes[chosen, 0])
-                else:
-                    chosen = int(sizes[:, 0].argmax())
-                    length = self.examples[chosen].most(int(room[0]), int(room[2])) if open_.any() else 0
-                    if not length:
-                        break
-                example = self.examples[chosen]
-                end = example.start + length
-                yield example.key, example.start, example.ids[_ID_BYTES * example.start : _ID_BYTES * end], example.total, self.sequences, offset
-                bearing = max(0, end - max(example.start, example.prompt))
-                room -= (length, 1, bearing)
-                offset += length
-                example.start = end
-                sizes[chosen] = example.sizes()
-                self.waiting -= length
+            yield from self._sequence(np.array([most, self.limits.segments, self.limits.loss_tokens], float))
             self.sequences += 1
-        self.examples = [e for e in self.examples if e.start < e.total]
+
+    def _sequence(self, whole: np.ndarray) -> Iterator[tuple]:
+        """The pieces of one sequence that holds ``whole``."""
+        alike = list(self.examples.values())
+        sizes = np.array(list(self.examples), float)
+        open_ = np.ones(len(alike), bool)
+        room, offset, cut = whole.copy(), 0, None
+        while cut is None and open_.any() and room[0] > 0 and room[1] > 0:
+            fits = open_ & (sizes <= room).all(axis=1)
+            if fits.any():
+                chosen = int(np.where(fits, sizes @ (room / whole**2), -1).argmax())
+                length = int(sizes[chosen, 0])
+            else:
+                chosen = int(np.where(open_, sizes[:, 0], -1).argmax())
+                length = alike[chosen][-1].most(int(room[0]), int(room[2]))
+                if not length:
+                    break
+            example = alike[chosen].pop()
+            open_[chosen] = bool(alike[chosen])
+            end = example.start + length
+            yield example.key, example.start, example.ids[_ID_BYTES * example.start : _ID_BYTES * end], example.total, self.sequences, offset
+            room -= (length, 1, max(0, end - max(example.start, example.prompt)))
+            offset += length
+            example.start = end
+            self.waiting -= length
+            if end < example.total:
+                cut = example
+        self.examples = {size: held for size, held in self.examples.items() if held}
+        if cut is not None:
+            self._wait(cut)
 
 
 def pack_examples(examples: DataFrame, vocabulary_file: str, limits: Limits = Limits(), end_id: int = 1) -> DataFrame:

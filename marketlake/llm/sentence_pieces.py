@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from marketlake.llm.batches import portions, referenced
+from marketlake.llm.batches import Remembered, portions, referenced
 
 _MARK = "▁"
 _NORMAL, _BYTE = 1, 6
-_MOST_WORDS = 500_000
 _WORD = re.compile(f"{_MARK}+[^{_MARK}]*")
 END_ID = 2
 
@@ -54,7 +53,7 @@ class PieceTokens:
             # The id, its length, and which ids can come right before it: all that is known so far.
             self.ends.add_word(piece, (number, len(piece), {}))
         self.ends.make_automaton()
-        self.words = _Words(self)
+        self.words = Remembered(self.encoded_word)
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by score, the leftmost of equals first, as the model was trained."""
@@ -100,6 +99,11 @@ class PieceTokens:
         text = b"".join([bytes([n - self.bytes[0]]) if self.bytes[0] <= n <= self.bytes[-1] else self.texts[n].encode() for n in ids])
         return text.decode(errors="replace")
 
+    def encoded_word(self, word: str) -> tuple[str, str]:
+        """The ids of a word, written out, and the text that they decode to."""
+        ids = self.encode_word(word)
+        return " ".join([self.written[n] for n in ids]), self.decode_ids(ids)
+
     def encoded(self, text: str) -> tuple[list[str], str]:
         """The ids of each word, written out, and the text that they decode to."""
         if not text:
@@ -109,21 +113,6 @@ class PieceTokens:
         return [p[0] for p in pairs], "".join([p[1] for p in pairs])[1:]
 
 
-class _Words(dict):
-    """Word -> (its ids as text, their text); forgets everything when full."""
-
-    def __init__(self, tokens: PieceTokens):
-        super().__init__()
-        self.tokens = tokens
-
-    def __missing__(self, word: str) -> tuple[str, str]:
-        if len(self) >= _MOST_WORDS:
-            self.clear()
-        ids = self.tokens.encode_word(word)
-        found = self[word] = " ".join([self.tokens.written[n] for n in ids]), self.tokens.decode_ids(ids)
-        return found
-
-
 @lru_cache(maxsize=1)
 def piece_tokens(model: bytes) -> PieceTokens:
     """One encoder, with its memory, for all tasks of a Python worker."""

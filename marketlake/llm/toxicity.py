@@ -8,8 +8,9 @@ logistic regression on how much evidence a text holds gives its score.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import portions, referenced
+from marketlake.llm.batches import Remembered, portions, referenced
 from marketlake.llm.labelled import labelled_sample
 from marketlake.llm.obfuscation import character_model, is_disguised, restore, spaced_words
 from marketlake.session import new_run_folder
@@ -27,29 +28,24 @@ MOST_TERMS = 50_000
 _BEGINNINGS = (4, 5)
 _LEAST_DOCUMENTS = 4
 _LEAST_WEIGHT = 1.5
-_MOST_WORDS = 400_000
 _AFTER = "\"'`.,;:!?()[]{}<>*#%&$|~_-/\\"
 _BEFORE = "\"'`.,;:?()[]{}<>*#%&~_-/\\"
 
 
-class _Words(dict):
-    """Word as written -> what ``value`` makes of its plain form; forgets everything when full."""
+def _word_values(letters: np.ndarray, value: Callable[[str], Any]) -> Callable[[str], list]:
+    """A function that gives ``value`` of the plain form of each distinct word of a text."""
 
-    def __init__(self, model: np.ndarray, value):
-        super().__init__()
-        self.model, self.value = model, value
-
-    def __missing__(self, written: str):
-        if len(self) >= _MOST_WORDS:
-            self.clear()
+    def of_word(written: str) -> Any:
         word = written.rstrip(_AFTER).lstrip(_BEFORE)
-        found = self[written] = self.value(restore(word, self.model) if is_disguised(word) else word)
-        return found
+        return value(restore(word, letters) if is_disguised(word) else word)
+
+    words = Remembered(of_word)
 
-    def of(self, text: str) -> list:
-        """The values of a text's distinct words."""
+    def of_text(text: str) -> list:
         text = text.lower()
-        return [self[w] for w in {*text.split(), *spaced_words(text)}]
+        return [words[w] for w in {*text.split(), *spaced_words(text)}]
+
+    return of_text
 
 
 def terms(word: str) -> tuple[str, ...]:
@@ -71,8 +67,8 @@ class ToxicityModel:
     scale: np.ndarray
     coefficients: np.ndarray
 
-    def words(self) -> _Words:
-        return _Words(self.letters, lambda word: max((self.weights.get(t, 0.0) for t in terms(word)), default=0.0))
+    def word_weights(self) -> Callable[[str], list[float]]:
+        return _word_values(self.letters, lambda word: max((self.weights.get(t, 0.0) for t in terms(word)), default=0.0))
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(np.column_stack([evidence / self.scale, np.ones(len(evidence))]) @ self.coefficients, -30, 30)))
@@ -108,11 +104,11 @@ def fit_toxicity_model(rows: DataFrame, labels: DataFrame, most_rows: int = SAMP
     groups = [(half, label) for half in (0, 1) for label in (0, 1)]
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(letters, terms)
+        words = _word_values(letters, terms)
         for batch in portions(batches):
             found = {group: Counter() for group in groups}
             for text, *group in zip(*(batch.column(c).to_pylist() for c in ("text", "half", "label")), strict=True):
-                found[tuple(group)].update({t for several in words.of(text) for t in several})
+                found[tuple(group)].update({t for several in words(text) for t in several})
             every = list(set().union(*found.values()))
             numbers = [pa.array([found[g][t] for t in every], pa.int64()) for g in groups]
             yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *numbers], ["term", *names])
@@ -155,9 +151,9 @@ def _with_evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The label of each row and the evidence in its text."""
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = model.words()
+        weights_of = model.word_weights()
         for batch in portions(batches):
-            evidence = [_evidence(words.of(t)) for t in batch.column("text").to_pylist()]
+            evidence = [_evidence(weights_of(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(evidence, pa.list_(pa.float64()))], ["label", "evidence"])
 
     return rows.select("text", "label").mapInArrow(weigh, "label int, evidence array<double>")
@@ -176,8 +172,8 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, most_rows: int = SAM
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = model.words()
+        weights_of = model.word_weights()
         for batch in batches:
-            yield pd.Series(model.score(np.array([_evidence(words.of(t)) for t in batch]).reshape(-1, 4)))
+            yield pd.Series(model.score(np.array([_evidence(weights_of(t)) for t in batch]).reshape(-1, 4)))
 
     return score(F.coalesce("text", F.lit("")))

@@ -16,7 +16,8 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from marketlake.llm import exact_dedup, fuzzy_lines, licenses, obfuscation, packing, quality_classifier, quality_rules, repeated_passages, sentence_pieces, simhash, toxicity
-from marketlake.llm.batches import keep_rows
+from marketlake.llm.batches import Remembered, keep_rows
+from marketlake.llm.byte_tokens import ByteTokens
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -167,6 +168,20 @@ def test_disguised_words(spark):
     assert [obfuscation.restore(w, model) for w in ("1d10t", "stuuupid", "i d i o t")] == ["idiot", "stupid", "idiot"]
 
 
+def test_words_without_end():
+    """Texts of one huge word or gap take time in proportion to their length, and no lasting memory."""
+    library = Tokenizer.from_file(BYTES)
+    with open(BYTES, "rb") as file:
+        tokens = ByteTokens(file.read())
+    for text in ("acgt" * 250_000, " " * 1_500_000 + "x", "日本語" * 50_000):
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert not obfuscation.is_disguised(text.strip())
+    model = np.zeros((32, 32, 28), np.float32)
+    assert len(obfuscation.restore("ac9t" * 50_000, model)) == 200_000
+    remembered = Remembered(len, most_words=2)
+    assert [remembered[w] for w in ("a", "bb", "ccc", "d" * 99)] == [1, 2, 3, 99] and list(remembered) == ["ccc"]
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     assert not any(
