@@ -5,9 +5,12 @@ bring similar lines together; the Jaccard similarity of each candidate pair is t
 computed exactly from both lines; and the pairs that hold form components, of
 which one line stays.
 
-A band's lines are tied to their two neighbours in an order that differs from band to band,
+A band's lines are first tied to their neighbours in an order that differs from band to band,
 not to each other, so thousands of variants of one line give thousands of
-pairs and not millions.
+pairs and not millions.  Where that leaves a band's lines in several components, as
+with lines filled in from one template, the lines of different components are joined on
+their rarest shingles: two lines of the wanted similarity always share one of these, so
+no pair is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ BANDS, ROWS = 12, 4
 _MOST_REMEMBERED = 4096
 _SPREAD = np.random.default_rng(5).integers(1, 2**32, (BANDS * ROWS, 2), dtype=np.uint32) | np.array([0, 1], np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Places of the table of how frequent shingles are, and about how many lines it counts.
+_COUNTS, _COUNTED_LINES = 1 << 18, 100_000
 
 
 def lines_of(text: bytes) -> list[tuple[int, bytes]]:
@@ -59,18 +64,23 @@ def _recent_shingles(line: str) -> frozenset[str]:
     return _shingles(line)
 
 
-def _band_keys(lines: list[bytes]) -> np.ndarray:
-    """One key for each line and band: equal where all of a band's least hashes are."""
+def _shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all lines in one array, where each line's start, and how many are its own."""
     # Lines stand in one array with SHINGLE - 1 marks after each, so that each
     # character starts a shingle and the least hashes of a line are those of one stretch.
     gap = "\x00" * (SHINGLE - 1)
     padded = [line.decode() + gap for line in lines]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     letters = np.frombuffer("".join([*padded, gap]).encode("utf-32-le"), np.uint32).astype(np.uint64) * _MIX
-    hashes = (window_hashes(letters ^ (letters >> np.uint64(29)), SHINGLE) >> np.uint64(31)).astype(np.uint32)
-    starts = np.cumsum(lengths) - lengths
     # A line's own shingles come before those that reach into the gap.
     own = np.maximum(lengths - 2 * (SHINGLE - 1), 1)
+    return window_hashes(letters ^ (letters >> np.uint64(29)), SHINGLE), np.cumsum(lengths) - lengths, own
+
+
+def _band_keys(lines: list[bytes]) -> np.ndarray:
+    """One key for each line and band: equal where all of a band's least hashes are."""
+    hashes, starts, own = _shingle_hashes(lines)
+    hashes = (hashes >> np.uint64(31)).astype(np.uint32)
     bounds = np.stack([starts, starts + own], axis=1).ravel()
     keys = np.zeros((len(lines), BANDS), np.uint64)
     mixed = np.empty_like(hashes)
@@ -99,7 +109,10 @@ def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that are neighbours, or one apart, among the lines of a band."""
+    """Pairs of lines that are neighbours, or one apart, among the lines of a band.
+
+    Bands of more than three lines, which have other pairs too, are also listed whole, as (band, line).
+    """
     for table in whole_runs(batches, "band"):
         band, line = table["band"].to_numpy(), table["line"].to_numpy()
         order = np.lexsort(((line ^ band).view(np.uint64) * _MIX, band))
@@ -110,7 +123,12 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.concatenate(pairs, axis=1)
         if found.shape[1]:
             found = np.unique(np.sort(found, axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+            starts = run_starts(band)
+            size = np.diff(np.append(starts, len(band)))
+            crowded = np.repeat(size > 3, size)
+            listed = np.repeat([False, True], [found.shape[1], crowded.sum()])
+            a, b = np.concatenate([found[0], band[crowded]]), np.concatenate([found[1], line[crowded]])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(listed)], ["a", "b", "listed"])
 
 
 def _line_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,16 +147,9 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row").take(of), batch.column("doc_id").take(of), numbers, pa.array(names)], ["row", "doc_id", "number", "line"])
 
 
-def similar_lines(rows: DataFrame, folder: str, similarity: float) -> DataFrame:
-    """(a, b): pairs of different lines, by hash, whose shingles have at least that Jaccard similarity."""
-    spark = rows.sparkSession
-    banded = rows.select("text").mapInArrow(_banded, "band long, line long").repartition("band").sortWithinPartitions("band")
-    banded.mapInArrow(_neighbours, "a long, b long").distinct().write.parquet(f"{folder}/candidates")
-    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/candidates")
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    contents = rows.select("text").mapInArrow(_line_texts, "line long, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
-    contents.write.parquet(f"{folder}/contents")
-    contents = spark.read.schema("line long, content string").parquet(f"{folder}/contents")
+def _similar(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b, and other columns) of lines whose shingles have at least that Jaccard similarity."""
+    names = pairs.columns
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,11 +158,122 @@ def similar_lines(rows: DataFrame, folder: str, similarity: float) -> DataFrame:
                 first, second = shingles(one), shingles(other)
                 common = len(first & second)
                 held.append(common >= similarity * (len(first) + len(second) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held, pa.bool_()))
+            yield batch.select(names).filter(pa.array(held, pa.bool_()))
 
-    return (
-        pairs.join(contents.toDF("a", "one"), "a").join(contents.toDF("b", "other"), "b").select("a", "b", "one", "other").mapInArrow(verified, "a long, b long")
-    )
+    return pairs.join(contents.toDF("a", "one"), "a").join(contents.toDF("b", "other"), "b").select(*names, "one", "other").mapInArrow(verified, pairs.schema)
+
+
+def _shingle_counts(lines: DataFrame) -> np.ndarray:
+    """About how frequent shingles are among ``lines``, by the low bits of their hashes.
+
+    At most _COUNTS numbers reach the driver.  They only decide how fast pairs are found, never which.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTS, np.int64)
+        for batch in portions(batches, "content"):
+            hashes = _shingle_hashes(texts(batch, "content"))[0]
+            total += np.bincount((hashes % np.uint64(_COUNTS)).astype(np.int64), minlength=_COUNTS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
+
+    share = min(1.0, _COUNTED_LINES / max(1, lines.count()))
+    found = lines.sample(share, seed=7).select("content").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(_COUNTS, np.int64)
+    counts[found["place"].to_numpy(int)] = found["n"].to_numpy(int)
+    return counts
+
+
+_RARE = "shingle long, line long, component long, size int, place int, odd_1 long, odd_2 long"
+
+
+def _rare_shingles(batches: Iterable[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each line, as many as a line of the wanted similarity may lack, and one more.
+
+    ``place`` is a shingle's place among the line's ``size``, the rarest first.  The bits of
+    ``odd_1`` and ``odd_2`` tell which of 128 groups hold an odd number of the line's shingles.
+    """
+    for batch in portions(batches, "content", 1 << 20):
+        hashes, starts, own = _shingle_hashes(texts(batch, "content"))
+        rare, places, sizes, odd = [], [], [], []
+        for start, length in zip(starts.tolist(), own.tolist(), strict=True):
+            distinct = np.unique(hashes[start : start + length])
+            order = np.argsort(counts[(distinct % np.uint64(_COUNTS)).astype(np.int64)], kind="stable")
+            taken = min(len(distinct), int((1 - similarity) * len(distinct) + 1e-6) + 1)
+            rare.append(distinct[order[:taken]])
+            places.append(np.arange(taken, dtype=np.int32))
+            sizes.append(len(distinct))
+            groups = np.bincount((distinct >> np.uint64(57)).astype(np.int64), minlength=128) % 2
+            odd.append(np.packbits(groups.astype(np.uint8)).view(np.int64))
+        of = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+        line, component = (batch.column(c).take(pa.array(of)) for c in ("line", "component"))
+        odd_1, odd_2 = np.array(odd)[of].T
+        columns = [np.concatenate(rare).view(np.int64), line, component, np.array(sizes, np.int32)[of], np.concatenate(places), odd_1, odd_2]
+        yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in _RARE.split(", ")])
+
+
+def _likely_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines of different components that share a rare shingle and may have the wanted similarity.
+
+    Left out are only pairs that can't have it: if the shared shingle is the rarest that both hold, they
+    share none before it, and the groups of odd number in just one line need a differing shingle each.
+    """
+    for table in whole_runs(batches, "shingle"):
+        shingle, line, component, size, place, odd_1, odd_2 = (c.to_numpy() for c in table.columns)
+        odd_1, odd_2 = odd_1.view(np.uint64), odd_2.view(np.uint64)
+        order = np.lexsort((component, shingle))
+        shingle, line, component, size, place, odd_1, odd_2 = (c[order] for c in (shingle, line, component, size, place, odd_1, odd_2))
+        new_shingle = np.concatenate(([True], shingle[1:] != shingle[:-1]))
+        ends = np.append(np.flatnonzero(new_shingle)[1:], len(line))[np.cumsum(new_shingle) - 1]
+        new_component = new_shingle | np.concatenate(([True], component[1:] != component[:-1]))
+        # Each line meets those of the components after its own.
+        one, other = np.arange(len(line)), np.append(np.flatnonzero(new_component)[1:], len(line))[np.cumsum(new_component) - 1]
+        while True:
+            within = other < ends[one]
+            one, other = one[within], other[within]
+            if not len(one):
+                break
+            both = size[one] + size[other]
+            differing = np.bitwise_count(odd_1[one] ^ odd_1[other]).astype(np.int64) + np.bitwise_count(odd_2[one] ^ odd_2[other])
+            common = np.minimum(size[one] - place[one], size[other] - place[other])
+            likely = ((1 + similarity) * common >= similarity * both - 1e-6) & ((1 + similarity) * differing <= (1 - similarity) * both + 1e-6)
+            if likely.any():
+                a, b = one[likely], other[likely]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (line[a], line[b], component[a], component[b])], ["a", "b", "of_a", "of_b"])
+            other = other + 1
+
+
+def similar_lines(rows: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """(line, component) of the lines, by hash, that are linked to others by at least that Jaccard similarity."""
+    spark = rows.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    banded = rows.select("text").mapInArrow(_banded, "band long, line long").repartition("band").sortWithinPartitions("band")
+    found = stored(banded.mapInArrow(_neighbours, "a long, b long, listed boolean").distinct(), "candidates")
+    pairs = found.where("not listed").select("a", "b")
+    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    contents = rows.select("text").mapInArrow(_line_texts, "line long, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    contents = stored(contents, "contents")
+    near = connected_components(_similar(pairs, contents, similarity), f"{folder}/near").toDF("line", "component")
+
+    # Lines of bands whose lines are not all linked yet.
+    listed = found.where("listed").select(F.col("a").alias("band"), F.col("b").alias("line")).join(near, "line", "left")
+    listed = listed.select("band", "line", F.coalesce("component", "line").alias("component"))
+    mixed = listed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    apart = stored(listed.join(mixed.select("band"), "band", "left_semi").select("line", "component").distinct().join(contents, "line"), "apart")
+    if apart.isEmpty():
+        return near
+    counts = _shingle_counts(apart)
+    rare = apart.mapInArrow(lambda batches: _rare_shingles(batches, counts, similarity), _RARE).repartition("shingle").sortWithinPartitions("shingle")
+    likely = rare.mapInArrow(lambda batches: _likely_pairs(batches, similarity), "a long, b long, of_a long, of_b long").distinct()
+    links = _similar(stored(likely, "likely"), contents, similarity).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(links, f"{folder}/joined").toDF("component", "united")
+    # A component of one line is not in ``near``.
+    single = joined.join(near, joined["component"] == near["line"], "left_anti").select(F.col("component").alias("line"), F.col("united").alias("component"))
+    return near.join(joined, "component", "left").select("line", F.coalesce("united", "component").alias("component")).union(single)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -166,7 +288,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     folder = new_run_folder(documents.sparkSession, "repeated_lines")
     rows = referenced(documents)
-    components = connected_components(similar_lines(rows, folder, similarity), f"{folder}/components").toDF("line", "component")
+    components = similar_lines(rows, folder, similarity)
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(_occurrences, f"row long, doc_id {doc_id}, number int, line long")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "number")

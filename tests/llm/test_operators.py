@@ -128,6 +128,29 @@ def test_similar_lines_are_kept_once(spark):
     assert {(r.doc_id, r.number): r.kept for r in found} == {(0, 0): True, (0, 1): True, (1, 0): False, (1, 1): True, (2, 0): False}
 
 
+def test_similar_lines_of_one_template_equal_all_pairs(spark):
+    """Thousands of lines share most of their text, and only a few pairs are similar enough."""
+    r = random.Random(11)
+    start, end = "notice: the nightly transfer of the account", "to the archive has ended without a fault"
+    names = [f"{r.getrandbits(40):010x}" for _ in range(3000)]
+    lines = [f"{start} {name} {end}" for name in [*names, *(f"{name[:-1]}_" for name in names[:40])]]
+    sets = [fuzzy_lines.shingles(line) for line in lines]
+    holders = collections.defaultdict(list)
+    for n, shingles in enumerate(sets):
+        for s in shingles:
+            holders[s].append(n)
+    links = np.zeros((len(lines), len(lines)), np.int16)
+    for numbers in holders.values():
+        links[np.ix_(numbers, numbers)] += 1
+    sizes = np.array([len(s) for s in sets])
+    pairs = np.argwhere(np.triu(links >= 0.8 * (sizes[:, None] + sizes - links), 1)).tolist()
+    assert 40 <= len(pairs) < 100
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 0.8).collect()
+    component = {x.doc_id: x.component for x in found}
+    assert all(component[a] == component[b] for a, b in pairs)
+    assert len(set(component.values())) == len(lines) - len(pairs)
+
+
 def test_licence_expressions():
     parse = licenses.parse_expression
     assert parse("MIT OR GPL-2.0-only AND ISC") == ["mit", "gpl-2.0-only", "isc", "AND", "OR"]
