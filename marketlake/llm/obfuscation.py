@@ -31,8 +31,9 @@ _SPACE, _OTHER, _NO_LETTER, _CLASSES = 0, 27, 28, 32
 _CLASS = bytes(
     _SPACE if chr(b) in " \t\n\v\f\r" else b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else _OTHER if b >= 128 else _NO_LETTER for b in range(256)
 )
-_SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*]){3,}\w(?!\S)")
-_DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][\d@$!|+.\-_*~]+[^\W\d_]|(?<!\S)[\d@$!|+]+[^\W\d_]")
+# Quotes and brackets may stand before a stretch, and any punctuation after it.
+_SPACED = re.compile(r"""(?<![^\s"'`(\[{<])\w(?:[ .\-_*]\w(?!\w)){3,}+(?=[^\w\s]*+(?:\s|\Z))""")
+_DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][\d@$!|+.\-_*~]+[^\W\d_]|(?<!\S)[\d@$!|+]+[^\W\d_]|[^\W\d_]\d+\Z")
 
 
 def character_model(rows: DataFrame) -> np.ndarray:
@@ -100,5 +101,10 @@ def is_disguised(word: str) -> bool:
 
 
 def spaced_words(text: str) -> list[str]:
-    """Stretches of at least four single letters with a space or separator between them."""
-    return _SPACED.findall(text)
+    """Stretches of at least four single letters with a space or separator between them.
+
+    Digits may stand for some of the letters.  The word "a" before a spaced word reads like
+    its first letter, so such a stretch is also given without it.
+    """
+    found = [stretch for stretch in _SPACED.findall(text) if any(map(str.isalpha, stretch))]
+    return found + [stretch[2:] for stretch in found if stretch.startswith("a ") and len(stretch) > 8]

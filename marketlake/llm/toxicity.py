@@ -37,7 +37,8 @@ def _word_values(letters: np.ndarray, value: Callable[[str], Any]) -> Callable[[
 
     def of_word(written: str) -> Any:
         word = written.rstrip(_AFTER).lstrip(_BEFORE)
-        return value(restore(word, letters) if is_disguised(word) else word)
+        # Only words written with spaces between their letters hold a space.
+        return value(restore(word, letters) if " " in word or is_disguised(word) else word)
 
     words = Remembered(of_word)
 

@@ -191,6 +191,20 @@ def test_disguised_words(spark):
     assert [obfuscation.restore(w, model) for w in ("1d10t", "stuuupid", "i d i o t")] == ["idiot", "stupid", "idiot"]
 
 
+def test_disguised_words_count_as_toxic(spark):
+    said = ["you idiot", "how dumb", "you", "how"]
+    few = ["these", "common", "words", "are", "in", "every", "text", "here"]
+    known = [f"{' '.join(random.Random(n).choices(few, k=30))} {said[n % 4]}" for n in range(400)]
+    toxic = ["you i d i o t", "you i d i o t.", 'you "i d i o t", yes', "you a i d i o t !", "1 d i 0 t", "i.d.i.o.t!", "how dum8", "how d u m b?"]
+    clean = ["r e k a", "1 2 3 4", "mi7", "a b c d.", "you"]
+    forms = [f"{' '.join(few * 4)} {form} {' '.join(few)}" for form in toxic + clean]
+    rows = spark.createDataFrame(list(enumerate(known + forms)), "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 4 < 2)) for n in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in rows.select("doc_id", toxicity.toxicity_score(rows, labels).alias("score")).collect()}
+    found = {form: scores[400 + n] >= 0.5 for n, form in enumerate(toxic + clean)}
+    assert found == dict.fromkeys(toxic, True) | dict.fromkeys(clean, False)
+
+
 def test_words_without_end():
     """Texts of one huge word or gap take time in proportion to their length, and no lasting memory."""
     library = Tokenizer.from_file(BYTES)
