@@ -1,15 +1,14 @@
 """Removal of passages that occur more than once in a corpus.
 
-Seed and extend.  Every stretch of ``min_words`` words contains a seed: the
+Every stretch of ``min_words`` words contains a seed: the
 least hash among its runs of ``SEED_WORDS`` words (winnowing).  Equal stretches
-pick equal seeds, so documents are joined on seeds alone, and a seed's
-occurrences are then extended word by word to both sides: an occurrence keeps
-each position of the ``min_words`` frame around the seed at which some other
-occurrence reads the same words.  Overlapping frames unite into the maximal
-repeats, whose words are removed everywhere.
-
-Shuffled are one row per seed occurrence, with five bytes for each frame
-position, and the documents once.  Seeds that hold more than their share of a
+pick equal seeds, so documents are joined on seeds alone.  An occurrence of a seed
+then keeps each position of the ``min_words`` frame around it at which some other
+occurrence has a frame with the same 64-bit hash.  Overlapping frames unite into the
+maximal repeats, whose words are removed everywhere.
+
+Shuffled are one row per seed occurrence, with the eight bytes of each frame's
+hash, and the documents once.  Seeds that hold more than their share of a
 sample of the corpus are dealt out by frame instead, and copies that meet in one
 Arrow batch are settled there, so a passage in a third of all documents does
 not gather in one task.
@@ -33,7 +32,7 @@ from marketlake.llm.windows import covered, sliding_minimum, window_hashes, word
 SEED_WORDS = 8
 # Frames per shuffled row; a seed that stays least for longer takes several rows.
 _MAX_FRAMES = 64
-_HASH_BYTES = 5
+_HASH_BYTES = 8
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -74,13 +73,12 @@ def _occurrences(batch: pa.RecordBatch, min_words: int, hot: np.ndarray) -> pa.R
     content = np.add.reduceat(frame * (frame | np.uint64(1)), start) ^ seed[start] ^ length.astype(np.uint64)
     _, of, count = np.unique(content, return_inverse=True, return_counts=True)
     again = count[of] > 1
-    low = frame.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
 
     def rows_of(take: np.ndarray, keys: np.ndarray, settled: bool, own_rows: bool) -> pa.RecordBatch:
         lengths = length[take]
         inside = np.repeat(start[take] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths) + np.arange(lengths.sum()) if len(take) else np.zeros(0, np.int64)
         offsets = np.concatenate(([0], np.cumsum(lengths * _HASH_BYTES))).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(take), [None, pa.py_buffer(offsets), pa.py_buffer(low[inside].tobytes())])
+        packed = pa.Array.from_buffers(pa.binary(), len(take), [None, pa.py_buffer(offsets), pa.py_buffer(frame[inside].astype("<u8").tobytes())])
         if settled:
             packed = pa.array([int(n).to_bytes(2, "little") for n in lengths], pa.binary())
         names = pa.array(row[start[take]], mask=None if own_rows else np.ones(len(take), bool))
@@ -117,11 +115,9 @@ def _repeated_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         packed = table["frames"].to_pylist()
         length = np.fromiter(map(len, packed), np.int64, len(packed)) // _HASH_BYTES
-        wide = np.zeros((int(length.sum()), 8), np.uint8)
-        wide[:, :_HASH_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _HASH_BYTES)
         seed = np.repeat(table["seed"].to_numpy().view(np.uint64), length)
         delegated = np.repeat(table["row"].is_null().to_numpy(), length)
-        frame = (wide.view("<u8").ravel() + np.uint64(1)) * _MIX ^ seed
+        frame = (np.frombuffer(b"".join(packed), "<u8") + np.uint64(1)) * _MIX ^ seed
         _, of = np.unique(frame, return_inverse=True)
         count = np.bincount(of, weights=1 + delegated)
         shared = (count[of] > 1) & ~delegated

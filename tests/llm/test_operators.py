@@ -60,6 +60,14 @@ def test_repeated_passages_go_everywhere(documents):
         assert (r.n_words, r.n_removed) == (len(words), len(gone))
 
 
+def test_passages_with_alike_hashes_stay(spark):
+    """Passages that share a seed but not all words, whose hashes have the same low 40 bits."""
+    shared = " ".join(f"w{n}" for n in range(33))
+    texts = [f"{shared} x2053 x534", f"{shared} x12 x974", f"{shared} x960 x2527", f"{shared} x1056 x2154"]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 35).collect()
+    assert {r.document.doc_id: r.kept_text for r in found} == dict(enumerate(texts))
+
+
 def test_exact_duplicates_keep_the_longest_then_the_least_id(documents):
     found = exact_dedup.exact_duplicates(documents).collect()
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
