@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
+    decontamination,
     exact_dedup,
     fuzzy_lines,
     licenses,
@@ -21,6 +22,7 @@ from marketlake.llm import (
     repeated_passages,
     sentence_pieces,
     simhash,
+    source_divergence,
     toxicity,
 )
 
@@ -125,3 +127,18 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         joined(labels).alias("labels"),
         "score",
     )
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and the words that set each apart."""
+    return source_divergence.source_divergence(_documents(spark, folder), least_documents=30, most_terms=50)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of how many items."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontamination.find_benchmark_passages(_documents(spark, folder), benchmark, window=10)
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
