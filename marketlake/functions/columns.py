@@ -105,13 +105,42 @@ def coin_label(coin_id: Column | str) -> Column:
     return F.upper(_col(coin_id))
 
 
+def _exact_decimal(amount: Column) -> Column:
+    """The exact value of a double between 2^52 and 10^34 in size; a plain cast keeps 17 digits only.
+
+    Dividing by a power of two and taking whole parts lose nothing, so the double is
+    cut into parts that fit a bigint.
+    """
+    size, step = F.abs(amount), float(2**52)
+    top = F.floor(size / step / step).cast("double")
+    middle = F.floor((size - top * step * step) / step).cast("double")
+    low = size - top * step * step - middle * step
+
+    def whole(part: Column) -> Column:
+        return part.cast("bigint").cast("decimal(38,0)")
+
+    large = whole(top) * 2**52 * 2**52 + whole(middle) * 2**52 + whole(low)
+    return F.when(amount < 0, -large).otherwise(large)
+
+
 def format_usd(amount: Column | str, decimals: int) -> Column:
     """``$`` and the amount with ',' every three integer digits.
 
     The double's exact binary value is rounded half to even, so 2.675 shows
-    as 2.67; negatives read ``$-5.00``; NULL stays NULL.
+    as 2.67 and 2^67 shows all its digits; negatives read ``$-5.00``; NULL stays NULL.
+    From 10^34 on, 17 digits are exact.
     """
-    return F.concat(F.lit("$"), F.format_number(_col(amount), decimals))
+    value = _col(amount)
+    size = F.abs(value)
+    # Between 2^40 and 2^52 up to twelve binary places follow the whole part.
+    rest = (size - F.floor(size)).cast("decimal(13,12)")
+    mixed = F.floor(size).cast("decimal(16,0)") + rest
+    text = (
+        F.when((size >= 2.0**52) & (size < 1e34), F.format_number(_exact_decimal(value), decimals))
+        .when((size >= 2.0**40) & (size < 2.0**52), F.format_number(F.when(value < 0, -mixed).otherwise(mixed), decimals))
+        .otherwise(F.format_number(value, decimals))
+    )
+    return F.concat(F.lit("$"), text)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

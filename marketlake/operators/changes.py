@@ -32,6 +32,33 @@ def price_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def versions_as_of(versions: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each lookup (coin_id, raw_time_stamp, as_of), the version that was current then.
+
+    Versions and lookups of a point are put in time order together, and each lookup takes
+    the last version before it.  That is one sort, however many versions and
+    lookups a point has; no pair of them is ever made.  ``later_versions`` counts what came after.
+    A NULL instant finds nothing.
+    """
+    known = versions.where(F.col("raw_time_stamp").isNotNull()).select(
+        *staging.STAGING_KEYS, F.col("valid_from").alias("at"), F.lit(False).alias("asks"), F.struct(*VALUES, "valid_from").alias("version")
+    )
+    asked = lookups.select(*staging.STAGING_KEYS, F.col("as_of").alias("at")).distinct().withColumn("asks", F.lit(True))
+    # A version that begins at the very moment asked for is current.
+    until_now = Window.partitionBy(*staging.STAGING_KEYS).orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.partitionBy(*staging.STAGING_KEYS)
+    current = F.last("version", ignorenulls=True).over(until_now)
+    later = F.count("version").over(every) - F.count("version").over(until_now)
+    rows = known.unionByName(asked, allowMissingColumns=True).withColumns({"current": current, "later_versions": later})
+    return rows.where("asks").select(
+        *staging.STAGING_KEYS,
+        F.col("at").alias("as_of"),
+        F.col("current").isNotNull().alias("known"),
+        *[F.col(f"current.{c}").alias(c) for c in (*VALUES, "valid_from")],
+        "later_versions",
+    )
+
+
 def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per coin: points that RAW gives, points staged, and where the two disagree.
 

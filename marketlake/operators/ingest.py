@@ -223,6 +223,25 @@ def load_report(todo: DataFrame) -> DataFrame:
     )
 
 
+def refused_report(refused: DataFrame) -> DataFrame:
+    """The load report of files that are set aside: nothing of them is loaded."""
+    return load_report(refused).select(
+        "file_name", "content_sha256", F.lit(LOAD_FAILED).alias("status"), "rows_parsed", F.lit(0).cast("bigint").alias("rows_loaded")
+    )
+
+
+def unread_files(listing: DataFrame, load_log: DataFrame, margin: str = "2 days") -> DataFrame:
+    """Files of a landing folder's listing that were never loaded, or written since their last load.
+
+    A load is stamped with its run's time, which may be later than the moment at which it listed
+    the folder, so files written up to ``margin`` before the stamp count too.  Their hash then
+    tells whether they are new; this only keeps old files from being opened.
+    """
+    loaded = load_log.where(F.col("status") == LOADED).groupBy("file_name").agg(F.max("loaded_at").alias("last_load"))
+    is_unread = F.col("last_load").isNull() | (F.col("modified_at") > F.col("last_load") - F.expr(f"interval {margin}"))
+    return listing.join(loaded, "file_name", "left").where(is_unread).drop("last_load")
+
+
 def raw_rows_for_load(todo: DataFrame, run_time: _dt.datetime) -> DataFrame:
     """RAW rows of one load: a row per document of every valid file that it attempts."""
     return split_documents(todo).select(
@@ -301,3 +320,36 @@ def with_problem(files: DataFrame) -> DataFrame:
 def validate_landing_files(files: DataFrame) -> DataFrame:
     """Each landing file's name with its first problem (or 'ok') and its document count."""
     return with_problem(files).select("file_name", "problem", "documents")
+
+
+def _bad_value(item):
+    """A pair item that is neither a number, a numeric string nor null."""
+    return item.isNotNull() & ~F.is_variant_null(item) & ~is_number(item)
+
+
+def _has_bad_values(doc):
+    """True when a series of the document holds a value that can't be read."""
+    bad = F.lit(False)
+    for name in ("prices", "market_caps", "total_volumes"):
+        arr = F.coalesce(variant_array(doc, f"$.{name}"), F.array().cast("array<variant>"))
+        bad = bad | F.exists(
+            arr,
+            lambda e: F.when(
+                variant_array(e).isNotNull(),
+                _bad_value(F.try_variant_get(e, "$[0]", "variant")) | _bad_value(F.try_variant_get(e, "$[1]", "variant")),
+            ).otherwise(~F.is_variant_null(e)),
+        )
+    return bad
+
+
+def screen_landing(files: DataFrame) -> DataFrame:
+    """Landing files with a quarantine reason (NULL when the file is accepted).
+
+    A file is quarantined when it is not exactly one JSON value, or when a
+    series holds a value that is neither a number, a numeric string nor null
+    (an element that is not a ``[t, v]`` pair counts as such a value).
+    """
+    reason = F.when(~is_single_json("content"), F.lit("not_json")).when(
+        F.exists(file_documents(), _has_bad_values), F.lit("bad_value")
+    )
+    return files.withColumn("reason", reason)

@@ -8,7 +8,7 @@ a failing report into an error after every check has been reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAGING_NOT_NULL = ["coin_id", "date_time", "price"]
@@ -92,6 +92,39 @@ def check_suite(staging: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+def null_metrics(columns: list[str]) -> list[Column]:
+    """Metrics for ``DataFrame.observe``: the rows of each column that are NULL."""
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+
+
+REPEATED_KEYS = "repeated_keys"
+
+
+def observe_mart(mart: DataFrame, observation: Observation) -> DataFrame:
+    """Count the daily table's NULLs and repeated keys while it is written.
+
+    A key's second row marks it as repeated.  The moving average has sorted the
+    rows by coin and day already, so numbering them needs neither shuffle nor sort.
+    """
+    number = F.row_number().over(Window.partitionBy(*MART_UNIQUE).orderBy(*MART_UNIQUE))
+    numbered = mart.withColumn("_number", number)
+    return numbered.observe(observation, *null_metrics(MART_NOT_NULL), F.count_if(F.col("_number") == 2).alias(REPEATED_KEYS)).drop("_number")
+
+
+def observed_report(spark: SparkSession, staging: dict[str, int], mart: dict[str, int]) -> DataFrame:
+    """The report of ``check_suite`` from metrics observed during the writes."""
+    found = [("staging", "not_null", c, staging[c]) for c in STAGING_NOT_NULL]
+    found += [("mart", "unique_combination", ",".join(MART_UNIQUE), mart[REPEATED_KEYS])]
+    found += [("mart", "not_null", c, mart[c]) for c in MART_NOT_NULL]
+    return spark.createDataFrame([(*row, row[-1] == 0) for row in found], REPORT_SCHEMA)
+
+
+def with_failed_checks(staging: DataFrame) -> DataFrame:
+    """Staging rows that fail a declared check, with the names of the columns that must not be NULL."""
+    failed = F.filter(F.array(*[F.when(F.col(c).isNull(), c) for c in STAGING_NOT_NULL]), lambda c: c.isNotNull())
+    return staging.withColumn("failed_not_null", failed).where(F.size("failed_not_null") > 0)
+
+
 def raise_on_failures(report: DataFrame) -> DataFrame:
     """Raise ``QualityCheckError`` listing every failed check; return the report otherwise.
 

@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import coin_from_file_name, epoch_ms_to_timestamp
-from marketlake.functions.json import pair_time, pair_value, parse_document, series, typed_series
+from marketlake.functions.json import SERIES, pair_time, pair_value, parse_document, series, typed_series
 from marketlake.sources.tables import STAGING_COLUMNS
 
 STAGING_KEYS = ["coin_id", "raw_time_stamp"]
@@ -167,6 +169,68 @@ def align_series(raw: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_pairs(tolerance_ms: int):
+    """A function of two sorted arrays of instants: for each of the first, where in the second its matches lie.
+
+    Those are all pairs at the same instant, or else at the nearest one within the tolerance, the
+    earlier of two.  Binary search keeps the work in proportion to the document.
+    """
+
+    @F.arrow_udf("array<struct<first: int, size: int>>")
+    def nearest(wanted: pa.Array, others: pa.Array) -> pa.Array:
+        found = []
+        for times, other in zip(wanted, others, strict=True):
+            if times.values is None:
+                found.append(None)
+                continue
+            t = np.array(times.values.fill_null(0), np.int64)
+            o = np.array(other.values.drop_null() if other.values is not None else [], np.int64)
+            nulls = len(other.values) - len(o) if other.values is not None else 0  # they are sorted first
+            first = np.searchsorted(o, t)
+            size = np.zeros(len(t), np.int64)
+            if len(o):
+                before, after = o[np.maximum(first - 1, 0)], o[np.minimum(first, len(o) - 1)]
+                chosen = np.where((after < t) | ((after != t) & (before < t) & (t - before <= after - t)), before, after)
+                first, end = np.searchsorted(o, chosen), np.searchsorted(o, chosen, "right")
+                size = np.where((np.abs(chosen - t) <= tolerance_ms) & np.array(times.values.is_valid()), end - first, 0)
+            found.append([{"first": int(f) + nulls + 1, "size": int(n)} for f, n in zip(first, size, strict=True)])
+        return pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("size", pa.int32())])))
+
+    return nearest
+
+
+def align_series_nearest(raw: DataFrame, tolerance_ms: int = 2 * 60 * 60 * 1000) -> DataFrame:
+    """Like ``align_series``, but a price without a cap or volume at its instant takes the nearest one.
+
+    Caps and volumes are looked for separately, in the same document and within the tolerance.
+    ``cap_offset_ms`` and ``volume_offset_ms`` are how much later the taken pair is than the price.
+    """
+    nearest = _nearest_pairs(tolerance_ms)
+    docs = with_documents(raw).select(
+        "file_name", "coin_id", "ingestion_timestamp", *(F.sort_array(typed_series(F.col("doc"), name)).alias(c) for c, name in zip("pcv", SERIES, strict=True))
+    )
+    places = [nearest(_times(F.col("p")), F.coalesce(_times(F.col(c)), F.array().cast("array<bigint>"))).alias(f"{c}_at") for c in "cv"]
+
+    def taken(c: str) -> Column:
+        return F.transform(f"{c}_at", lambda r: F.when(r["size"] > 0, F.slice(c, r["first"], r["size"]))).alias(f"{c}s")
+
+    zipped = docs.select("*", *places).select(
+        "file_name", "coin_id", "ingestion_timestamp", F.explode(F.arrays_zip(F.col("p").alias("pp"), taken("c"), taken("v"))).alias("z")
+    )
+    paired = zipped.select("*", F.explode_outer("z.cs").alias("cc")).select("*", F.explode_outer("z.vs").alias("vv"))
+    return paired.select(
+        "file_name",
+        "coin_id",
+        F.col("z.pp.t").alias("raw_time_stamp"),
+        F.col("z.pp.v").alias("price"),
+        F.col("cc.v").alias("market_cap"),
+        F.col("vv.v").alias("total_volume"),
+        (F.col("cc.t") - F.col("z.pp.t")).alias("cap_offset_ms"),
+        (F.col("vv.t") - F.col("z.pp.t")).alias("volume_offset_ms"),
+        "ingestion_timestamp",
+    )
+
+
 def latest_version(candidates: DataFrame, keys: list[str] | None = None, with_file_name: bool = True) -> DataFrame:
     """Keep one row per key: newest ingestion, then greatest file name, price, cap, volume.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import day_start
-from marketlake.operators import analytics, approx, audit, changes, marts, quality, serving, staging
+from marketlake.operators import analytics, approx, audit, changes, coverage, marts, quality, serving, staging
 from marketlake.plans import storage, stored_tables
 from marketlake.session import new_run_folder
 from marketlake.sources import tables
@@ -57,6 +57,11 @@ def align_series(spark: SparkSession, root: str) -> DataFrame:
     return staging.align_series(_raw(spark, root))
 
 
+def align_series_nearest(spark: SparkSession, root: str) -> DataFrame:
+    """Each price pair with the cap and volume of its instant, or of the nearest within two hours."""
+    return staging.align_series_nearest(_raw(spark, root))
+
+
 def coin_from_file_name(spark: SparkSession, root: str) -> DataFrame:
     """Coin id of every distinct RAW file name."""
     return audit.coin_from_file_names(_raw(spark, root))
@@ -439,6 +444,12 @@ def price_version_history(spark: SparkSession, root: str) -> DataFrame:
     return changes.price_versions(_raw(spark, root))
 
 
+def point_in_time_prices(spark: SparkSession, root: str) -> DataFrame:
+    """For every staged point, the version that RAW held when it was staged."""
+    lookups = _history(spark, root).select(*staging.STAGING_KEYS, F.col("ingestion_timestamp").alias("as_of"))
+    return changes.versions_as_of(changes.price_versions(_raw(spark, root)), lookups)
+
+
 def reconcile_raw_staging(spark: SparkSession, root: str) -> DataFrame:
     """Per coin, whether the history holds what RAW gives."""
     return changes.reconcile(_raw(spark, root), _history(spark, root))
@@ -447,3 +458,15 @@ def reconcile_raw_staging(spark: SparkSession, root: str) -> DataFrame:
 def mart_changes_after_load(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows that the next incremental load would add or change; writes nothing."""
     return changes.mart_changes(_raw(spark, root), _history(spark, root))
+
+
+def plan_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The fetches that fill the missing days of all requested coins."""
+    today = F.lit(staging.high_watermark_value(_history(spark, root)).date())
+    return coverage.plan_backfill(tables.coin_requests(spark, root), _mart(spark, root), today)
+
+
+def trace_requests_to_mart(spark: SparkSession, root: str) -> DataFrame:
+    """How far each requested coin got on its way to the daily table."""
+    sources = (tables.coin_requests, tables.api_responses, tables.landing_files, tables.load_log, tables.raw_market_data, tables.price_history)
+    return coverage.trace_requests(*(read(spark, root) for read in sources))

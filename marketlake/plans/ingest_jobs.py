@@ -108,13 +108,15 @@ def load_files(
     lake: str,
     run_time: _dt.datetime,
     prior_log: DataFrame | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """Load new or changed landing files into RAW, then log every attempt.
 
     RAW is appended before the load log, so a crash between the two repeats
     the load (which the staging model absorbs) and never loses it.  Files
     that fail to parse are logged as LOAD_FAILED without stopping the rest.
-    Returns the load report.
+    With ``screen`` so are files with values that staging can't read; they are set
+    aside under ``<lake>/quarantine`` with their reason.  Returns the load report.
     """
     raw_path = storage.raw_path(lake)
     log_path = storage.load_log_path(lake)
@@ -122,11 +124,19 @@ def load_files(
     if prior_log is not None:
         log = prior_log.unionByName(log)
     # Freeze the work list so RAW and the log are written from the same set of files.
-    todo_path = f"{lake}/_loads/{run_time:%Y%m%dT%H%M%S%f}"
-    ops.pending_files(files, log).select("file_name", "content").write.mode("overwrite").parquet(todo_path)
-    todo = spark.read.schema("file_name string, content string").parquet(todo_path)
-    storage.append_raw(ops.raw_rows_for_load(todo, run_time), raw_path)
-    report = ops.load_report(todo)
+    stamp = f"{run_time:%Y%m%dT%H%M%S%f}"
+    todo_path = f"{lake}/_loads/{stamp}"
+    pending = ops.pending_files(files, log)
+    pending = ops.screen_landing(pending) if screen else pending.withColumn("reason", F.lit(None).cast("string"))
+    pending.select("file_name", "content", "reason").write.mode("overwrite").parquet(todo_path)
+    todo = spark.read.schema("file_name string, content string, reason string").parquet(todo_path)
+    accepted = todo.where("reason IS NULL")
+    storage.append_raw(ops.raw_rows_for_load(accepted, run_time), raw_path)
+    report = ops.load_report(accepted)
+    if screen:
+        refused = todo.where("reason IS NOT NULL")
+        refused.write.mode("overwrite").parquet(f"{lake}/quarantine/load={stamp}")
+        report = report.unionByName(ops.refused_report(refused))
     storage.append_load_log(ops.log_entries(report, run_time), log_path)
     return report
 

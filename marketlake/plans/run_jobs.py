@@ -1,6 +1,6 @@
 """One daily run of the whole lake as a single Spark application.
 
-fetch -> land -> load the files this run landed (new or changed) -> merge
+fetch -> land -> load every new or changed landing file -> merge
 into staging -> rebuild the daily table -> check both.  Every step is safe to
 repeat: landing replaces a key's file, loading skips files already loaded
 unchanged and stamps changed ones later than everything before, the staging
@@ -15,7 +15,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import landing_key
 from marketlake.operators import ingest, marts, quality, staging
 from marketlake.plans import storage, stored_tables
 from marketlake.plans.history_jobs import incremental_merge
@@ -44,6 +43,9 @@ def load_time(spark: SparkSession, lake: str, run_time: _dt.datetime) -> _dt.dat
     with the same run time must not stamp its rows at the mark.
     """
     raw = storage.read_raw(spark, storage.raw_path(lake))
+    last_day = raw.agg(F.max(storage.INGESTION_DATE)).first()[0]  # from folder names
+    if last_day is not None:
+        raw = raw.where(F.col(storage.INGESTION_DATE) == F.lit(last_day))
     newest = max(
         staging.high_watermark_value(raw),
         staging.high_watermark_value(storage.read_staging(spark, storage.staging_root(lake))),
@@ -51,6 +53,13 @@ def load_time(spark: SparkSession, lake: str, run_time: _dt.datetime) -> _dt.dat
     return max(run_time, newest + _dt.timedelta(microseconds=1))
 
 
+def landing_files_of(spark: SparkSession, lake: str, listed: DataFrame) -> DataFrame:
+    """The landing files named in a listing, read from the folders of their dates."""
+    dates = [r[0] for r in listed.select(storage.LANDING_DATE).distinct().collect()]
+    files = storage.read_landing(spark, storage.landing_path(lake), dates)
+    return files.join(listed.select("file_name"), "file_name", "left_semi")
+
+
 def daily_run(
     spark: SparkSession,
     lake: str,
@@ -70,18 +79,15 @@ def daily_run(
     responses_from_attempts(fetch_attempts(requests, transport)).write.mode("overwrite").parquet(fetch_log)
     responses = spark.read.schema(tables.SCHEMAS["api_responses"]).parquet(fetch_log)
 
-    winners = ingest.landing_winners(responses)
-    storage.write_landing(winners, storage.landing_path(lake))
-    # Load only the files that this run landed: list the folders of its fetch
-    # dates (a few calendar days), then keep its own keys.
-    manifest = responses.where(ingest.is_usable_response()).select(
-        landing_key("symbol", "fetched_at").alias("file_name")
-    ).distinct()
-    dates = [r[0] for r in manifest.select(storage.landing_date_of().alias("d")).distinct().collect()]
-    files = storage.read_landing(spark, storage.landing_path(lake), dates).join(manifest, "file_name", "left_semi")
+    storage.write_landing(ingest.landing_winners(responses), storage.landing_path(lake))
+    # Everything in the landing folder that isn't loaded yet, also what an earlier run landed and then
+    # stopped.  Only the folders of those files' dates (calendar days) are read.
+    log = storage.read_load_log(spark, storage.load_log_path(lake))
+    unread = ingest.unread_files(storage.list_landing(spark, storage.landing_path(lake)), log)
+    files = landing_files_of(spark, lake, unread)
     table = storage.staging_root(lake)
     stored_tables.finish_open_swaps(spark, table)
-    load_files(spark, files, lake, load_time(spark, lake, run_time))
+    load_files(spark, files, lake, load_time(spark, lake, run_time), screen=True)
 
     incremental_merge(spark, storage.read_raw(spark, storage.raw_path(lake)), table)
     staged = storage.read_staging(spark, table)

@@ -605,6 +605,53 @@ SELECT c.coin_id, CAST(row_number() OVER (ORDER BY first_seen ASC NULLS LAST, c.
 FROM coins c LEFT JOIN kpi k ON k.coin_id = c.coin_id"""
 
 
+POINT_IN_TIME_PRICES_SQL = f"""WITH versions AS ({PRICE_VERSION_HISTORY_SQL}),
+lookups AS (SELECT DISTINCT coin_id, raw_time_stamp, ingestion_timestamp AS as_of FROM price_history)
+SELECT l.*, v.coin_id IS NOT NULL AS known, v.price, v.market_cap, v.total_volume, v.valid_from,
+       (SELECT count(*) FROM versions n
+        WHERE n.coin_id = l.coin_id AND n.raw_time_stamp = l.raw_time_stamp AND n.valid_from > l.as_of) AS later_versions
+FROM lookups l LEFT JOIN versions v
+  ON v.coin_id = l.coin_id AND v.raw_time_stamp = l.raw_time_stamp AND v.valid_from <= l.as_of
+     AND (v.valid_to > l.as_of OR v.valid_to IS NULL)"""
+
+PUBLISH_CHECKED_MART_SQL = f"""WITH merged AS ({STAGE_PRICES_INCREMENTAL_SQL}),
+passed AS (SELECT * FROM merged WHERE coin_id IS NOT NULL AND date_time IS NOT NULL AND price IS NOT NULL),
+published AS ({DAILY_MARKET_MART_SQL.replace("FROM price_history", "FROM passed")})
+SELECT * FROM published"""
+
+PLAN_BACKFILL_SQL = f"""WITH requested AS ({NORMALIZE_REQUESTS_SQL}), daily AS ({DAILY_MARKET_MART_SQL}),
+last AS (SELECT max(ingestion_timestamp)::DATE AS today FROM price_history),
+days AS (
+  SELECT coin, request_id, vs_currency, interval, today, unnest(generate_series(today - (days - 1), today, INTERVAL 1 DAY))::DATE AS day
+  FROM requested, last WHERE days >= 1
+)
+SELECT coin, request_id, vs_currency, interval, (any_value(today) - min(day) + 1)::INTEGER AS fetch_days, count(*) AS missing_days
+FROM days WHERE NOT EXISTS (SELECT 1 FROM daily WHERE coin_id = coin AND date_time::DATE = day)
+GROUP BY coin, request_id, vs_currency, interval"""
+
+
+def _latest_by_coin(name: str, time: str, table: str) -> str:
+    coin = f"lower(trim({name}, E' \\t\\n\\r'))"
+    return f"(SELECT {coin} AS coin, max({time}) AS at FROM {table} GROUP BY 1)"
+
+
+TRACE_REQUESTS_TO_MART_SQL = f"""WITH requested AS ({NORMALIZE_REQUESTS_SQL}), answered AS ({FILTER_EMPTY_RESPONSES_SQL}),
+traced AS (
+  SELECT coin, f.at AS fetched_at, l.at AS landed_at, g.at AS loaded_at, r.at AS raw_at, s.at AS staged_at, d.at AS last_day
+  FROM requested
+  LEFT JOIN {_latest_by_coin("symbol", "fetched_at", "answered")} f USING (coin)
+  LEFT JOIN {_latest_by_coin("split_part(file_name, '/', 2)", "modified_at", "landing_files")} l USING (coin)
+  LEFT JOIN {_latest_by_coin("split_part(file_name, '/', 2)", "loaded_at", "load_log WHERE status = 'LOADED'")} g USING (coin)
+  LEFT JOIN {_latest_by_coin("split_part(file_name, '/', 2)", "ingestion_timestamp", "raw_market_data")} r USING (coin)
+  LEFT JOIN {_latest_by_coin("coin_id", "ingestion_timestamp", "price_history")} s USING (coin)
+  LEFT JOIN {_latest_by_coin("coin_id", "date_trunc('day', date_time)", "price_history")} d USING (coin)
+)
+SELECT *, CASE WHEN fetched_at IS NULL THEN 'fetched_at' WHEN landed_at IS NULL THEN 'landed_at'
+               WHEN loaded_at IS NULL THEN 'loaded_at' WHEN raw_at IS NULL THEN 'raw_at'
+               WHEN staged_at IS NULL THEN 'staged_at' WHEN last_day IS NULL THEN 'last_day' END AS missing_stage
+FROM traced"""
+
+
 def reference_sql_by_job() -> dict[str, str]:
     """Job name to reference SQL, for every constant in this module named ``<JOB>_SQL``."""
     out = {}

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,14 +130,19 @@ def write_landing(files: DataFrame, path: str) -> None:
     )
 
 
-def read_landing(spark: SparkSession, path: str, dates: Iterable[_dt.date] | None = None) -> DataFrame:
+def _landing_date_folder(path: str, date: _dt.date | None) -> str:
+    # The name that Spark's writers give a NULL partition value.
+    return f"{path}/{LANDING_DATE}={date.isoformat() if date else '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def read_landing(spark: SparkSession, path: str, dates: Iterable[_dt.date | None] | None = None) -> DataFrame:
     """The landing folder as ``(file_name, content, modified_at, size_bytes)``.
 
     With ``dates`` only the folders of those fetch dates are listed and read.
     The text writer ends every file with one line break; it is removed so
     the content (and its hash) equals the payload that was landed.
     """
-    folders = [path] if dates is None else [f"{path}/{LANDING_DATE}={d.isoformat()}" for d in sorted(dates)]
+    folders = [path] if dates is None else [_landing_date_folder(path, d) for d in dates]
     folders = [folder for folder in folders if path_exists(spark, folder)]
     if not folders:
         return spark.createDataFrame([], _schema(SCHEMAS["landing_files"]))
@@ -151,6 +156,15 @@ def read_landing(spark: SparkSession, path: str, dates: Iterable[_dt.date] | Non
     )
 
 
+def list_landing(spark: SparkSession, path: str) -> DataFrame:
+    """(landing_date, file_name, modified_at) of every file in the landing folder; no file is opened."""
+    if path_exists(spark, path):
+        files = spark.read.format("binaryFile").option("basePath", path).load(path)
+        if LANDING_DATE in files.columns:  # else the folder is empty
+            return files.select(F.col(LANDING_DATE).cast("date"), F.col("file_name").cast("string"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    return spark.createDataFrame([], f"{LANDING_DATE} date, file_name string, modified_at timestamp_ntz")
+
+
 def read_landing_tree(spark: SparkSession, path: str) -> DataFrame:
     """A folder in the ``raw_data/<coin>/<date>.json`` layout, one row per file.
 
@@ -209,9 +223,9 @@ def staging_exists(spark: SparkSession, table_root: str) -> bool:
     return stored_tables.table_exists(spark, table_root)
 
 
-def replace_table(df: DataFrame, table_root: str) -> None:
-    """Rewrite the staging table in full."""
-    stored_tables.replace_rows(_with_event_month(df), table_root, EVENT_MONTH)
+def replace_table(df: DataFrame, table_root: str, measure: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Rewrite the staging table in full; ``measure`` may observe the rows as they are written."""
+    stored_tables.replace_rows(_with_event_month(df), table_root, EVENT_MONTH, measure=measure)
 
 
 def _same_columns(a: StructType, b: StructType) -> bool:
@@ -274,11 +288,13 @@ def upsert_staging(
 # ---------------------------------------------------------------- MART
 
 
-def replace_mart(mart: DataFrame, root: str) -> DataFrame:
-    """Replace the daily table of the lake in full and read it back."""
+def replace_mart(mart: DataFrame, root: str, measure: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replace the daily table of the lake in full and read it back.
+
+    Readers see the old table until the new one is complete.
+    """
     spark = mart.sparkSession
-    stored_tables.finish_open_swaps(spark, mart_path(root))
-    stored_tables.replace_rows(mart, mart_path(root))
+    stored_tables.replace_rows(mart, mart_path(root), measure=measure)
     return read_mart(spark, root)
 
 

@@ -2,23 +2,24 @@
 
 Layout of one table::
 
-    <table>/data/...            the rows, in partition folders if the table has a partition column
-    <table>/_log/table.json     its columns; written when the first version is complete
-    <table>/_log/<run>.start    a replacement whose rows are complete in <table>/_pending/<run>
-    <table>/_log/<run>.commit   the same replacement, now in the table
-
-The first version goes straight to ``data``: without ``table.json`` nobody
-takes it for a table.  Every later one is written to a pending folder first,
-so a writer that stops in the middle of the swap leaves all rows behind, and
-``finish_open_swaps`` completes it.  Writers call that before they read the
-table.  One writer per table is assumed.
+    <table>/data, <table>/data_b   the rows, in partition folders if the table has a partition column
+    <table>/_log/table.json        its columns, and which of the two folders is current
+    <table>/_log/<run>.start       a replacement of partitions, complete in <table>/_pending/<run>
+    <table>/_log/<run>.commit      the same replacement, now in the table
+
+A new version of the whole table is written to the folder that isn't current, and
+then ``table.json`` is exchanged in one step: readers see the old version until the
+new one is complete, and a writer that stops changes nothing.  New partitions
+are written to a pending folder first, so a writer that stops in the middle of
+their swap leaves all rows behind, and ``finish_open_swaps`` completes it.
+Writers call that before they read the table.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = file_system(spark, path)
+    """Write a small file under another name and then rename it, so nobody sees half of it."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    fs, p = file_system(spark, draft)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    target = fs.makeQualified(hadoop.Path(path))
+    overwrite = context._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), context._jsc.hadoopConfiguration()).rename(fs.makeQualified(p), target, overwrite)
+
+
+def _has_text(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).getLen() > 0)
 
 
 def _read_json(spark: SparkSession, path: str) -> dict:
@@ -60,13 +74,14 @@ def _description(table: str) -> str:
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     """True once a first version of the table is complete."""
-    return path_exists(spark, _description(table))
+    return _has_text(spark, _description(table))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows with the columns they were written with, partition column included."""
-    schema = StructType.fromJson(_read_json(spark, _description(table))["schema"])
-    return spark.read.schema(schema).parquet(f"{table}/data").select(*schema.names)
+    described = _read_json(spark, _description(table))
+    schema = StructType.fromJson(described["schema"])
+    return spark.read.schema(schema).parquet(f"{table}/{described['folder']}").select(*schema.names)
 
 
 def _write_rows(rows: DataFrame, path: str, partition: str | None, whole: bool = True) -> None:
@@ -76,26 +91,34 @@ def _write_rows(rows: DataFrame, path: str, partition: str | None, whole: bool =
 
 def _swap_in(spark: SparkSession, table: str, run_id: str, plan: dict) -> None:
     pending = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{table}/_pending/{run_id}")
-    _write_rows(pending, f"{table}/data", plan["partition"], plan["whole"])
-    _write_text(spark, _description(table), json.dumps({"schema": plan["schema"]}))
+    folder = _read_json(spark, _description(table))["folder"]
+    _write_rows(pending, f"{table}/{folder}", plan["partition"], whole=False)
     _write_text(spark, f"{table}/_log/{run_id}.commit", "")
 
 
-def replace_rows(rows: DataFrame, table: str, partition: str | None = None, whole: bool = True) -> None:
+def replace_rows(
+    rows: DataFrame, table: str, partition: str | None = None, whole: bool = True, measure: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Replace the table by ``rows``, or with ``whole=False`` only the partitions that ``rows`` has.
 
     Rows are rebalanced by partition before they are written, so the number
     of files follows the size of the data and a large partition is split.
+    ``measure`` may add observed metrics; they are taken in the writing tasks,
+    each of which counts once however often it is tried.
     """
     spark = rows.sparkSession
-    plan = {"schema": rows.schema.jsonValue(), "partition": partition, "whole": whole}
     balanced = rows.hint("rebalance", partition) if partition else rows
-    if not table_exists(spark, table):
-        _write_rows(balanced, f"{table}/data", partition)
-        _write_text(spark, _description(table), json.dumps({"schema": plan["schema"]}))
+    balanced = measure(balanced) if measure else balanced
+    exists = table_exists(spark, table)
+    if whole or not exists:
+        current = _read_json(spark, _description(table))["folder"] if exists else "data_b"
+        folder = "data" if current == "data_b" else "data_b"
+        _write_rows(balanced, f"{table}/{folder}", partition)
+        _write_text(spark, _description(table), json.dumps({"schema": rows.schema.jsonValue(), "folder": folder}))
         return
     run_id = uuid.uuid4().hex
     pending = f"{table}/_pending/{run_id}"
+    plan = {"schema": rows.schema.jsonValue(), "partition": partition}
     _write_rows(balanced, pending, partition)
     _write_text(spark, f"{table}/_log/{run_id}.start", json.dumps(plan))
     _swap_in(spark, table, run_id, plan)
@@ -103,13 +126,17 @@ def replace_rows(rows: DataFrame, table: str, partition: str | None = None, whol
 
 
 def finish_open_swaps(spark: SparkSession, table: str) -> list[str]:
-    """Complete replacements that stopped between ``start`` and ``commit``; returns their ids."""
+    """Complete replacements that stopped between ``start`` and ``commit``; returns their ids.
+
+    An empty ``start`` file is no start: its writer stopped before the table was touched.
+    Pending rows of an earlier run stay on disk; only the run that wrote them removes them.
+    """
     fs, log = file_system(spark, f"{table}/_log")
     if not fs.exists(log):
         return []
     names = {status.getPath().getName() for status in fs.listStatus(log)}
     started = sorted(name.removesuffix(".start") for name in names if name.endswith(".start"))
-    still_open = [run_id for run_id in started if f"{run_id}.commit" not in names]
+    still_open = [run_id for run_id in started if f"{run_id}.commit" not in names and _has_text(spark, f"{table}/_log/{run_id}.start")]
     for run_id in still_open:
         _swap_in(spark, table, run_id, _read_json(spark, f"{table}/_log/{run_id}.start"))
     return still_open

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import epoch_ms_to_timestamp
-from marketlake.functions.json import is_number, is_single_json, variant_array
 from marketlake.operators import ingest, marts, staging
 from marketlake.plans import storage, stored_tables
 from marketlake.sources.tables import MART_COLUMNS, RAW_COLUMNS, SCHEMAS, STAGING_COLUMNS
@@ -198,38 +197,6 @@ def read_daily(spark: SparkSession, lake: str) -> DataFrame:
 # ---------------------------------------------------------------- landing files
 
 
-def _bad_value(item):
-    """A pair item that is neither a number, a numeric string nor null."""
-    return item.isNotNull() & ~F.is_variant_null(item) & ~is_number(item)
-
-
-def _has_bad_values(doc):
-    bad = F.lit(False)
-    for name in ("prices", "market_caps", "total_volumes"):
-        arr = F.coalesce(variant_array(doc, f"$.{name}"), F.array().cast("array<variant>"))
-        bad = bad | F.exists(
-            arr,
-            lambda e: F.when(
-                variant_array(e).isNotNull(),
-                _bad_value(F.try_variant_get(e, "$[0]", "variant")) | _bad_value(F.try_variant_get(e, "$[1]", "variant")),
-            ).otherwise(~F.is_variant_null(e)),
-        )
-    return bad
-
-
-def screen_landing(files: DataFrame) -> DataFrame:
-    """Landing files with a quarantine reason (NULL when the file is accepted).
-
-    A file is quarantined when it is not exactly one JSON value, or when a
-    series holds a value that is neither a number, a numeric string nor null
-    (an element that is not a ``[t, v]`` pair counts as such a value).
-    """
-    reason = F.when(~is_single_json("content"), F.lit("not_json")).when(
-        F.exists(ingest.file_documents(), _has_bad_values), F.lit("bad_value")
-    )
-    return files.withColumn("reason", reason)
-
-
 def landing_to_raw(files: DataFrame) -> DataFrame:
     """RAW rows of accepted files, stamped with the file's modification time."""
     return ingest.split_documents(files, "modified_at").select(

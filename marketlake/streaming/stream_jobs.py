@@ -150,7 +150,7 @@ def landing_to_staging(spark: SparkSession, landing_stream: DataFrame, history:
         storage.replace_table(history.select(*tables.STAGING_COLUMNS), staging_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with stored_tables.written(mb.screen_landing(batch), f"{lake}/_batches") as screened:
+        with stored_tables.written(ingest.screen_landing(batch), f"{lake}/_batches") as screened:
             bad = screened.where(F.col("reason").isNotNull()).select(
                 "file_name", F.col("reason").alias("problem"), "modified_at", "size_bytes", "content"
             )

@@ -46,6 +46,24 @@ def test_failed_first_day_then_reruns_at_the_same_run_time(spark, tmp_path):
     assert _run(spark, lake, 200, '{"prices": [[1704326400000, 11]]}') == ([(1704326400000, 11.0)], 2, 1)
 
 
+def test_files_that_a_stopped_run_landed_are_loaded_by_the_next(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    assert _run(spark, lake, 200, '{"prices": [[1704326400000, 10]]}') == ([(1704326400000, 10.0)], 1, 1)
+    # Landed, never loaded; one holds a value that can't be read, one has no date in its name.
+    left = [
+        ("raw_data/beta/2024-01-04.json", '{"prices": [[1704240000000, 7]]}'),
+        ("raw_data/beta/2024-01-03.json", '{"prices": [[1704153600000, "x"]]}'),
+        ("raw_data/gamma/notes", '{"prices": [[1704240000000, 8]]}'),
+    ]
+    storage.write_landing(spark.createDataFrame(left, "file_name string, content string"), storage.landing_path(lake))
+    prices, raw_rows, _ = _run(spark, lake, 200, '{"prices": [[1704326400000, 10]]}')
+    assert (prices, raw_rows) == ([(1704240000000, 7.0), (1704240000000, 8.0), (1704326400000, 10.0)], 3)
+    log = {r["file_name"]: r["status"] for r in storage.read_load_log(spark, storage.load_log_path(lake)).collect()}
+    assert log["raw_data/beta/2024-01-03.json"] == "LOAD_FAILED" and log["raw_data/beta/2024-01-04.json"] == "LOADED"
+    held = spark.read.parquet(f"{lake}/quarantine").select("file_name", "reason", "content").collect()
+    assert [tuple(r) for r in held] == [("raw_data/beta/2024-01-03.json", "bad_value", left[1][1])]
+
+
 def test_landing_folder_keeps_names_as_they_are_on_disk(spark, tmp_path):
     coins = ["plain", "two words", "50%25", "a+b", "münze", "_hidden", ".dot", "x{1}[2]*", "raw_data"]
     for coin in coins:

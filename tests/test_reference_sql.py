@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duckdb_result
 
-from marketlake.plans import history_jobs, ingest_jobs
+from marketlake.plans import history_jobs, ingest_jobs, publish_jobs
 from marketlake.plans.sql import reference_sql_by_job
 
 ORDERED = {"history_ascending", "coin_history_desc", "series_price_ma", "series_market_cap", "series_volume"}
@@ -14,7 +14,7 @@ WRITING = {"stage_prices_full", "stage_prices_incremental", "land_api_responses"
 
 
 def job(name):
-    for module in (history_jobs, ingest_jobs):
+    for module in (history_jobs, ingest_jobs, publish_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 
-from marketlake.operators import marts, staging
+from marketlake.operators import ingest, marts, staging
 from marketlake.plans import storage
 from marketlake.sources import tables
 from marketlake.streaming import micro_batches as mb
@@ -130,7 +130,7 @@ def test_landing_stream_equals_batch_on_dirty_tables(spark, odd):
 
     files = tables.landing_files(spark, odd)
     history = tables.price_history(spark, odd)
-    accepted = mb.screen_landing(files).where(F.col("reason").isNull())
+    accepted = ingest.screen_landing(files).where(F.col("reason").isNull())
     candidates = staging.align_series(mb.landing_to_raw(accepted)).withColumn(
         "date_time", epoch_ms_to_timestamp("raw_time_stamp")
     )
