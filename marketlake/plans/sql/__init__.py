@@ -652,6 +652,31 @@ SELECT *, CASE WHEN fetched_at IS NULL THEN 'fetched_at' WHEN landed_at IS NULL
 FROM traced"""
 
 
+STREAM_UNLOADED_FILES_SQL = """
+WITH log AS (SELECT file_name, content_sha256, status = 'LOADED' AS loaded, loaded_at FROM load_log),
+files AS (
+  SELECT f.file_name, modified_at AS landed_at,
+         (SELECT min(loaded_at) FROM log l WHERE l.file_name = f.file_name AND l.content_sha256 = sha256(f.content) AND loaded) AS loaded_at,
+         (SELECT count(*) FROM log l WHERE l.file_name = f.file_name AND l.content_sha256 = sha256(f.content) AND NOT loaded) AS failed_attempts
+  FROM landing_files f
+)
+SELECT * FROM files
+WHERE landed_at + INTERVAL 24 HOUR <= (SELECT max(loaded_at) FROM load_log)
+  AND (loaded_at IS NULL OR loaded_at > landed_at + INTERVAL 24 HOUR)"""
+
+STREAM_SILENCE_ALERTS_SQL = """
+WITH points AS (SELECT DISTINCT coin_id, date_time FROM price_history WHERE date_time IS NOT NULL),
+steps AS (SELECT coin_id, date_time AS last_seen, lead(date_time) OVER (PARTITION BY coin_id ORDER BY date_time) AS resumed_at FROM points)
+SELECT coin_id, last_seen, last_seen + INTERVAL 72 HOUR AS alert_at, resumed_at FROM steps
+WHERE coalesce(resumed_at, (SELECT max(date_time) FROM points)) > last_seen + INTERVAL 72 HOUR"""
+
+COMPACT_LANDING_DAYS_SQL = r"""
+WITH named AS (
+  SELECT *, try_cast(nullif(regexp_extract(file_name, '^raw_data/[^/]+/(\d{4}-\d{2}-\d{2})\.json$', 1), '') AS DATE)::TIMESTAMP AS day FROM landing_files
+)
+SELECT file_name, content, modified_at, size_bytes, day, coalesce(day < (SELECT max(day) FROM named), false) AS packed FROM named"""
+
+
 def reference_sql_by_job() -> dict[str, str]:
     """Job name to reference SQL, for every constant in this module named ``<JOB>_SQL``."""
     out = {}

@@ -37,7 +37,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under another name and then rename it, so nobody sees half of it."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     fs, p = file_system(spark, draft)
@@ -59,7 +59,8 @@ def _has_text(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).getLen() > 0)
 
 
-def _read_json(spark: SparkSession, path: str) -> dict:
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file."""
     fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
@@ -79,7 +80,7 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows with the columns they were written with, partition column included."""
-    described = _read_json(spark, _description(table))
+    described = read_json(spark, _description(table))
     schema = StructType.fromJson(described["schema"])
     return spark.read.schema(schema).parquet(f"{table}/{described['folder']}").select(*schema.names)
 
@@ -91,9 +92,9 @@ def _write_rows(rows: DataFrame, path: str, partition: str | None, whole: bool =
 
 def _swap_in(spark: SparkSession, table: str, run_id: str, plan: dict) -> None:
     pending = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{table}/_pending/{run_id}")
-    folder = _read_json(spark, _description(table))["folder"]
+    folder = read_json(spark, _description(table))["folder"]
     _write_rows(pending, f"{table}/{folder}", plan["partition"], whole=False)
-    _write_text(spark, f"{table}/_log/{run_id}.commit", "")
+    write_text(spark, f"{table}/_log/{run_id}.commit", "")
 
 
 def replace_rows(
@@ -111,18 +112,18 @@ def replace_rows(
     balanced = measure(balanced) if measure else balanced
     exists = table_exists(spark, table)
     if whole or not exists:
-        current = _read_json(spark, _description(table))["folder"] if exists else "data_b"
+        current = read_json(spark, _description(table))["folder"] if exists else "data_b"
         folder = "data" if current == "data_b" else "data_b"
         _write_rows(balanced, f"{table}/{folder}", partition)
-        _write_text(spark, _description(table), json.dumps({"schema": rows.schema.jsonValue(), "folder": folder}))
+        write_text(spark, _description(table), json.dumps({"schema": rows.schema.jsonValue(), "folder": folder}))
         return
     run_id = uuid.uuid4().hex
     pending = f"{table}/_pending/{run_id}"
     plan = {"schema": rows.schema.jsonValue(), "partition": partition}
     _write_rows(balanced, pending, partition)
-    _write_text(spark, f"{table}/_log/{run_id}.start", json.dumps(plan))
+    write_text(spark, f"{table}/_log/{run_id}.start", json.dumps(plan))
     _swap_in(spark, table, run_id, plan)
-    _delete(spark, pending)
+    delete(spark, pending)
 
 
 def finish_open_swaps(spark: SparkSession, table: str) -> list[str]:
@@ -138,11 +139,12 @@ def finish_open_swaps(spark: SparkSession, table: str) -> list[str]:
     started = sorted(name.removesuffix(".start") for name in names if name.endswith(".start"))
     still_open = [run_id for run_id in started if f"{run_id}.commit" not in names and _has_text(spark, f"{table}/_log/{run_id}.start")]
     for run_id in still_open:
-        _swap_in(spark, table, run_id, _read_json(spark, f"{table}/_log/{run_id}.start"))
+        _swap_in(spark, table, run_id, read_json(spark, f"{table}/_log/{run_id}.start"))
     return still_open
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made itself."""
     fs, p = file_system(spark, path)
     fs.delete(p, True)
 
@@ -158,4 +160,4 @@ def written(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     try:
         yield rows.sparkSession.read.schema(rows.schema).parquet(path)
     finally:
-        _delete(rows.sparkSession, path)
+        delete(rows.sparkSession, path)

@@ -190,3 +190,64 @@ def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "stream_land_responses")
     land_response_stream(spark, read_table_stream(spark, root, "api_responses"), lake)
     return mb.read_landed(spark, lake).select("file_name", "response_id", "fetched_at", "content")
+
+
+# ---------------------------------------------------------------- landed but not loaded
+
+_WATCH_DDL = (
+    "file_name string, content_sha256 string, landed_at timestamp_ntz, loaded_at timestamp_ntz, failed_attempts bigint, seen_until timestamp_ntz"
+)
+
+
+def watch_unloaded(spark: SparkSession, landing_stream: DataFrame, log_stream: DataFrame, lake: str) -> None:
+    """Follow landing files and load-log entries in one stream, in whatever order they arrive.
+
+    A batch adds one row per file content, without the content itself.  A join
+    of two streams would have to drop what is later than its watermark; here a load that
+    comes late still completes its file's report.
+    """
+    time, number = F.lit(None).cast("timestamp_ntz"), F.lit(0).cast("bigint")
+    landed = landing_stream.select(
+        "file_name", ingest.content_sha256().alias("content_sha256"), F.col("modified_at").alias("landed_at"), time.alias("loaded_at"), number.alias("failed_attempts"), time.alias("seen_until")
+    )
+    is_loaded = F.col("status") == ingest.LOADED
+    logged = log_stream.select(
+        "file_name",
+        "content_sha256",
+        time.alias("landed_at"),
+        F.when(is_loaded, F.col("loaded_at")).alias("loaded_at"),
+        F.when(is_loaded, 0).otherwise(1).cast("bigint").alias("failed_attempts"),
+        F.col("loaded_at").alias("seen_until"),
+    )
+    run_available(
+        landed.unionByName(logged),
+        lambda batch, batch_id: mb.write_batch_partition(_by_content(batch), f"{lake}/landing_watch", batch_id),
+        f"{lake}/_checkpoints/landing_watch",
+    )
+
+
+def _by_content(events: DataFrame) -> DataFrame:
+    return events.groupBy("file_name", "content_sha256").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.min("loaded_at").alias("loaded_at"),
+        F.sum("failed_attempts").alias("failed_attempts"),
+        F.max("seen_until").alias("seen_until"),
+    )
+
+
+def unloaded_files(spark: SparkSession, lake: str, within: str = "24 hours") -> DataFrame:
+    """Landing files without a load ``within`` their landing, as far as the load log has come.
+
+    A load of the same content counts whenever it was made; one that came too late is named.
+    """
+    seen = mb.read_batch_table(spark, f"{lake}/landing_watch", _WATCH_DDL)
+    deadline = F.col("landed_at") + F.expr(f"interval {within}")
+    due = _by_content(seen).where((deadline <= seen.agg(F.max("seen_until")).scalar()) & (F.col("loaded_at").isNull() | (F.col("loaded_at") > deadline)))
+    return due.select("file_name", "landed_at", "loaded_at", "failed_attempts")
+
+
+def stream_unloaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files that were not loaded within a day, from both tables read as streams."""
+    lake = new_run_folder(spark, "stream_unloaded_files")
+    watch_unloaded(spark, read_table_stream(spark, root, "landing_files"), read_table_stream(spark, root, "load_log"), lake)
+    return unloaded_files(spark, lake)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from compare import diff, duckdb_result
 
-from marketlake.plans import history_jobs, ingest_jobs, publish_jobs
+from marketlake.plans import history_jobs, ingest_jobs, landing_archive, publish_jobs
 from marketlake.plans.sql import reference_sql_by_job
+from marketlake.streaming import silence, stream_jobs
 
 ORDERED = {"history_ascending", "coin_history_desc", "series_price_ma", "series_market_cap", "series_volume"}
 # Jobs that rebuild a table through the writers; they take longer, so they run on one data set.
@@ -14,7 +15,7 @@ WRITING = {"stage_prices_full", "stage_prices_incremental", "land_api_responses"
 
 
 def job(name):
-    for module in (history_jobs, ingest_jobs, publish_jobs):
+    for module in (history_jobs, ingest_jobs, publish_jobs, landing_archive, silence, stream_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -49,8 +50,6 @@ def test_replay_by_day_equals_full_rebuild(spark):
     [("stream_raw_to_staging", "stage_prices_full"), ("stream_land_responses", "land_api_responses")],
 )
 def test_streams_match_the_batch_sql(spark, odd, stream_job, batch_name):
-    from marketlake.streaming import stream_jobs
-
     got = getattr(stream_jobs, stream_job)(spark, odd).toPandas()
     want = duckdb_result(reference_sql_by_job()[batch_name], odd)
     assert diff(got, want) == []

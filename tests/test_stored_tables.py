@@ -31,7 +31,7 @@ def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_p
     stored_tables.replace_rows(_rows(spark, 1), table)
     with monkeypatch.context() as stopped:
         # The writer stops once its rows are on disk.
-        stopped.setattr(stored_tables, "_write_text", lambda *_: None)
+        stopped.setattr(stored_tables, "write_text", lambda *_: None)
         stored_tables.replace_rows(_rows(spark, 2), table)
     before = stored_tables.read_table(spark, table)
     assert _stored(spark, table) == [1]
