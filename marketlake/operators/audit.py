@@ -18,6 +18,19 @@ LANDING_PATH_PATTERN = r"^raw_data/[a-z0-9-]+/(\d{4})-(\d{2})-(\d{2})\.json\z"
 LATE_AFTER_HOURS = 48
 
 
+def _prices_without(other: str) -> Column:
+    """Price pairs at whose instant another series has none; a pair without an instant has no match.
+
+    The instants lie sorted in ``<series>_at``.  Set operations hash them, so the work grows with the document
+    and not with its square; only instants that a document repeats are searched for.
+    """
+    times = F.col("prices_at")
+    missing = F.array_except(times, F.col(f"{other}_at"))
+    repeats = F.filter(times, lambda t, n: (n > 0) & (t == F.get(times, n - 1)))
+    untimed = F.size("prices") - F.size(times)
+    return (F.size(missing) + F.size(F.filter(repeats, lambda t: F.array_contains(missing, t))) + untimed).cast("int")
+
+
 def series_coverage(raw: DataFrame) -> DataFrame:
     """Per RAW row: pair counts of each series and prices lacking a cap or volume."""
     # Each step's columns are used several times by the next, so every document is parsed once.
@@ -28,18 +41,16 @@ def series_coverage(raw: DataFrame) -> DataFrame:
         *(F.coalesce(typed_series(F.col("doc"), name), F.array().cast("array<struct<t: bigint, v: double>>")).alias(name) for name in SERIES),
     )
 
-    def without(name: str) -> Column:
-        times = F.transform(name, lambda x: x["t"])
-        return F.size(F.filter("prices", lambda p: ~F.coalesce(F.array_contains(times, p["t"]), F.lit(False)))).cast("int")
-
     return typed.select(
+        "*", *(F.sort_array(F.filter(F.transform(name, lambda x: x["t"]), lambda t: t.isNotNull())).alias(f"{name}_at") for name in SERIES)
+    ).select(
         "file_name",
         "ingestion_timestamp",
         F.size("prices").alias("n_prices"),
         F.size("market_caps").alias("n_caps"),
         F.size("total_volumes").alias("n_volumes"),
-        without("market_caps").alias("prices_without_cap"),
-        without("total_volumes").alias("prices_without_volume"),
+        _prices_without("market_caps").alias("prices_without_cap"),
+        _prices_without("total_volumes").alias("prices_without_volume"),
         F.size(F.filter("prices", lambda p: p["v"].isNull())).cast("int").alias("null_prices"),
     )
 

@@ -56,17 +56,22 @@ def urllib_call(url: str, params: dict, timeout: float) -> tuple:
         return None, None, str(exc)
 
 
+def fetch_one(url_template: str, call: Caller, timeout: float, pause: float, coin: str, request_id: int | None, **params) -> tuple:
+    """One row of ``RESPONSE_SCHEMA``, followed by the pause that the API's rate limit asks for."""
+    status, body, error = call(url_template.format(coin=coin), params, timeout)
+    fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if pause:
+        time.sleep(pause)
+    return coin, request_id, fetched, status, body, error
+
+
 def _fetcher(url_template: str, call: Caller, timeout: float, pause: float):
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for req in pdf.itertuples(index=False):
-                params = {"vs_currency": req.vs_currency, "days": int(req.days), "interval": req.interval}
-                status, body, error = call(url_template.format(coin=req.coin), params, timeout)
-                fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                rows.append((req.coin, req.request_id, fetched, status, body, error))
-                if pause:
-                    time.sleep(pause)
+            rows = [
+                fetch_one(url_template, call, timeout, pause, r.coin, r.request_id, vs_currency=r.vs_currency, days=int(r.days), interval=r.interval)
+                for r in pdf.itertuples(index=False)
+            ]
             yield pd.DataFrame(
                 rows, columns=["coin", "request_id", "fetched_at", "http_status", "body", "error"]
             ).astype({"http_status": "Int32"})
@@ -107,8 +112,12 @@ def fetch_market_charts(requests: DataFrame, transport: Transport) -> DataFrame:
     request fails or returns nothing usable are skipped; ``fetch_attempts``
     keeps them.
     """
-    responses = fetch_attempts(requests, transport)
-    return responses.where(is_usable_response()).select("coin", "request_id", "fetched_at", F.col("body").alias("payload"))
+    return usable_payloads(fetch_attempts(requests, transport))
+
+
+def usable_payloads(attempts: DataFrame) -> DataFrame:
+    """The payloads of the attempts that brought one."""
+    return attempts.where(is_usable_response()).select("coin", "request_id", "fetched_at", F.col("body").alias("payload"))
 
 
 def fetch_attempts(requests: DataFrame, transport: Transport) -> DataFrame:

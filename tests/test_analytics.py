@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import analytics, approx, models, staging
@@ -111,3 +112,26 @@ def test_models_report_holdout_and_regimes(spark, sf001):
     regimes = models.price_regimes(mart, k=3).collect()
     assert len({r["coin_id"] for r in regimes}) == len(regimes)
     assert {r["regime"] for r in regimes} <= {0, 1, 2}
+
+
+def _walk(coin, returns):
+    prices = [100.0]
+    for r in returns:
+        prices.append(prices[-1] * (1 + r))
+    return [(coin, D0 + dt.timedelta(days=n), p, None, None, sum(prices[max(0, n - 6) : n + 1]) / len(prices[max(0, n - 6) : n + 1])) for n, p in enumerate(prices)]
+
+
+def test_forecast_finds_a_planted_alternation(spark):
+    rows = [r for c in range(8) for r in _walk(f"c{c}", [(0.02 + 0.001 * c) * (-1) ** (n + c) for n in range(60)])]
+    forecast = {r["coin_id"]: r for r in models.forecast_next_day(_mart(spark, rows)).collect()}
+    assert len(forecast) == 8 and all(r["holdout_accuracy"] > 0.95 for r in forecast.values())
+    assert all(r["direction"] == ("up" if int(c[1:]) % 2 == 0 else "down") for c, r in forecast.items())
+
+
+def test_regimes_separate_calm_from_wild_coins(spark):
+    rows = [r for c in range(10) for r in _walk(f"c{c}", [(0.001 if c < 5 else 0.2) * (-1) ** (n + c) for n in range(40)])]
+    regime = {r["coin_id"]: r["regime"] for r in models.price_regimes(_mart(spark, rows), k=2).collect()}
+    assert len({regime[f"c{c}"] for c in range(5)}) == len({regime[f"c{c}"] for c in range(5, 10)}) == 1 and regime["c0"] != regime["c9"]
+    with pytest.raises(ValueError, match="10 coins"):
+        models.price_regimes(_mart(spark, rows), k=11)
+    assert models.price_regimes(_mart(spark, []), k=4).count() == 0
