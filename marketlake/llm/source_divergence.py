@@ -24,7 +24,7 @@ _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _SHARE_UNIT = 1_000_000_000
 _SMOOTHING = 5
 # Shares that one task holds as a matrix of sources by terms, 8 bytes each.
-_SHARES_PER_SHARD = 4_000_000
+_SHARES_PER_SHARD = 250_000
 
 
 def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
