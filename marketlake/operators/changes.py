@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import coin_from_file_name
 from marketlake.operators import marts, staging
 from marketlake.operators.audit import dedup_history_keys
 from marketlake.sources.tables import STAGING_COLUMNS
@@ -85,10 +86,14 @@ def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
 def mart_changes(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Daily rows that the next incremental load would add, remove or change.
 
-    Nothing is written: the load is merged in the plan only.
+    Nothing is written: the load is merged in the plan only.  Of both daily tables only the
+    coins that the load brings are built.
     """
-    old = marts.daily_market_mart(history.select(*STAGING_COLUMNS)).alias("old")
-    new = marts.daily_market_mart(staging.stage_incremental(raw, history)).alias("new")
+    arrived = staging.raw_since(raw, staging.high_watermark_value(history))
+    coins = arrived.select(coin_from_file_name("file_name").alias("coin_id")).distinct()
+    touched = history.select(*STAGING_COLUMNS).join(coins, "coin_id", "left_semi")
+    old = marts.daily_market_mart(touched)
+    new = marts.daily_market_mart(staging.merge_updates(touched, staging.stage_prices(arrived)))
     key = ["coin_id", "date_time"]
     same_key = F.col("old.coin_id").eqNullSafe(F.col("new.coin_id")) & F.col("old.date_time").eqNullSafe(
         F.col("new.date_time")

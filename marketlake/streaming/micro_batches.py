@@ -25,11 +25,14 @@ KEYS = staging.STAGING_KEYS
 WINNER_COLUMNS = STAGING_COLUMNS + ["file_name"]
 BATCH = "batch_id"
 COIN_FOLDER = "coin_folder"
+# Folders of the daily table.  A batch rewrites those of its coins, so few coins cost little, and
+# many coins still fill files of a decent size.
+COIN_FOLDERS = 64
 
 
 def coin_folder(coin_id: str = "coin_id"):
-    """Partition value of a coin: safe in a path whatever the coin is called."""
-    return F.hex(F.xxhash64(coin_id))
+    """The folder that a coin shares with others."""
+    return F.pmod(F.xxhash64(coin_id), F.lit(COIN_FOLDERS)).cast("int")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
