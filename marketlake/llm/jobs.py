@@ -101,11 +101,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document with lines, how many it has and how many stay when similar lines of the corpus are kept once."""
-    lines = fuzzy_lines.repeated_lines(_documents(spark, folder), similarity=0.8)
-    return lines.groupBy("row").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_lines"), F.count_if("kept").alias("n_kept")
-    ).drop("row")
+    """For each document, its number of lines and the lines that stay when similar lines of the corpus are kept once."""
+    found = fuzzy_lines.lines_to_keep(_documents(spark, folder), similarity=0.8)
+    return found.select("doc_id", "n_lines", F.size("kept_lines").cast("long").alias("n_kept"), "kept_lines")
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

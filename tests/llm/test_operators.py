@@ -129,6 +129,42 @@ def test_packed_ids_are_whole(documents):
         assert [o for o, _ in sorted(held)] == [sum(n for _, n in sorted(held)[:k]) for k in range(len(held))]
 
 
+def character_shingles(line: str) -> set[str]:
+    return {line[n : n + 8] for n in range(max(1, len(line) - 7))}
+
+
+def test_line_similarities_equal_sets():
+    r = random.Random(3)
+    lines = [sentence(n, r.randint(1, 60)) for n in range(60)]
+    lines += [line[: r.randint(1, len(line))] + "x" for line in lines] + ["a", "ab", "ab\x00", "a" * 9000]
+    pairs = np.array([(r.randrange(len(lines)), r.randrange(len(lines))) for _ in range(500)] + [(n, n + 60) for n in range(60)] + [(121, 122), (120, 123)])
+    found = fuzzy_lines.similarities([line.encode() for line in lines], *pairs.T)
+    sets = [character_shingles(line) for line in lines]
+    assert found.tolist() == [len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs]
+
+
+def test_every_document_tells_its_kept_lines(spark, documents):
+    """Rows that repeat whole, NULL ids and texts, and column names that the operator uses too."""
+    found = fuzzy_lines.lines_to_keep(documents).collect()
+    assert len(found) == documents.count()
+    shared = sorted((r.n_lines, r.kept_lines) for r in found if r.doc_id == 4)
+    assert shared == [(1, []), (1, [0])]
+    assert [(r.n_lines, r.kept_lines) for r in found if r.doc_id in (0, 1, 2)] == [(0, [])] * 3
+    assert [(r.n_lines, r.kept_lines) for r in found if r.doc_id is None] == [(1, [0])]
+    lines = fuzzy_lines.repeated_lines(documents).collect()
+    assert len(lines) == sum(r.n_lines for r in found)
+    assert sum(r.kept for r in lines) == sum(len(r.kept_lines) for r in found) == len({r.component for r in lines})
+
+
+def test_a_crowded_band_in_several_groups_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_GROUP_LINES", 5)
+    crowded = spark.createDataFrame([(1, line, line, 1, b"", 23) for line in range(23)], "band long, line long, component long, size long, sketch binary, n long")
+    groups = collections.defaultdict(set)
+    for r in fuzzy_lines._in_groups(crowded).collect():
+        groups[r.group].add(r.line)
+    assert {p for lines in groups.values() for p in itertools.combinations(sorted(lines), 2)} == set(itertools.combinations(range(23), 2))
+
+
 def test_similar_lines_are_kept_once(spark):
     line = sentence(9, 40)
     texts = [f"{line}\n{sentence(10, 30)}\n\n", f"{line} end\n{sentence(11, 30)}", f" {line} ", None, ""]
@@ -142,7 +178,7 @@ def test_similar_lines_of_one_template_equal_all_pairs(spark):
     start, end = "notice: the nightly transfer of the account", "to the archive has ended without a fault"
     names = [f"{r.getrandbits(40):010x}" for _ in range(3000)]
     lines = [f"{start} {name} {end}" for name in [*names, *(f"{name[:-1]}_" for name in names[:40])]]
-    sets = [fuzzy_lines.shingles(line) for line in lines]
+    sets = [character_shingles(line) for line in lines]
     holders = collections.defaultdict(list)
     for n, shingles in enumerate(sets):
         for s in shingles:
