@@ -24,7 +24,6 @@ from marketlake.llm.obfuscation import character_model, is_disguised, restore, s
 from marketlake.session import new_run_folder
 
 SAMPLE_ROWS = 20_000
-MOST_TERMS = 50_000
 _BEGINNINGS = (4, 5)
 _LEAST_DOCUMENTS = 4
 _LEAST_WEIGHT = 1.5
@@ -89,6 +88,8 @@ def _logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps:
 def fit_toxicity_model(rows: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
     """Learn from at most about ``most_rows`` labelled texts; None if they don't hold both labels.
 
+    The sample also bounds the terms: each is in at least _LEAST_DOCUMENTS of its toxic texts.
+
     The character model counts all of ``rows``.  For the regression, each half of the
     sample is judged by terms weighed on the other half; the model then keeps
     weights from both.
@@ -122,8 +123,6 @@ def fit_toxicity_model(rows: DataFrame, labels: DataFrame, most_rows: int = SAMP
         .groupBy("term")
         .agg(*(F.sum(n).alias(n) for n in names))
         .where((toxic >= _LEAST_DOCUMENTS) & (F.log(share) >= _LEAST_WEIGHT))
-        .orderBy(toxic.desc(), "term")
-        .limit(MOST_TERMS)
         .toPandas()
     )
 
