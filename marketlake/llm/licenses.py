@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from marketlake.llm.batches import portions, referenced, texts
 
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+# Names of licences, and sentences that only the text of one licence has, as words.
 PHRASES = BASE_PHRASES | {
+    "affero general public license": "agpl",
     "apache license": "apache",
     "bsd license": "bsd",
     "cc by nc": "cc-by-nc",
@@ -25,13 +27,30 @@ PHRASES = BASE_PHRASES | {
     "cc by sa": "cc-by-sa",
     "cc0": "cc0",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
     "lesser general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "public domain": "public-domain",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this library is free software you can redistribute it and or modify it": "lgpl",
+    "this program is free software you can redistribute it and or modify it": "gpl",
 }
+# Licences that identifier tags name, without versions.
+LICENCES = (
+    "0bsd", "afl", "agpl", "apache", "artistic", "bsd", "bsl", "busl", "cc-by", "cc-by-nc", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa", "cc0",
+    "cddl", "cecill", "cpl", "ecl", "epl", "eupl", "gfdl", "gpl", "isc", "lgpl", "lppl", "mit", "mpl", "ms-pl", "ms-rl", "ncsa", "odbl", "ofl", "osl",
+    "postgresql", "psf", "python", "ruby", "sspl", "unlicense", "upl", "vim", "w3c", "wtfpl", "x11", "zlib", "zpl",
+)
+# A version may follow, and what versions add, as in gpl-2.0-or-later; a document may also define a licence of its own.
+_KNOWN = re.compile(rf"(?:{'|'.join(map(re.escape, LICENCES))})(?:-[0-9][a-z0-9.\-]*)?\+?|licenseref-.+")
 # Labels, and beginnings of identifiers, of licences that let texts be used and passed on.
-OPEN = ("apache", "bsd", "cc-by", "cc0", "gpl", "isc", "lgpl", "mit", "mpl", "public-domain", "unlicense")
+OPEN = ("0bsd", "agpl", "apache", "bsd", "bsl", "cc-by", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "ofl", "public-domain", "unlicense", "zlib")
 CLOSED = ("cc-by-nc", "cc-by-nd")
 _TAG = "spdx license identifier"
 _TAGGED = re.compile(r"spdx[^a-z0-9]license[^a-z0-9]identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
@@ -47,6 +66,10 @@ def is_open(label: str) -> bool:
     return label.startswith(OPEN) and not label.startswith(CLOSED)
 
 
+def is_known(identifier: str) -> bool:
+    return _KNOWN.fullmatch(identifier) is not None
+
+
 def parse_expression(text: str) -> list[str] | None:
     """A licence expression in postfix order; None if it isn't well formed.
 
@@ -97,6 +120,17 @@ def identifiers(postfix: list[str]) -> list[str]:
     return [token for token, following in zip(postfix, after, strict=True) if token not in _STRENGTH and following != "WITH"]
 
 
+def outermost(notices: list[dict]) -> list[dict]:
+    """The notices that are no part of a longer one, as "cc by" is of "cc by nc"."""
+    found, reached = [], 0
+    for notice in sorted(notices, key=lambda n: (n["word"], -len(n["phrase"]))):
+        end = notice["word"] + notice["phrase"].count(" ") + 1
+        if end > reached:
+            found.append(notice)
+            reached = end
+    return found
+
+
 class Scanner:
     """Finds phrases that stand in a text as whole consecutive words."""
 
@@ -119,10 +153,10 @@ class Scanner:
             start = end - len(phrase) - 1
             before, at = (before + line.count(" ", at, start), start) if start >= at else (line.count(" ", 0, start), start)
             notices.append({"word": before, "phrase": phrase, "label": label})
-        parsed = [p for e in _TAGGED.findall(text.decode()) if (p := parse_expression(e))] if tagged else []
+        parsed = [p for e in _TAGGED.findall(text.decode()) if (p := parse_expression(e)) and any(map(is_known, identifiers(p)))] if tagged else []
         values = [evaluate(p) for p in parsed]
-        allowed = [is_open(n["label"]) for n in notices] + [v[0] for v in values]
-        found = sorted({i for p in parsed for i in identifiers(p)})
+        allowed = [is_open(n["label"]) for n in outermost(notices)] + [v[0] for v in values]
+        found = sorted({i for p in parsed for i in identifiers(p) if is_known(i)})
         return len(words), notices, [v[1] for v in values], found, sum(allowed) / max(len(allowed), 1)
 
 
@@ -132,8 +166,10 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
     Returns (row, doc_id, n_words, notices, expressions, identifiers, score), one
     row per document.  ``notices`` has the word, counted from 0, at which each phrase starts, once
     for every place.  ``expressions`` are what follows identifier tags, with all
-    brackets; malformed ones are left out.  ``score`` is the share of notices and
-    expressions that allow use, 0 without any.  NULL texts read as empty.
+    brackets; malformed ones, and those that name no known licence, are left out.
+    ``identifiers`` are their known licences.  ``score`` is the share of notices and
+    expressions that allow use, 0 without any; a notice inside a longer one does not count
+    there.  NULL texts read as empty.
     """
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     notice = pa.list_(pa.struct([("word", pa.int64()), ("phrase", pa.string()), ("label", pa.string())]))

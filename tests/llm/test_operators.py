@@ -211,6 +211,33 @@ def test_licence_notices(spark, documents):
     assert found.identifiers == ["apache-2.0", "mit"] and found.score == 0.75
 
 
+@pytest.mark.parametrize(("text", "labels", "identifiers", "score"), [
+    ("SPDX-License-Identifier: see the file", [], [], 0.0),
+    ("SPDX-License-Identifier: GPL-2.0-or-later see the file", [], ["gpl-2.0-or-later"], 1.0),
+    ("SPDX-License-Identifier: MIT OR Ours\nSPDX-License-Identifier: LicenseRef-Ours", [], ["licenseref-ours", "mit"], 0.5),
+    ("Under CC BY-NC 4.0", ["cc-by", "cc-by-nc"], [], 0.0),
+    ("CC BY-NC, or CC BY", ["cc-by", "cc-by", "cc-by-nc"], [], 0.5),
+    ("GNU Lesser General Public License. All rights reserved.", ["gpl", "lgpl", "reserved"], [], 0.5),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of", ["mit"], [], 1.0),
+    ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided", ["bsd"], [], 1.0),
+    ("the mite license, a public domaine", [], [], 0.0),
+])
+def test_what_licence_texts_say(text, labels, identifiers, score):
+    """Notices and tags made up for the test."""
+    _, notices, _, found, share = licenses.Scanner(licenses.PHRASES).scan(text.encode())
+    assert (sorted(n["label"] for n in notices), found, share) == (labels, identifiers, score)
+
+
+def test_notices_equal_a_search_at_every_word():
+    r = random.Random(8)
+    words = sorted({w for phrase in licenses.PHRASES for w in phrase.split()})
+    text = " ".join(r.choice([*licenses.PHRASES, *words]) for _ in range(3000))
+    at = text.split()
+    expected = [(n, p) for n in range(len(at)) for p in licenses.PHRASES if at[n : n + p.count(" ") + 1] == p.split()]
+    _, notices, *_ = licenses.Scanner(licenses.PHRASES).scan(text.encode())
+    assert sorted((n["word"], n["phrase"]) for n in notices) == sorted(expected)
+
+
 def test_scores_learn_and_survive_odd_rows(spark, documents, labels):
     for frame in (documents, documents.limit(0)):
         assert quality_classifier.score_quality(frame, labels).count() == frame.count()
