@@ -1,18 +1,22 @@
 """Documents whose texts are equal but for white space, found by a stream with keyed state.
 
-Arriving documents are reduced to digests.  A stream keeps one entry per digest
-in disk-backed state that never expires: how many documents had it, the id
-of the one to keep, and where its text lies.  Every hit is then checked on its
-full bytes against the text that the entry points to.
+Arriving documents are written down with the digests of their texts.  A stream over
+them keeps one entry per digest in disk-backed state that never expires: how many
+documents had it, the id of the one to keep, and the load that holds its first text.
+A digest that comes again is a hit, and the full bytes of its texts are compared.
+
+With a lasting state folder, documents that arrive later are held against all that came before.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import WHITE_SPACE, portions, referenced, texts
@@ -23,84 +27,90 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# At most 1,000 digests can have more than this share of all documents each, so these entries are sent to every task.
+_CROWDED_SHARE = 1 / 1000
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        bare = [hashlib.sha256(t.translate(None, WHITE_SPACE)).digest() for t in texts(batch)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("doc_id"), pa.array(bare, pa.binary()), pa.compute.utf8_length(batch.column("text")).cast(pa.int64())],
-            ["row", "doc_id", "digest", "n_chars"],
-        )
-
-
-def _bare_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         bare = [t.translate(None, WHITE_SPACE) for t in texts(batch)]
         digests = [hashlib.sha256(t).digest() for t in bare]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(digests, pa.binary()), pa.array(bare, pa.binary())], ["row", "digest", "bare"])
+        n_chars = pa.compute.utf8_length(batch.column("text")).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), batch.column("doc_id"), pa.array(digests, pa.binary()), n_chars, pa.array(bare, pa.binary())],
+            ["row", "doc_id", "digest", "n_chars", "bare"],
+        )
 
 
-def _register(arrivals: DataFrame, folder: str) -> DataFrame:
-    """Run the stream over what has arrived; (digest, group_size, keeper) for each digest."""
-    spark = arrivals.sparkSession
-    # The longest text stays, then the least id; a NULL id only if no other has that length.
-    place = F.struct("n_chars", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("minus_id"), "row", "arrival")
-    entries = arrivals.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(place).alias("keeper"))
+def _register(spark: SparkSession, folder: str, schema: str, batch_bytes: int) -> DataFrame:
+    """Run the stream over what is new; (digest, group_size, first_load, keeper) for each digest that arrived."""
+    session = spark.newSession()  # its settings are its own
+    for name, value in {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(name, value)
+    arrivals = session.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/arrivals")
+    # The longest text stays, then the least id (a NULL id only if no other has that length), then the first to arrive.
+    place = F.struct(
+        "n_chars", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("minus_id"), "row", (-F.col("load")).alias("minus_load"), "arrival"
+    )
+    entries = arrivals.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("load").alias("first_load"), F.max(place).alias("keeper"))
+    written = []
 
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/registry/batch={batch}")
+        written.append(f"{folder}/registry/batch={batch}")
 
-    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
-    for name, value in _STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        stream = (
-            entries.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folder}/state")
-            .trigger(availableNow=True)
-            .foreachBatch(keep)
-            .start()
-        )
-        stream.awaitTermination()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-    changes = spark.read.schema(entries.schema).parquet(f"{folder}/registry")
-    # An entry only grows, so its last version has the largest values.
-    return changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keeper").alias("keeper"))
-
-
-def _check_bytes(rows: DataFrame, entries: DataFrame) -> None:
-    """Compare each text that shares its digest with the text that stays; fails on any difference."""
-    kept = entries.where("group_size > 1").select(F.col("keeper.row").alias("row"))
-    schema = "row long, digest binary, bare binary"
-    held = rows.join(kept.distinct(), "row", "left_semi").mapInArrow(_bare_texts, schema).select("digest", F.col("bare").alias("held"))
-    different = rows.mapInArrow(_bare_texts, schema).select("digest", "bare").join(held, "digest").where("bare != held")
-    if different.count():
+    stream = entries.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).foreachBatch(keep).start()
+    stream.awaitTermination()
+    changes = spark.read.schema(entries.schema).parquet(*written) if written else spark.createDataFrame([], entries.schema)
+    # An entry only grows, and what stays only rises, so the last version has the largest values.
+    return changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.min("first_load").alias("first_load"), F.max("keeper").alias("keeper"))
+
+
+def _check_bytes(arrivals: DataFrame, entries: DataFrame, load: int) -> None:
+    """Compare the bytes of all new texts whose digest is not new or not alone; fails on any difference.
+
+    Each is held against the others and against the text that came first, which the
+    entry locates.  Tasks send every text once however often they have it.
+    """
+    hits = entries.where("group_size > 1")
+    loads = [r.first_load for r in hits.select("first_load").distinct().collect()]
+    held = arrivals.where(F.col("load").isin(load, *loads)).select("digest", "bare")
+    different = held.join(hits.select("digest"), "digest", "left_semi").distinct().groupBy("digest").count().where("count > 1")
+    if not different.isEmpty():
         raise ValueError("texts with equal SHA-256 digests differ; exact deduplication can't go on")
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
+def exact_duplicates(documents: DataFrame, state_folder: str | None = None, batch_bytes: int = 1 << 40) -> DataFrame:
     """Which documents are equal once space, \\t, \\n, \\v, \\f and \\r are deleted.
 
     Returns (row, doc_id, digest, keep_id, group_size, kept), one row per
     document.  Of equal texts the one with the most characters as written stays,
     then the one with the least id (``doc_id`` must be a number); of rows that
     repeat whole, one.  NULL texts read as empty, and empty texts are equal.
+
+    Calls that name the same ``state_folder`` build on each other: groups and
+    what stays then span the documents of all calls so far, and of rows that repeat
+    whole the earliest stays.  A later and longer text takes the place of one
+    that an earlier call kept.  Every call counts as a new arrival, also of documents
+    that came before.  The folder must be shared by all executors, and calls must not
+    overlap.  Without it the state serves this call alone.
+
+    A micro-batch takes up to ``batch_bytes`` of the written arrivals, but at least one file.
     """
-    spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "exact_duplicates")
-    rows = referenced(documents)
+    spark = documents.sparkSession
+    folder, load = state_folder or new_run_folder(spark, "exact_duplicates"), time.time_ns()
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    rows.mapInArrow(_digests, f"row long, doc_id {doc_id}, digest binary, n_chars long").withColumn(
-        "arrival", F.monotonically_increasing_id()
-    ).write.parquet(f"{folder}/arrivals")
-    arrived = spark.read.parquet(f"{folder}/arrivals")
-    entries = _register(spark.readStream.schema(arrived.schema).parquet(f"{folder}/arrivals"), folder)
-    _check_bytes(rows, entries)
-    return arrived.join(entries, "digest").select(
-        "row", "doc_id", "digest", (-F.col("keeper.minus_id")).alias("keep_id"), "group_size", (F.col("arrival") == F.col("keeper.arrival")).alias("kept")
-    )
+    columns = f"row long, doc_id {doc_id}, digest binary, n_chars long"
+    referenced(documents).mapInArrow(_digests, f"{columns}, bare binary").withColumn("arrival", F.monotonically_increasing_id()).write.option(
+        "compression", "zstd"
+    ).parquet(f"{folder}/arrivals/load={load}")
+    _register(spark, folder, f"{columns}, arrival long, load long", batch_bytes).write.parquet(f"{folder}/entries/load={load}")
+    entries = spark.read.parquet(f"{folder}/entries/load={load}")
+    arrivals = spark.read.schema(f"{columns}, bare binary, arrival long, load long").parquet(f"{folder}/arrivals")
+    _check_bytes(arrivals, entries, load)
+
+    arrived = arrivals.where(F.col("load") == load).drop("bare")
+    crowded = F.broadcast(entries.where(F.col("group_size") > _CROWDED_SHARE * arrivals.count()))
+    found = arrived.join(crowded, "digest").unionByName(arrived.join(crowded, "digest", "left_anti").join(entries, "digest"))
+    stays = (F.col("load") == -F.col("keeper.minus_load")) & (F.col("arrival") == F.col("keeper.arrival"))
+    return found.select("row", "doc_id", "digest", (-F.col("keeper.minus_id")).alias("keep_id"), "group_size", stays.alias("kept"))

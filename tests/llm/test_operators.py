@@ -81,6 +81,27 @@ def test_exact_duplicates_keep_the_longest_then_the_least_id(documents):
         assert sum(r.kept for r in rows) == 1
 
 
+def test_later_arrivals_are_held_against_earlier_ones(spark, tmp_path):
+    def arrive(rows, batch_bytes=1 << 40):
+        documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        found = exact_dedup.exact_duplicates(documents, str(tmp_path / "state"), batch_bytes).collect()
+        return sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found)
+
+    assert arrive([(5, "a b"), (6, "ab"), (7, "c"), (8, "e f")]) == [(5, 5, 2, True), (6, 5, 2, False), (7, 7, 1, True), (8, 8, 1, True)]
+    # An equal text, a longer one, a new one, and a row that repeats whole; one file in each micro-batch.
+    again = [(9, "a\tb"), (10, " c "), (11, "d"), (8, "e f")]
+    assert arrive(again, batch_bytes=1) == [(8, 8, 2, False), (9, 5, 3, False), (10, 10, 2, True), (11, 11, 1, True)]
+    assert len(list((tmp_path / "state" / "registry").glob("batch=*"))) > 2
+
+
+def test_texts_that_only_share_a_digest_are_reported(spark):
+    arrivals = spark.createDataFrame([(b"1", b"one", 1), (b"1", b"other", 2), (b"2", b"x", 2), (b"2", b"x", 2)], "digest binary, bare binary, load long")
+    entries = spark.createDataFrame([(b"1", 2, 1), (b"2", 2, 2)], "digest binary, group_size long, first_load long")
+    exact_dedup._check_bytes(arrivals, entries.where("first_load = 2"), 2)
+    with pytest.raises(ValueError, match="differ"):
+        exact_dedup._check_bytes(arrivals, entries, 2)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     r = random.Random(3)
     texts = []
