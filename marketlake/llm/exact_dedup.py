@@ -66,13 +66,12 @@ def _register(spark: SparkSession, folder: str, schema: str, batch_bytes: int) -
     return changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.min("first_load").alias("first_load"), F.max("keeper").alias("keeper"))
 
 
-def _check_bytes(arrivals: DataFrame, entries: DataFrame, load: int) -> None:
+def _check_bytes(arrivals: DataFrame, hits: DataFrame, load: int) -> None:
     """Compare the bytes of all new texts whose digest is not new or not alone; fails on any difference.
 
     Each is held against the others and against the text that came first, which the
     entry locates.  Tasks send every text once however often they have it.
     """
-    hits = entries.where("group_size > 1")
     loads = [r.first_load for r in hits.select("first_load").distinct().collect()]
     held = arrivals.where(F.col("load").isin(load, *loads)).select("digest", "bare")
     different = held.join(hits.select("digest"), "digest", "left_semi").distinct().groupBy("digest").count().where("count > 1")
@@ -107,7 +106,9 @@ def exact_duplicates(documents: DataFrame, state_folder: str | None = None, batc
     _register(spark, folder, f"{columns}, arrival long, load long", batch_bytes).write.parquet(f"{folder}/entries/load={load}")
     entries = spark.read.parquet(f"{folder}/entries/load={load}")
     arrivals = spark.read.schema(f"{columns}, bare binary, arrival long, load long").parquet(f"{folder}/arrivals")
-    _check_bytes(arrivals, entries, load)
+    # Written down, the hits have a known size: where they are few, Spark sends them to the texts and leaves all others in place.
+    entries.where("group_size > 1").select("digest", "first_load").write.parquet(f"{folder}/hits/load={load}")
+    _check_bytes(arrivals, spark.read.parquet(f"{folder}/hits/load={load}"), load)
 
     arrived = arrivals.where(F.col("load") == load).drop("bare")
     crowded = F.broadcast(entries.where(F.col("group_size") > _CROWDED_SHARE * arrivals.count()))

@@ -96,10 +96,10 @@ def test_later_arrivals_are_held_against_earlier_ones(spark, tmp_path):
 
 def test_texts_that_only_share_a_digest_are_reported(spark):
     arrivals = spark.createDataFrame([(b"1", b"one", 1), (b"1", b"other", 2), (b"2", b"x", 2), (b"2", b"x", 2)], "digest binary, bare binary, load long")
-    entries = spark.createDataFrame([(b"1", 2, 1), (b"2", 2, 2)], "digest binary, group_size long, first_load long")
-    exact_dedup._check_bytes(arrivals, entries.where("first_load = 2"), 2)
+    hits = spark.createDataFrame([(b"1", 1), (b"2", 2)], "digest binary, first_load long")
+    exact_dedup._check_bytes(arrivals, hits.where("first_load = 2"), 2)
     with pytest.raises(ValueError, match="differ"):
-        exact_dedup._check_bytes(arrivals, entries, 2)
+        exact_dedup._check_bytes(arrivals, hits, 2)
 
 
 def test_near_duplicates_equal_all_pairs(spark):
