@@ -31,6 +31,12 @@ class ByteTokens:
 
     def __init__(self, vocabulary: bytes):
         described = json.loads(vocabulary)
+        split, model = described["pre_tokenizer"] or {}, described["model"]
+        if described["normalizer"] or (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) != ("ByteLevel", False, True):
+            raise ValueError("only byte-level vocabularies that leave the text as it is and split it by the usual pattern are supported")
+        changes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        if model["type"] != "BPE" or any(model.get(name) for name in changes):
+            raise ValueError("only plain BPE vocabularies are supported")
         byte_of = _byte_of()
         special = {t["content"]: t["id"] for t in described["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, token)): n for token, n in described["model"]["vocab"].items() if token not in special}

@@ -26,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2
 from marketlake.llm.batches import Remembered, portions, referenced
 
 _MARK = "▁"
-_NORMAL, _BYTE = 1, 6
+_NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
 _WORD = re.compile(f"{_MARK}+[^{_MARK}]*")
 END_ID = 2
 
@@ -40,6 +40,10 @@ class PieceTokens:
         normal = described.normalizer_spec
         if described.trainer_spec.model_type != described.trainer_spec.BPE or normal.precompiled_charsmap or normal.remove_extra_whitespaces:
             raise ValueError("only BPE models that leave the text as it is are supported")
+        if not normal.add_dummy_prefix or not normal.escape_whitespaces or described.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("only models that mark the space before each word, the first included, are supported")
+        if any(p.type in (_USER_DEFINED, _UNUSED) for p in described.pieces):
+            raise ValueError("models with user-defined or unused pieces are not supported")
         self.ids = {p.piece: n for n, p in enumerate(described.pieces) if p.type == _NORMAL}
         self.scores = {p.piece: p.score for p in described.pieces if p.type == _NORMAL}
         if any(_MARK in p.lstrip(_MARK) for p in self.ids):
@@ -48,6 +52,8 @@ class PieceTokens:
         self.texts = [p.replace(_MARK, " ") for p in self.pieces]
         self.written = [str(n) for n in range(len(self.pieces))]
         self.bytes = [n for n, p in enumerate(described.pieces) if p.type == _BYTE]
+        if len(self.bytes) != 256 or described.pieces[END_ID].piece != described.trainer_spec.eos_piece:
+            raise ValueError(f"only models with a piece for every byte and the end id {END_ID} are supported")
         self.ends = ahocorasick.Automaton()
         for piece, number in self.ids.items():
             # The id, its length, and which ids can come right before it: all that is known so far.
