@@ -75,6 +75,18 @@ def keep_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
     return named.join(rows.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Rows with the columns of their group; no task gathers a large group.
+
+    ``groups`` has one row per ``key``, and the sizes in ``size`` add up to ``total`` at
+    most.  So at most 1,000 groups can hold more than a thousandth of it, and those
+    are sent to the rows.  Both tables are read twice and should be stored ones.
+    """
+    large = F.broadcast(groups.where(F.col(size) > total / 1000))
+    others = rows.join(large, key, "left_anti").join(groups, key)
+    return rows.join(large, key).unionByName(others)
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by a long ``key`` so that no key is cut in two."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import WHITE_SPACE, portions, referenced, texts
+from marketlake.llm.batches import WHITE_SPACE, join_groups, portions, referenced, texts
 from marketlake.session import new_run_folder
 
 # State on disk, in files that take no more room than they need.
@@ -27,8 +27,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-# At most 1,000 digests can have more than this share of all documents each, so these entries are sent to every task.
-_CROWDED_SHARE = 1 / 1000
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +109,6 @@ def exact_duplicates(documents: DataFrame, state_folder: str | None = None, batc
     _check_bytes(arrivals, spark.read.parquet(f"{folder}/hits/load={load}"), load)
 
     arrived = arrivals.where(F.col("load") == load).drop("bare")
-    crowded = F.broadcast(entries.where(F.col("group_size") > _CROWDED_SHARE * arrivals.count()))
-    found = arrived.join(crowded, "digest").unionByName(arrived.join(crowded, "digest", "left_anti").join(entries, "digest"))
+    found = join_groups(arrived, entries, "digest", "group_size", arrivals.count())
     stays = (F.col("load") == -F.col("keeper.minus_load")) & (F.col("arrival") == F.col("keeper.arrival"))
     return found.select("row", "doc_id", "digest", (-F.col("keeper.minus_id")).alias("keep_id"), "group_size", stays.alias("kept"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import portions, referenced, run_starts, texts, whole_runs
+from marketlake.llm.batches import join_groups, portions, referenced, run_starts, texts, whole_runs
 from marketlake.llm.components import connected_components
 from marketlake.session import new_run_folder
 
@@ -121,7 +121,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, most_bits: int
     referenced(documents).mapInArrow(fingerprints, schema).write.parquet(f"{folder}/fingerprints")
     marked = spark.read.schema(schema).parquet(f"{folder}/fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    nodes = marked.groupBy("fingerprint").agg(first.alias("first"))
+    marked.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
     value = F.col("fingerprint")
     anchors = F.concat(_anchors(F.shiftrightunsigned(value, 32), 0), _anchors(value, 1))
     links = (
@@ -131,7 +132,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, most_bits: int
         .mapInArrow(lambda batches: _links(batches, most_bits), "a long, b long")
     )
     groups = connected_components(links, f"{folder}/components").toDF("fingerprint", "group")
-    grouped = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
-    least = grouped.groupBy("group").agg(F.min("first").alias("least"))
-    of_value = grouped.join(least, "group").select("fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("keep_row"))
-    return marked.join(of_value, "fingerprint").select("row", "doc_id", "fingerprint", "component_id", "keep_row")
+    nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint")).write.parquet(f"{folder}/grouped")
+    grouped = spark.read.parquet(f"{folder}/grouped")
+    grouped.groupBy("group").agg(F.min("first").alias("least"), F.count("*").alias("members")).write.parquet(f"{folder}/groups")
+    found = join_groups(grouped, spark.read.parquet(f"{folder}/groups"), "group", "members", grouped.count())
+    found.select("fingerprint", "copies", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("keep_row")).write.parquet(f"{folder}/values")
+    of_value = spark.read.parquet(f"{folder}/values")
+    return join_groups(marked, of_value, "fingerprint", "copies", marked.count()).select("row", "doc_id", "fingerprint", "component_id", "keep_row")
