@@ -78,10 +78,12 @@ def mart_path(root: str) -> str:
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    """Append documents to RAW, creating it on first use."""
-    rows.select(*RAW_COLUMNS).withColumn(INGESTION_DATE, F.col("ingestion_timestamp").cast("date")).write.mode(
-        "append"
-    ).partitionBy(INGESTION_DATE).parquet(path)
+    """Append documents to RAW, creating it on first use.
+
+    They are brought together by day first, so that not every task writes a file for every day.
+    """
+    dated = rows.select(*RAW_COLUMNS).withColumn(INGESTION_DATE, F.col("ingestion_timestamp").cast("date"))
+    dated.hint("rebalance", INGESTION_DATE).write.mode("append").partitionBy(INGESTION_DATE).parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -285,6 +287,16 @@ def upsert_staging(
     return summary
 
 
+def upsert_days(spark: SparkSession, table_root: str, updates: DataFrame, day: str, keys: list[str]) -> None:
+    """Upsert each day's updates into the table, oldest day first, committing after each day.
+
+    The result is that of one ``upsert_staging`` per value of the date column ``day``.
+    """
+    # No rows yet: this creates the table, or brings it to the updates' columns.
+    upsert_staging(spark, table_root, spark.createDataFrame([], updates.drop(day).schema), keys, persist=False)
+    stored_tables.upsert_series(_with_event_month(updates), table_root, day, keys, EVENT_MONTH)
+
+
 # ---------------------------------------------------------------- MART
 
 

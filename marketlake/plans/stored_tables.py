@@ -6,6 +6,8 @@ Layout of one table::
     <table>/_log/table.json        its columns, and which of the two folders is current
     <table>/_log/<run>.start       a replacement of partitions, complete in <table>/_pending/<run>
     <table>/_log/<run>.commit      the same replacement, now in the table
+    <table>/_updates/<run>         rows of a series of upserts that ``table.json`` names
+    <table>/_updates/<run>/_committed/<date>   an empty file for each of the upserts that counts
 
 A new version of the whole table is written to the folder that isn't current, and
 then ``table.json`` is exchanged in one step: readers see the old version until the
@@ -23,8 +25,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.operators.staging import merge_updates
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path (local, HDFS, object store) and the path itself."""
@@ -82,7 +87,53 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows with the columns they were written with, partition column included."""
     described = read_json(spark, _description(table))
     schema = StructType.fromJson(described["schema"])
-    return spark.read.schema(schema).parquet(f"{table}/{described['folder']}").select(*schema.names)
+    rows = spark.read.schema(schema).parquet(f"{table}/{described['folder']}").select(*schema.names)
+    series = described.get("series")
+    return _with_series(rows, f"{table}/{series['folder']}", series["step"], series["keys"]) if series else rows
+
+
+def _with_series(rows: DataFrame, folder: str, step: str, keys: list[str]) -> DataFrame:
+    """The rows after the committed upserts: of each key its newest update; NULL keys match nothing."""
+    fs, committed = file_system(rows.sparkSession, f"{folder}/_committed")
+    dates = [status.getPath().getName() for status in fs.listStatus(committed)] if fs.exists(committed) else []
+    if not dates:
+        return rows
+    updates = rows.sparkSession.read.parquet(folder).where(F.col(step) <= F.lit(max(dates)).cast("date"))
+    has_key = F.concat(*[F.col(k).cast("string") for k in keys]).isNotNull()
+    newest = updates.where(has_key).groupBy(*keys).agg(F.max(F.struct(step, *rows.columns)).alias("w")).select("w.*")
+    return merge_updates(rows, newest.unionByName(updates.where(~has_key)), keys)
+
+
+def upsert_series(rows: DataFrame, table: str, step: str, keys: list[str], partition: str) -> None:
+    """Upsert the rows of each ``step`` (a date column) in turn, committing after each one.
+
+    ``rows`` has at most one row per step and key, and the table exists.  All rows are
+    written once.  A commit then only says that one more step counts, so it takes
+    no longer when the table is large, and readers merge the steps committed so
+    far.  At the end the merged table is written whole.  After a stop the
+    committed steps stay part of the table, and ``finish_open_swaps`` writes it.
+    """
+    spark = rows.sparkSession
+    folder = f"_updates/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table}/{folder}")
+    steps = spark.read.parquet(f"{table}/{folder}").select(step).distinct().collect()
+    series = {"folder": folder, "step": step, "keys": keys, "partition": partition}
+    write_text(spark, _description(table), json.dumps({**read_json(spark, _description(table)), "series": series}))
+    for date in sorted(r[0] for r in steps):
+        _commit_step(spark, f"{table}/{folder}/_committed/{date.isoformat()}")
+    _write_series(spark, table)
+    delete(spark, f"{table}/{folder}")
+
+
+def _commit_step(spark: SparkSession, path: str) -> None:
+    fs, p = file_system(spark, path)
+    fs.createNewFile(p)
+
+
+def _write_series(spark: SparkSession, table: str) -> None:
+    series = read_json(spark, _description(table)).get("series") if table_exists(spark, table) else None
+    if series:
+        replace_rows(read_table(spark, table), table, series["partition"])
 
 
 def _write_rows(rows: DataFrame, path: str, partition: str | None, whole: bool = True) -> None:
@@ -129,6 +180,7 @@ def replace_rows(
 def finish_open_swaps(spark: SparkSession, table: str) -> list[str]:
     """Complete replacements that stopped between ``start`` and ``commit``; returns their ids.
 
+    Committed steps of a series of upserts that stopped are written into the table.
     An empty ``start`` file is no start: its writer stopped before the table was touched.
     Pending rows of an earlier run stay on disk; only the run that wrote them removes them.
     """
@@ -140,6 +192,7 @@ def finish_open_swaps(spark: SparkSession, table: str) -> list[str]:
     still_open = [run_id for run_id in started if f"{run_id}.commit" not in names and _has_text(spark, f"{table}/_log/{run_id}.start")]
     for run_id in still_open:
         _swap_in(spark, table, run_id, read_json(spark, f"{table}/_log/{run_id}.start"))
+    _write_series(spark, table)
     return still_open
 
 

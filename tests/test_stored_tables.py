@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
+import pytest
+
 from marketlake.functions.columns import format_usd
-from marketlake.plans import stored_tables
+from marketlake.plans import history_jobs, storage, stored_tables
+from marketlake.sources import tables
 
 
 def _rows(spark, *values):
@@ -56,3 +60,42 @@ def test_dollar_amounts_show_the_exact_value(spark):
     with localcontext(prec=60):
         for value, row in zip(values, shown, strict=True):
             assert list(row) == [f"${Decimal(value).quantize(Decimal(1).scaleb(-d), rounding=ROUND_HALF_EVEN):,}" for d in (0, 2)]
+
+
+def _staged(spark, table):
+    return sorted(map(str, storage.read_staging(spark, table).collect()))
+
+
+def test_a_replay_commits_every_day_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    # Made up: each day revises the point of the day before, adds one, and has one without a time.
+    docs = [
+        (f'{{"prices": [[{d * 86_400_000}, {d}], [{(d - 1) * 86_400_000}, {d + 0.5}], [null, {d}]]}}', "raw_data/a/x.json", dt.datetime(2024, 1, d, 5))
+        for d in range(1, 7)
+    ]
+    raw = spark.createDataFrame(docs, tables.SCHEMAS["raw_market_data"])
+    one_by_one, lake = str(tmp_path / "one_by_one"), str(tmp_path / "lake")
+    after_day = []
+    for d in range(1, 7):
+        history_jobs.incremental_merge(spark, raw.where(f"ingestion_timestamp < timestamp_ntz'2024-01-0{d + 1}'"), one_by_one)
+        after_day.append(_staged(spark, one_by_one))
+
+    storage.append_raw(raw, storage.raw_path(lake))
+    table, commit, jobs = storage.staging_root(lake), stored_tables._commit_step, spark.sparkContext.statusTracker()
+
+    def stop_on_the_fourth(session, path):
+        if path.endswith("2024-01-04"):
+            raise InterruptedError
+        before = len(jobs.getJobIdsForGroup(None))
+        commit(session, path)
+        assert len(jobs.getJobIdsForGroup(None)) == before  # a day's commit starts no job
+        assert _staged(session, table) == after_day[int(path[-2:]) - 1]
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(stored_tables, "_commit_step", stop_on_the_fourth)
+        with pytest.raises(InterruptedError):
+            history_jobs.replay_days(spark, lake)
+    assert _staged(spark, table) == after_day[2]
+    resumed = []
+    monkeypatch.setattr(stored_tables, "_commit_step", lambda session, path: (resumed.append(path[-2:]), commit(session, path)))
+    history_jobs.replay_days(spark, lake)
+    assert resumed == ["04", "05", "06"] and _staged(spark, table) == after_day[5]
