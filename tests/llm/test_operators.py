@@ -102,6 +102,20 @@ def test_texts_that_only_share_a_digest_are_reported(spark):
         exact_dedup._check_bytes(arrivals, hits, 2)
 
 
+def test_texts_that_never_repeat_stay_in_place_however_many_hits(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_BITS", 1 << 20)
+    digests = spark.range(0, 40_000, numPartitions=3).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id", "spark_partition_id() AS part")
+    hits = digests.where("id % 10 = 0").select("digest")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more hits than Spark would send on its own
+    try:
+        found = exact_dedup._repeated_texts(digests, hits).selectExpr("id", "part = spark_partition_id() AS in_place").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.id for r in found} >= set(range(0, 40_000, 10)) and len(found) < 4_000 + 400
+    assert all(r.in_place for r in found)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     r = random.Random(3)
     texts = []
