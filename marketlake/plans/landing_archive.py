@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import stored_tables
+from marketlake.plans import storage, stored_tables
 from marketlake.session import new_run_folder
 from marketlake.sources import tables
 
@@ -35,9 +35,7 @@ def with_day(files: DataFrame) -> DataFrame:
 def land(files: DataFrame, archive: str) -> None:
     """Write each landing file as a file of its own; one of the same name is replaced."""
     (
-        with_day(files)
-        .select("content", "modified_at", "size_bytes", "day", "file_name")
-        .repartition("file_name")
+        storage.spread_by_name(with_day(files).select("content", "modified_at", "size_bytes", "day", "file_name"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "file_name")

@@ -116,17 +116,26 @@ def landing_date_of(file_name: str = "file_name"):
     return F.try_to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})\.json$", 1), "yyyy-MM-dd")
 
 
+def spread_by_name(files: DataFrame) -> DataFrame:
+    """Deal files that are stored one by one to all shuffle partitions.
+
+    Making a file takes longer than writing its few bytes.  A stated number keeps Spark
+    from joining partitions with few bytes, which would leave all files to one task.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+
+
 def write_landing(files: DataFrame, path: str) -> None:
     """Write one file per ``file_name`` key, replacing only the keys written.
 
     Each key becomes its own partition folder holding the payload text, so
     dynamic partition overwrite replaces a key's file and leaves the others.
+    A new landing folder has none to replace, which saves a step per file.
     """
     (
-        files.select("content", landing_date_of().alias(LANDING_DATE), "file_name")
-        .repartition("file_name")
+        spread_by_name(files.select("content", landing_date_of().alias(LANDING_DATE), "file_name"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if path_exists(files.sparkSession, path) else "static")
         .partitionBy(LANDING_DATE, "file_name")
         .text(path)
     )

@@ -64,6 +64,15 @@ def test_files_that_a_stopped_run_landed_are_loaded_by_the_next(spark, tmp_path)
     assert [tuple(r) for r in held] == [("raw_data/beta/2024-01-03.json", "bad_value", left[1][1])]
 
 
+def test_many_small_landing_files_are_written_by_several_tasks(spark, tmp_path):
+    files = [(f"raw_data/c{n}/2024-01-05.json", str(n)) for n in range(40)]
+    for _ in range(2):  # into a new folder, then over existing files
+        storage.write_landing(spark.createDataFrame(files, "file_name string, content string"), str(tmp_path / "landing"))
+        written = list((tmp_path / "landing").glob("landing_date=*/file_name=*/part-*.txt"))
+        assert len(written) == 40 and len({p.name.split("-")[1] for p in written}) > 1
+    assert sorted((r["file_name"], r["content"]) for r in storage.read_landing(spark, str(tmp_path / "landing")).collect()) == sorted(files)
+
+
 def test_landing_folder_keeps_names_as_they_are_on_disk(spark, tmp_path):
     coins = ["plain", "two words", "50%25", "a+b", "münze", "_hidden", ".dot", "x{1}[2]*", "raw_data"]
     for coin in coins:
